@@ -3,102 +3,97 @@
 A number may be quoted, null or absent, but whatever is present must be a signed 32-bit integer
 written in digits. Numbers are therefore read as text first: a typed read would turn a bad number
 into null, where it could not be told from an absent one.
+
+Arguments are column names. The rules repeat for dozens of fields, and as SQL text they reach the
+JVM in one call instead of thousands.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The field in which a parsed object keeps its text if that was no JSON object.
-UNPARSED = "_unparsed"
-
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
-}
-
-
-def computed_once(value: Column) -> Column:
-    """`value`, to be selected as a column that later filters and projections cannot inline.
-
-    Catalyst copies a column's expression into every filter on it, which would parse a message
-    once per condition. It pushes no filter through a generator that produces the column.
-    """
-    return F.explode(F.array(value))
+# A parsed object keeps its text in the field `_unparsed` if that was not the JSON expected.
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_unparsed'
+)"""
 
 
-def may_have_field(payload: Column, field: str) -> Column:
+def may_have_field(payload: str, field: str) -> Column:
     """A cheap test on raw bytes that is false only if the payload cannot hold `field`.
 
     JSON spells a name made of ASCII letters either as it is or with unicode escapes.
     """
-    text = payload.cast("string")
+    text = F.col(payload).cast("string")
     return text.contains(f'"{field}"') | text.contains("\\u00")
 
 
-def object_fields(payload: Column, fields: Sequence[str]) -> Column:
+def object_fields(payload: str, fields: Sequence[str]) -> Column:
     """The named fields of a UTF-8 JSON object as text; other values become their compact JSON."""
-    text = payload.cast("string")
-    parsed = F.from_json(text, _declare([*fields, UNPARSED]), _STANDARD_JSON)
-    return F.when(F.is_valid_utf8(text), parsed)
+    text = f"string({payload})"
+    return F.expr(f"if(is_valid_utf8({text}), {_parsed(text, _declare(fields))}, NULL)")
 
 
-def is_malformed(parsed: Column) -> Column:
-    """Whether the payload behind an `object_fields` value was anything but a JSON object."""
-    return parsed.isNull() | parsed[UNPARSED].isNotNull()
+def is_malformed(record: str) -> Column:
+    """Whether the payload behind an `object_fields` record was anything but a JSON object."""
+    return F.expr(f"{record} IS NULL OR {record}._unparsed IS NOT NULL")
 
 
-def is_number(text: Column) -> Column:
+def is_number(text: str) -> Column:
     """Whether `text` is a 32-bit integer in digits; false for null."""
-    return text.try_cast("int").isNotNull() & text.rlike(r"\A-?[0-9]+\z")
+    return F.expr(_is_number(text))
 
 
-def has_bad_number(record: Column, fields: Sequence[str]) -> Column:
+def has_bad_number(record: str, fields: Sequence[str]) -> Column:
     """Whether any of the record's `fields` is present without being a number."""
-    bad = F.lit(False)
-    for text in (record[field] for field in fields):
-        bad = bad | (text.isNotNull() & ~is_number(text))
-    return bad
+    return F.expr(" OR ".join(_is_bad_number(f"{record}.{field}") for field in fields))
 
 
-def number_or_zero(text: Column) -> Column:
-    return F.coalesce(text.try_cast("int"), F.lit(0))
+def numbers_or_zero(record: str, fields: Sequence[str], sql_type: str = "INT") -> list[Column]:
+    """The record's `fields` as columns of numbers, in which null and absent mean 0."""
+    return [F.expr(f"coalesce(try_cast({record}.{f} AS {sql_type}), 0) AS {f}") for f in fields]
 
 
-def object_array(text: Column, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
+def object_array(text: str, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
     """`text` as an array of records with the given text and number fields.
 
     The result is null unless `text` is a JSON array of objects without a bad number. Most arrays
     carry plain numbers and are done after one typed parse; only those that fail it are read again
     as text, to tell quoted numbers from bad ones.
     """
-    # As the value of a field, a lone object is refused rather than wrapped, and errors are flagged.
-    wrapped = F.concat(F.lit('{"items":'), text, F.lit("}"))
-    typed_array = f"ARRAY<STRUCT<{_declare(texts, numbers)}>>"
-
-    def parse(array_type: str, is_bad: Callable[[Column], Column]) -> Column:
-        parsed = F.from_json(wrapped, f"items {array_type}, {UNPARSED} STRING", _STANDARD_JSON)
-        return _let(
-            parsed,
-            lambda it: F.when(it[UNPARSED].isNull() & ~F.exists(it["items"], is_bad), it["items"]),
-        )
-
-    plain = parse(typed_array, lambda item: item.isNull())
+
+    def items(fields: str, is_bad: str) -> str:
+        # As a field's value, a lone object is refused rather than wrapped, and errors are flagged.
+        parsed = _parsed(f"""concat('{{"items":', {text}, '}}')""", f"items ARRAY<STRUCT<{fields}>>")
+        good = f"it._unparsed IS NULL AND NOT exists(it.items, item -> item IS NULL OR {is_bad})"
+        # Transforming a one-element array names the parsed value, so that it is computed once.
+        return f"transform(array({parsed}), it -> if({good}, it.items, NULL))[0]"
+
+    typed = _declare(texts, numbers)
+    plain = items(typed, "false")
     if not numbers:
-        return plain
-    quoted = parse(
-        f"ARRAY<STRUCT<{_declare([*texts, *numbers])}>>",
-        lambda item: item.isNull() | has_bad_number(item, numbers),
-    )
-    return F.coalesce(plain, quoted.cast(typed_array))
+        return F.expr(plain)
+    values = ", ".join(f"item.{field}" for field in numbers)
+    any_bad = f"exists(array({values}), number -> {_is_bad_number('number')})"
+    quoted = items(_declare([*texts, *numbers]), any_bad)
+    either = f"coalesce({plain}, CAST({quoted} AS ARRAY<STRUCT<{typed}>>))"
+    return F.expr(f"if({text} IS NULL, NULL, {either})")
+
+
+def _parsed(text: str, fields: str) -> str:
+    return f"from_json({text}, '{fields}, _unparsed STRING', {_STANDARD_JSON})"
 
 
 def _declare(texts: Sequence[str], numbers: Sequence[str] = ()) -> str:
     return ", ".join([f"`{name}` STRING" for name in texts] + [f"`{name}` INT" for name in numbers])
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+def _is_number(text: str) -> str:
+    """The cast checks form and range; the trim rules out the spaces and plus sign it lets pass."""
+    return f"(try_cast({text} AS INT) IS NOT NULL AND trim(LEADING '-0123456789' FROM {text}) = '')"
+
+
+def _is_bad_number(text: str) -> str:
+    return f"({text} IS NOT NULL AND NOT {_is_number(text)})"

@@ -40,34 +40,30 @@ def province_id() -> Column:
     return F.when(is_province(), F.col("locationId")).otherwise(F.col("pid"))
 
 
-def mentioning(log: DataFrame, *fields: str) -> DataFrame:
-    """Skip, without parsing them, the messages that cannot hold any of `fields`."""
-    keep = F.lit(False)
-    for field in fields:
-        keep = keep | payload.may_have_field(F.col("value"), field)
-    return log.where(keep)
+def mentioning(log: DataFrame, field: str) -> DataFrame:
+    """Skip, without parsing them, the messages that cannot hold `field`."""
+    return log.where(payload.may_have_field("value", field))
 
 
 def inspect_reports(log: DataFrame) -> DataFrame:
     """Each message with the report fields and a `reason`: empty, malformed, bad_number or null."""
     numbers = (*COUNTS, *PLACE_IDS)
-    sent = F.col("sent")
     return _parse(log, (*PLACE_NAMES, *numbers, *REPORT_DETAILS)).select(
         *log.columns,
         *(f"sent.{name}" for name in PLACE_NAMES),
-        *(payload.number_or_zero(sent[name]).alias(name) for name in COUNTS),
-        *(payload.number_or_zero(sent[name]).cast("long").alias(name) for name in PLACE_IDS),
+        *payload.numbers_or_zero("sent", COUNTS),
+        *payload.numbers_or_zero("sent", PLACE_IDS, "BIGINT"),
         *(f"sent.{name}" for name in REPORT_DETAILS),
-        _unreadable().when(payload.has_bad_number(sent, numbers), "bad_number").alias("reason"),
+        _unreadable().when(payload.has_bad_number("sent", numbers), "bad_number").alias("reason"),
     )
 
 
 def with_history(reports: DataFrame) -> DataFrame:
     """Add `history`: a province's daily entries, or null for a city or an unreadable history."""
     history = payload.object_array(
-        F.col("statisticsData"), texts=["dateId"], numbers=[*ENTRY_MEASURES, "locationId"]
+        "statisticsData", texts=["dateId"], numbers=[*ENTRY_MEASURES, "locationId"]
     )
-    return reports.select("*", payload.computed_once(history).alias("history"))
+    return _with_parsed(reports, "history", history)
 
 
 def inspect_histories(inspected_reports: DataFrame) -> DataFrame:
@@ -81,18 +77,18 @@ def inspect_movements(log: DataFrame, categories: Sequence[Category] = CATEGORIE
 
     The reason is empty, malformed, bad_count, bad_category or null.
     """
-    sent = F.col("sent")
-    known = sent["from"].isNotNull() & sent["from"].isin([c.label for c in categories])
+    category = F.col("sent.from")
+    known = category.isNotNull() & category.isin([c.label for c in categories])
     reason = (
         _unreadable()
-        .when(~payload.is_number(sent["count"]), "bad_count")
+        .when(~payload.is_number("sent.count"), "bad_count")
         .when(~known, "bad_category")
     )
     return _parse(log, ("name", "from", "count")).select(
         *log.columns,
         "sent.name",
-        sent["from"].alias("category"),
-        sent["count"].try_cast("int").alias("count"),
+        category.alias("category"),
+        F.col("sent.count").try_cast("int").alias("count"),
         reason.alias("reason"),
     )
 
@@ -120,7 +116,7 @@ def fail_on_bad(inspected: DataFrame) -> DataFrame:
         "%s message in topic %s, partition %d, offset %d", "reason", "topic", "partition", "offset"
     )
     checked = F.when(F.col("reason").isNull(), F.struct("*")).otherwise(F.raise_error(complaint))
-    return inspected.select(F.inline(F.array(checked)))
+    return inspected.select(F.explode(F.array(checked)).alias("checked")).select("checked.*")
 
 
 def decode_reports(log: DataFrame, strict: bool = False) -> DataFrame:
@@ -162,7 +158,7 @@ def history_entries(provinces: DataFrame) -> DataFrame:
         "entry.dateId",
         "provinceShortName",
         "locationId",
-        *(F.zeroifnull(f"entry.{name}").alias(name) for name in ENTRY_MEASURES),
+        *payload.numbers_or_zero("entry", ENTRY_MEASURES),
     )
 
 
@@ -179,18 +175,27 @@ def named_movements(log: DataFrame) -> DataFrame:
     return decode_movements(log).where(F.col("name").isNotNull())
 
 
-def movement_rejects(log: DataFrame) -> DataFrame:
-    """All messages that are not in `named_movements`, each with its reason."""
-    return rejects(with_reason(inspect_movements(log), F.col("name").isNull(), "null_key"))
+def movement_rejects(log: DataFrame, strict: bool = False) -> DataFrame:
+    """The bad and the nameless messages, each with its reason. If `strict`, a bad one is fatal."""
+    inspected = fail_on_bad(inspect_movements(log)) if strict else inspect_movements(log)
+    return rejects(with_reason(inspected, F.col("name").isNull(), "null_key"))
 
 
 def _parse(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add `sent`, the payload's fields as text."""
-    sent = payload.object_fields(F.col("value"), fields)
-    return log.select("*", payload.computed_once(sent).alias("sent"))
+    return _with_parsed(log, "sent", payload.object_fields("value", fields))
+
+
+def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column that is computed once, however many conditions test it later.
+
+    Catalyst copies a column's expression into every filter on it, but pushes no filter through a
+    generator. The parse stays outside the generator, where it would switch off code generation.
+    """
+    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(name)))
 
 
 def _unreadable() -> Column:
     """The reasons that both feeds share, as a `when` to which callers add their own."""
     empty = F.col("value").isNull() | (F.length("value") == 0)
-    return F.when(empty, "empty").when(payload.is_malformed(F.col("sent")), "malformed")
+    return F.when(empty, "empty").when(payload.is_malformed("sent"), "malformed")

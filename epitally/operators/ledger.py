@@ -42,9 +42,10 @@ def route(movements: DataFrame, categories: Sequence[Category] = CATEGORIES) ->
     )
 
 
-def totals(movements: DataFrame) -> DataFrame:
-    """The six totals per item. Stock has no floor. On a stream this is the running ledger."""
-    return route(movements).groupBy("name").agg(*sums(LEDGER_TOTALS))
+def totals(movements: DataFrame, categories: Sequence[Category] = CATEGORIES) -> DataFrame:
+    """The totals per item. Stock has no floor. On a stream this is the running ledger."""
+    columns = [*(category.column for category in categories), "stock"]
+    return route(movements, categories).groupBy("name").agg(*sums(columns))
 
 
 def totals_without_retries(movements: DataFrame, salts: int = 1024) -> DataFrame:

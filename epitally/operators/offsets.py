@@ -13,6 +13,7 @@ from epitally.operators.joins import broadcast_if_small
 from epitally.storage import checkpoint
 
 TOPIC_PARTITION = ["topic", "partition"]
+POSITIONS_SCHEMA = "topic STRING, partition BIGINT, offset BIGINT"
 
 # Where a group starts in a partition for which it has no stored offset.
 LATEST = "latest"

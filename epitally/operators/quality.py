@@ -57,7 +57,7 @@ def reconcile_cities(reports: DataFrame) -> DataFrame:
 def missing_cities(reports: DataFrame) -> DataFrame:
     """The cities that a province's newest report of a date lists, but that sent none themselves."""
     of_city = F.isnotnull("city")
-    listed = object_array(F.col("cities"), texts=["cityName"])["cityName"]
+    listed = object_array("cities", texts=["cityName"])["cityName"]
     names = F.when(of_city, F.array("city")).otherwise(listed)
     return (
         _newest_per_place(reports, ["provinceShortName", "cities"])

@@ -80,12 +80,12 @@ def report_level() -> Column:
 
 
 def all_records(reports: DataFrame) -> DataFrame:
-    """A row for each report and one for each entry of its history, told apart by `level`.
+    """A row for each report and one for each entry of its `history`, told apart by `level`.
 
     An entry has its own `entry_no`, `dateId` and measures, and its report's other columns.
     """
     itself = F.array(F.lit(None))
-    rows = decode.with_history(reports).select(
+    rows = reports.select(
         "*", F.posexplode_outer(F.concat(itself, "history")).alias("row_no", "entry")
     )
     is_entry = F.isnotnull("entry")
@@ -114,7 +114,7 @@ def target_results(log: DataFrame, targets: Sequence[Target], strict: bool = Fal
         log = decode.mentioning(log, "statisticsData")
     reports = decode.decode_reports(log, strict)
     if HISTORY in levels:
-        records = all_records(reports)
+        records = all_records(decode.with_history(reports))
     else:
         records = reports.withColumn("level", report_level())
 
@@ -135,15 +135,26 @@ def target_results(log: DataFrame, targets: Sequence[Target], strict: bool = Fal
     return labelled.groupBy("target", *keys).agg(*measures)
 
 
-def report_rejects(log: DataFrame, targets: Sequence[Target] = DASHBOARD) -> DataFrame:
-    """The messages that cannot be decoded or flattened, or have a null key in one of `targets`."""
+def report_rejects(
+    log: DataFrame, targets: Sequence[Target] = DASHBOARD, strict: bool = False
+) -> DataFrame:
+    """The messages that `targets` cannot use in full, each with its reason.
+
+    Those are bad messages, null keys and, if a target reads histories, bad histories. If `strict`,
+    only null keys are left, as the others are fatal.
+    """
+    inspected = decode.inspect_reports(log)
+    if strict or any(target.level == HISTORY for target in targets):
+        inspected = decode.inspect_histories(inspected)
+    if strict:
+        inspected = decode.fail_on_bad(inspected)
+
     unservable = F.lit(False)
     for target in targets:
         if target.level == HISTORY:
             unservable |= F.exists("history", lambda entry: entry["dateId"].isNull())
         else:
             unservable |= target.takes(report_level()) & has_null(target.keys)
-    inspected = decode.inspect_histories(decode.inspect_reports(log))
     return decode.rejects(decode.with_reason(inspected, unservable, "null_key"))
 
 

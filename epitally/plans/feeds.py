@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators import decode, ledger, log_health, reports
+from epitally.operators import archive, decode, ledger, log_health, reports
 from epitally.plans import inputs
 from epitally.plans.workspace import Workspace
 from epitally.schemas import COUNTS, LEDGER_TOTALS, PLACE_IDS, REPORT_FIELDS
@@ -65,19 +65,9 @@ def stream_province_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reports into dated province, city and history folders, and summarise those."""
     log, work = Capture(spark, data_dir).reports, Workspace(spark, "archive")
-    folder = work.path("archive")
-    report_jobs.start_archive(log, folder, work.rejects_dir, work.restart_dir, DRAIN).wait()
+    report_jobs.start_archive(log, work.path("archive"), work.restart_dir, DRAIN).wait()
     columns = "archive STRING, sent_date DATE, locationId BIGINT, confirmedCount INT"
-    return (
-        spark.read.schema(columns)
-        .parquet(folder)
-        .groupBy("archive", "sent_date")
-        .agg(
-            F.count("*").alias("stored_rows"),
-            F.count_distinct("locationId").alias("locations"),
-            F.sum("confirmedCount").alias("confirmedCount"),
-        )
-    )
+    return archive.summarise(spark.read.schema(columns).parquet(work.path("archive")))
 
 
 def report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
-"""A keyed table in plain Parquet folders."""
+"""A keyed table in plain Parquet folders, for clusters that have no database to serve from."""
 
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,61 +13,90 @@ from epitally.schemas import Layout
 from epitally.sinks.table import REMOVED, KeyedTable
 
 _VERSION = "_version"
-_WRITE_FOLDER = re.compile(r"(?P<version>[0-9]{12})-(?P<kind>whole|changes)-[0-9a-f]+")
+_PART_NAME = re.compile(r"(?P<last>[0-9]{12})-from-(?P<first>[0-9]+)-[0-9a-f]+")
+
+
+class _Part(NamedTuple):
+    """A folder with the outcome of the writes numbered `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
 
 
 class ParquetTable(KeyedTable):
     """Each write adds a numbered folder, which counts once Spark has marked it complete.
 
     An upsert writes only its own rows, so its cost does not grow with the table; `read` takes the
-    latest version of each key. After `fold_after` upserts the table is written out whole again to
-    keep reads short. Nothing is overwritten or renamed, which suits object stores.
+    latest version of each key. To keep reads short, every `fold_every` folders are folded into one,
+    and those again in turn. Nothing is overwritten, which suits object stores.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, fold_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, fold_every: int = 16):
         super().__init__(spark, layout)
+        if fold_every < 2:
+            raise ValueError("fold_every must be at least 2")
         self.path = path
         self._stored_schema = f"{layout.schema}, {REMOVED} BOOLEAN, {_VERSION} BIGINT"
-        self._fold_after = fold_after
-        self._written: dict[int, storage.OwnedFolder] = {}
+        self._fold_every = fold_every
+        self._written: dict[str, storage.OwnedFolder] = {}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. The result ignores later writes and survives the next fold."""
-        writes = self._live_writes()
-        if not writes:
+        """The table as it is now. The result ignores later writes and outlives the next fold."""
+        parts = self._live_parts()
+        if not parts:
             return self._no_rows()
-        rows = self.spark.read.schema(self._stored_schema).parquet(*writes.values())
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(writes) > 1:
-            values = [name for name in self.columns if name not in self.keys]
-            rows = newest(rows, self.keys, [*values, REMOVED], order=[_VERSION])
-        return rows.where(~F.col(REMOVED)).select(*self.columns)
+        return self._latest(parts, matching).where(~F.col(REMOVED)).select(*self.columns)
 
     def _write(self, changes: DataFrame, whole: bool) -> None:
-        earlier = self._live_writes()
-        version = max(earlier, default=0) + 1
-        kind = "whole" if whole else "changes"
-        folder = storage.OwnedFolder(self.spark, self.path, f"{version:012d}-{kind}")
-        storage.write_marked(changes.withColumn(_VERSION, F.lit(version).cast("long")), folder.path)
-        self._written[version] = folder
-        if whole:
-            # Readers may still be busy with the folders just superseded, so those stay for now.
-            self._remove_own_writes(before=min(earlier, default=0))
-        elif len(earlier) >= self._fold_after:
-            self.replace_all(self.read())
-
-    def _live_writes(self) -> dict[int, str]:
-        """The finished writes by version, back to the last one that holds the whole table."""
-        writes = {}
-        for name in reversed(storage.list_names(self.spark, self.path)):
-            match = _WRITE_FOLDER.fullmatch(name)
-            if match and storage.is_complete(self.spark, f"{self.path}/{name}"):
-                writes[int(match["version"])] = f"{self.path}/{name}"
-                if match["kind"] == "whole":
-                    break
-        return writes
-
-    def _remove_own_writes(self, before: int) -> None:
-        for version in [version for version in self._written if version < before]:
-            self._written.pop(version).remove()
+        version = max((part.last for part in self._live_parts()), default=0) + 1
+        numbered = changes.withColumn(_VERSION, F.lit(version).cast("long"))
+        self._add_part(numbered, 1 if whole else version, version)
+
+        span = 1
+        while version % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        if span > 1 and not whole:
+            parts = [part for part in self._live_parts() if part.last > version - span]
+            still_needed = ~F.col(REMOVED) | F.lit(parts[0].first > 1)
+            folded = self._latest(parts).where(still_needed).hint("rebalance")
+            self._add_part(folded, parts[0].first, version)
+
+    def _add_part(self, rows: DataFrame, first: int, last: int) -> None:
+        if first < last:
+            # Readers may be busy with the parts about to be superseded, so only older ones go.
+            for path in self._written.keys() - {part.path for part in self._live_parts()}:
+                self._written.pop(path).remove()
+        folder = storage.OwnedFolder(self.spark, self.path, f"{last:012d}-from-{first}")
+        self._written[folder.path] = folder
+        storage.write_marked(rows, folder.path)
+
+    def _live_parts(self) -> list[_Part]:
+        """The complete parts that no other supersedes, oldest first."""
+        found = [
+            _Part(int(name["first"]), int(name["last"]), f"{self.path}/{name[0]}")
+            for name in map(_PART_NAME.fullmatch, storage.list_names(self.spark, self.path))
+            if name
+        ]
+        live: list[_Part] = []
+        for part in sorted(found, key=lambda part: (-part.last, part.first)):
+            if (not live or part.last < live[0].first) and storage.is_complete(self.spark, part.path):
+                live.insert(0, part)
+        return live
+
+    def _latest(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's last change. The oldest part, usually most of the rows, is only filtered."""
+
+        def load(some: Sequence[_Part]) -> DataFrame:
+            rows = self.spark.read.schema(self._stored_schema).parquet(*(p.path for p in some))
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        oldest, *later = parts
+        if not later:
+            return load([oldest])
+        changes = load(later)
+        untouched = load([oldest]).join(changes, self.keys, "left_anti")
+        if len(later) > 1:
+            values = [name for name in changes.columns if name not in self.keys]
+            changes = newest(changes, self.keys, values, order=[_VERSION])
+        return untouched.unionByName(changes)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally import storage
+from epitally.operators.targets import PROVINCES
+from epitally.schemas import LEDGER_LAYOUT, OFFSETS_LAYOUT, Layout
 from epitally.sources.logs import ParquetLog
 
 REPORT_LOG = "report_log"
@@ -43,13 +45,16 @@ class Capture:
         return reports.unionByName(supplies)
 
     def stored_offsets(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("stored_offsets"))
+        return self._stored("stored_offsets", OFFSETS_LAYOUT)
 
     def stored_ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("stored_ledger"))
+        return self._stored("stored_ledger", LEDGER_LAYOUT)
 
     def stored_provinces(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("stored_provinces"))
+        return self._stored("stored_provinces", PROVINCES.layout)
+
+    def _stored(self, table: str, layout: Layout) -> DataFrame:
+        return self.spark.read.schema(layout.schema).parquet(self._path(table))
 
     def _log_to_decode(self, log_name: str) -> ParquetLog:
         """A log too small to occupy half the cores is spread over them; others are not moved."""

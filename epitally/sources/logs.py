@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally import storage
-from epitally.operators.offsets import next_offsets
+from epitally.operators.offsets import POSITIONS_SCHEMA, next_offsets
 from epitally.schemas import ENVELOPE, ENVELOPE_SCHEMA
 
 # How Kafka's offset options spell the first retained message of a partition.
@@ -63,7 +63,7 @@ class ParquetLog:
         return self.spark.read.schema(ENVELOPE_SCHEMA).options(**self.options).parquet(self.path)
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        return messages.repartition(self.spread_over) if self.spread_over else messages
+        return messages.repartition(self.spread_over, "offset") if self.spread_over else messages
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ class KafkaLog:
 
     def end_offsets(self) -> DataFrame:
         rows = [(self.topic, *position) for position in self._latest().items()]
-        return self.spark.createDataFrame(rows, "topic STRING, partition BIGINT, offset BIGINT")
+        return self.spark.createDataFrame(rows, POSITIONS_SCHEMA)
 
     def _latest(self) -> dict[int, int]:
         """Ask the brokers for their end offsets, through a stream that starts there and stops."""

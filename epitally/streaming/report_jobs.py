@@ -3,10 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from epitally.functions.dates import utc_date
-from epitally.operators import decode, reports, silences, targets
+from epitally.operators import archive, decode, reports, silences, targets
 from epitally.operators.joins import broadcast_if_small
 from epitally.schemas import COUNTS, REPORT_FIELDS, Layout, typed
 from epitally.sinks.parquet import ParquetTable
@@ -69,31 +67,15 @@ def start_quarantine(
 
 
 def start_archive(
-    log: MessageLog,
-    folder: str,
-    rejects_dir: str,
-    restart_dir: str,
-    refresh: str = AS_FAST_AS_POSSIBLE,
+    log: MessageLog, folder: str, restart_dir: str, refresh: str = AS_FAST_AS_POSSIBLE
 ) -> Job:
-    """Decode the feed into `folder/archive=<province|city|history>/sent_date=<UTC date>`."""
-    records = targets.all_records(decode.decode_reports(log.stream()))
-    is_entry = F.col("level") == targets.HISTORY
-    folders = ["archive", "sent_date"]
-    filed = (
-        # An entry does not repeat the long texts of the report that it came from.
-        records.withColumns({c: F.when(~is_entry, F.col(c)) for c in ("cities", "statisticsData")})
-        .withColumnRenamed("level", "archive")
-        .withColumn("sent_date", utc_date("timestamp"))
-        .drop("key", "value")
-        .hint("rebalance", *folders)
-    )
-    return start_job(
-        log.spark,
-        restart_dir,
-        refresh,
-        archive=appended_to(folder, filed, partition_by=folders),
-        rejects=appended_to(rejects_dir, targets.report_rejects(log.stream(), targets=())),
-    )
+    """Decode the feed into `folder/archive=<province|city|history>/sent_date=<UTC date>`.
+
+    Bad messages are quarantined beside them, in `archive=rejected`, by the same atomic append.
+    """
+    rows = archive.archive_rows(log.stream()).hint("rebalance", *archive.FOLDERS)
+    output = appended_to(folder, rows, partition_by=archive.FOLDERS)
+    return start_job(log.spark, restart_dir, refresh, archive=output)
 
 
 def start_imported_ranking(

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epitally.operators.merge import has_null
 from epitally.operators.targets import Target, report_rejects, target_results
@@ -43,12 +44,14 @@ def start_report_service(
 
     def serve_all(batch: DataFrame) -> None:
         with cached(batch) as results:
-            concurrently(log.spark, [partial(serve, target, results) for target in targets])
+            changed = results.agg(F.collect_set("target")).first()[0]
+            writes = [partial(serve, target, results) for target in targets if target.name in changed]
+            concurrently(log.spark, writes)
 
     return start_job(
         log.spark,
         restart_dir,
         refresh,
         tables=each_batch(target_results(log.stream(), targets, strict), serve_all),
-        rejects=appended_to(rejects_dir, report_rejects(log.stream(), targets)),
+        rejects=appended_to(rejects_dir, report_rejects(log.stream(), targets, strict)),
     )

@@ -116,7 +116,7 @@ def appended_to(folder: str, rows: DataFrame, partition_by: Sequence[str] = ())
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
     """Run independent Spark actions side by side. Raises the first failure once all have ended."""
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         for outcome in [pool.submit(inherit(action)) for action in actions]:
             outcome.result()
 

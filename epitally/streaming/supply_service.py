@@ -10,6 +10,7 @@ from epitally.operators.ledger import route
 from epitally.operators.offsets import (
     EARLIEST,
     LATEST,
+    POSITIONS_SCHEMA,
     TOPIC_PARTITION,
     for_group,
     group_offsets,
@@ -48,12 +49,12 @@ def start_supply_service(
     included. Both come from one version of the state under `restart_dir`, so after a crash between
     the two writes the batch is replayed to the same totals and the tables agree again.
 
-    Bad and nameless movements go to `rejects_dir`. If `strict`, a bad one also fails its batch,
+    Bad and nameless movements go to `rejects_dir`. If `strict`, a bad one fails its batch instead,
     which then writes no totals and commits no offsets.
     """
     spark = log.spark
     opening = join_group(log, group, ledger, offsets, restart_dir, missing)
-    start = spark.read.parquet(f"{opening}/positions")
+    start = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{opening}/positions")
     balances = spark.readStream.schema(LEDGER_LAYOUT.schema).parquet(f"{opening}/balances")
     # A partition that did not exist when the group joined has no backlog to skip.
     messages = with_pending(log.stream(start), start, EARLIEST)
@@ -69,12 +70,13 @@ def start_supply_service(
             furthest = known.unionByName(reached).groupBy(*TOPIC_PARTITION)
             offsets.upsert(for_group(furthest.agg(F.max("offset").alias("offset")), group))
 
+    rejects = decode.movement_rejects(messages.where("pending"), strict)
     return start_job(
         spark,
         restart_dir,
         refresh,
         ledger=each_batch(_totals_and_positions(messages, balances, strict), book_then_commit),
-        rejects=appended_to(rejects_dir, decode.movement_rejects(messages.where("pending"))),
+        rejects=appended_to(rejects_dir, rejects),
     )
 
 
