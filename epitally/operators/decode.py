@@ -198,4 +198,4 @@ def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 def _unreadable() -> Column:
     """The reasons that both feeds share, as a `when` to which callers add their own."""
     empty = F.col("value").isNull() | (F.length("value") == 0)
-    return F.when(empty, "empty").when(payload.is_malformed("sent"), "malformed")
+    return F.when(payload.is_malformed("sent"), F.when(empty, "empty").otherwise("malformed"))

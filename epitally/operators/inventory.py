@@ -10,7 +10,7 @@ from epitally.functions.dates import days_through, utc_date, week_start
 from epitally.functions.measures import not_below_zero, ratio, sum_where, sums
 from epitally.functions.names import folded_name, unit_of
 from epitally.operators.ledger import flows, is_category, is_inflow, route, stock_change
-from epitally.operators.ordered import chunk_by_range, running_sum, with_running
+from epitally.operators.ordered import running_sum, sort_into_chunks, with_running
 from epitally.schemas import CONSUMED
 from epitally.storage import checkpoint
 
@@ -66,11 +66,8 @@ def source_mix(movements: DataFrame) -> DataFrame:
 def consumption_ranking(movements: DataFrame) -> DataFrame:
     """All consumed items from the most used down, with the share of use up to each."""
     use = movements.where(is_category(CONSUMED)).groupBy("name").agg(F.sum("count").alias("used"))
-    order = [F.desc("used"), "name"]
-    items = chunk_by_range(use.where(F.col("used") > 0), order)
-    ranked = with_running(
-        items, [], order, rank_no=running_sum(F.lit(1)), used_so_far=running_sum("used")
-    )
+    items = sort_into_chunks(use.where(F.col("used") > 0), [F.desc("used"), "name"])
+    ranked = with_running(items, [], rank_no=running_sum(F.lit(1)), used_so_far=running_sum("used"))
     share = F.col("used_so_far") / items.select(F.sum("used")).scalar()
     return ranked.select("name", "used", "rank_no", share.alias("cumulative_share"))
 

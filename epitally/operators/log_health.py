@@ -1,6 +1,6 @@
 """Checks on the logs themselves: consumer lag, holes, disorder and fatal messages.
 
-One partition can hold much of a log, so whatever follows offset order works on blocks of
+One partition can hold much of a log, so whatever follows offset order works on chunks of
 consecutive offsets. Rows captured twice count once.
 """
 
@@ -11,68 +11,85 @@ from pyspark.sql import functions as F
 
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.offsets import TOPIC_PARTITION
-from epitally.operators.ordered import CHUNK, running_max, running_min, running_sum, with_running
+from epitally.operators.ordered import (
+    CHUNK,
+    CHUNK_ROWS,
+    running_max,
+    running_min,
+    running_sum,
+    with_running,
+)
 from epitally.storage import checkpoint
 
-BLOCK_OFFSETS = 1 << 16
-
 # The greatest lateness of each band, in seconds. Anything later is "longer".
 LATENESS_BANDS = {"on_time": 0, "minute": 60, "hour": 3_600, "day": 86_400}
 
 
-def consumer_lag(messages: DataFrame, stored: DataFrame, block: int = BLOCK_OFFSETS) -> DataFrame:
+def consumer_lag(messages: DataFrame, stored: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For each row of the offset table, what is still to be read and whether the offset is usable.
 
     The status is idle (no messages), expired (before the first), ahead (past the end), current or
-    behind. Stored offsets are sorted in among the messages and counted up to from the end, so the
-    cost is messages plus groups rather than their product.
+    behind. Groups are never paired with whole partitions: a running total from the partition's end
+    covers the words of 64 offsets after a stored offset, and only its own word is looked into.
     """
-    line_up = (
-        _once(messages, TOPIC_PARTITION)
-        .unionByName(stored, allowMissingColumns=True)
-        .withColumn(CHUNK, -_block_of("offset", block))
+    words = checkpoint(
+        _words(
+            messages,
+            TOPIC_PARTITION,
+            F.min("timestamp").alias("timestamp"),
+            F.min("offset").alias("first"),
+            F.max("offset").alias("last"),
+        )
     )
-    backlog = with_running(
-        line_up,
+    word = [*TOPIC_PARTITION, "base"]
+    readers = stored.withColumn("base", _word_base()).withColumnRenamed("offset", "stored")
+
+    line_up = words.unionByName(readers, allowMissingColumns=True)
+    in_later_words = with_running(
+        line_up.withColumn(CHUNK, -_chunk_of("base", chunk_rows)),
         TOPIC_PARTITION,
-        [F.desc("offset"), F.asc_nulls_first("groupid")],
-        pending=running_sum(F.isnull("groupid").cast("long")),
-        oldest_pending=running_min("timestamp"),
+        [F.desc("base"), F.asc_nulls_last("groupid")],
+        messages=running_sum(F.bit_count("present")),
+        oldest=running_min("timestamp"),
     ).where(F.isnotnull("groupid"))
 
-    extent = messages.groupBy(*TOPIC_PARTITION).agg(
-        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")
+    nearby = messages.withColumn("base", _word_base()).join(
+        broadcast_if_small(readers.select(*word)), word, "left_semi"
     )
-    offset, until = F.col("offset"), F.col("until_offset")
-    status = (
-        F.when(until.isNull(), "idle")
-        .when(offset < F.col("from_offset"), "expired")
-        .when(offset > until, "ahead")
-        .when(offset == until, "current")
-        .otherwise("behind")
+    in_own_word = (
+        readers.join(_once(nearby, word), word)
+        .where(F.col("offset") >= F.col("stored"))
+        .withColumns({"messages": F.lit(1), "oldest": F.col("timestamp")})
+    )
+
+    backlog = (
+        in_later_words.unionByName(in_own_word, allowMissingColumns=True)
+        .groupBy(*TOPIC_PARTITION, "groupid", "stored")
+        .agg(F.zeroifnull(F.sum("messages")).alias("pending"), F.min("oldest").alias("oldest_pending"))
+    )
+    extent = words.groupBy(*TOPIC_PARTITION).agg(
+        F.min("first").alias("from_offset"), (F.max("last") + 1).alias("until_offset")
     )
     return backlog.join(extent, TOPIC_PARTITION, "left").select(
-        *TOPIC_PARTITION, "groupid", until, "pending", "oldest_pending", status.alias("status")
+        *TOPIC_PARTITION, "groupid", "until_offset", "pending", "oldest_pending", _lag_status()
     )
 
 
-def offset_gaps(messages: DataFrame, keys: Sequence[str], block: int = BLOCK_OFFSETS) -> DataFrame:
-    """Each run of missing offsets between two present ones, within each value of `keys`.
-
-    Offsets are packed 64 to a word before the shuffle, and only the ends of their runs are sorted.
-    """
-    words = messages.groupBy(*keys, F.expr("offset & -64").alias("base")).agg(
-        F.expr("bit_or(shiftleft(1L, int(offset & 63)))").alias("present")
-    )
+def offset_gaps(messages: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each run of missing offsets between two present ones, within each value of `keys`."""
     present = F.col("present")
     firsts = present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1)))
     lasts = present.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(present, 1)))
     ends = F.arrays_zip(_set_bits(firsts).alias("first"), _set_bits(lasts).alias("last"))
-    runs = words.select(*keys, "base", F.inline(ends)).select(
-        *keys,
-        (F.col("base") + F.col("first")).alias("run_start"),
-        (F.col("base") + F.col("last") + 1).alias("run_end"),
-        _block_of("base", block).alias(CHUNK),
+    runs = checkpoint(
+        _words(messages, keys)
+        .select(*keys, "base", F.inline(ends))
+        .select(
+            *keys,
+            (F.col("base") + F.col("first")).alias("run_start"),
+            (F.col("base") + F.col("last") + 1).alias("run_end"),
+            _chunk_of("base", chunk_rows).alias(CHUNK),
+        )
     )
     missing = F.col("run_start") - F.col("from_offset")
     return (
@@ -85,10 +102,10 @@ def offset_gaps(messages: DataFrame, keys: Sequence[str], block: int = BLOCK_OFF
 
 
 def lateness_profile(
-    messages: DataFrame, keys: Sequence[str], block: int = BLOCK_OFFSETS
+    messages: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Messages per band of lateness: how far they trail the latest timestamp up to their offset."""
-    chunked = _once(messages, keys).withColumn(CHUNK, _block_of("offset", block))
+    chunked = _once(messages, keys).withColumn(CHUNK, _chunk_of("offset", chunk_rows))
     clocked = with_running(chunked, keys, ["offset"], clock=running_max("timestamp"))
     late_us = F.unix_micros("clock") - F.unix_micros("timestamp")
     band = F.coalesce(
@@ -120,12 +137,37 @@ def stopping_points(inspected: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _lag_status() -> Column:
+    stored, until = F.col("stored"), F.col("until_offset")
+    return (
+        F.when(until.isNull(), "idle")
+        .when(stored < F.col("from_offset"), "expired")
+        .when(stored > until, "ahead")
+        .when(stored == until, "current")
+        .otherwise("behind")
+        .alias("status")
+    )
+
+
 def _once(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return messages.groupBy(*keys, "offset").agg(F.min("timestamp").alias("timestamp"))
+    return messages.select(*keys, "offset", "timestamp").distinct()
+
+
+def _chunk_of(offset: str, chunk_rows: int) -> Column:
+    return F.expr(f"{offset} div {chunk_rows}")
+
+
+def _words(messages: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A row per 64 offsets from `base`, with a bit in `present` for each that occurs.
+
+    Packing them before the shuffle drops the copies and moves a 64th of the rows.
+    """
+    present = F.expr("bit_or(shiftleft(1L, int(offset & 63)))").alias("present")
+    return messages.groupBy(*keys, _word_base().alias("base")).agg(present, *aggregates)
 
 
-def _block_of(offset: str, block: int) -> Column:
-    return F.expr(f"`{offset}` div {block}")
+def _word_base() -> Column:
+    return F.col("offset").bitwiseAND(~63)
 
 
 def _set_bits(word: Column) -> Column:

@@ -15,6 +15,10 @@ from epitally.storage import cached, checkpoint
 
 # The column that numbers the chunks. It must never fall along the order of a key's rows.
 CHUNK = "_chunk"
+CHUNK_ROWS = 1 << 16
+
+# The column that stands in for a whole sort order: unique and rising, but with gaps.
+PLACE = "_place"
 
 
 def newest(
@@ -31,14 +35,17 @@ def newest(
     return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
-def chunk_by_range(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `CHUNK`, cutting `order` (keys first) into ranges of about equal size.
+def sort_into_chunks(
+    rows: DataFrame, order: Sequence[Column | str], chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """Add `PLACE`, which rises along `order` (keys first), and a new `CHUNK` every `chunk_rows`.
 
-    The cuts follow the data, so neither a busy key nor a burst in time makes a large chunk. They
-    come from a sample; the checkpoint makes sure that all later steps see the same ones.
+    The cuts follow the data, so neither a busy key nor a burst in time makes a large chunk. A sort
+    takes its ranges from a sample; the checkpoint makes sure that all later steps see the same.
     """
     with cached(rows):
-        return checkpoint(rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id()))
+        placed = checkpoint(rows.orderBy(*order).withColumn(PLACE, F.monotonically_increasing_id()))
+    return placed.withColumn(CHUNK, F.expr(f"{PLACE} div {chunk_rows}"))
 
 
 class Running(NamedTuple):
@@ -67,7 +74,7 @@ def running_max(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = (PLACE,), **measures: Running
 ) -> DataFrame:
     """Add a column per measure, accumulated along `order` within each value of `keys`.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import iso_date, utc_midnight
 from epitally.functions.measures import ratio, sums
 from epitally.operators.decode import is_imported, is_province, province_id
-from epitally.operators.ordered import CHUNK, chunk_by_range, newest, running_sum, with_running
+from epitally.operators.ordered import newest, running_sum, sort_into_chunks, with_running
 from epitally.schemas import COUNTS, SEND_ORDER, TREND_MEASURES
 
 PROVINCE_KEYS = ("datetime", "locationId")
@@ -48,9 +48,9 @@ def imported_totals(imported: DataFrame) -> DataFrame:
 
 def rank_imported(totals: DataFrame) -> DataFrame:
     """All `imported_totals` numbered and sorted from the largest down, ties by their keys."""
-    order = [F.desc("confirmedCount"), *IMPORTED_KEYS]
-    ranked = with_running(chunk_by_range(totals, order), [], order, rank_no=running_sum(F.lit(1)))
-    return ranked.drop(CHUNK).orderBy("rank_no")
+    by_size = sort_into_chunks(totals, [F.desc("confirmedCount"), *IMPORTED_KEYS])
+    ranked = with_running(by_size, [], rank_no=running_sum(F.lit(1)))
+    return ranked.select("rank_no", *totals.columns).orderBy("rank_no")
 
 
 def top_importers(imported: DataFrame, places: int = 10) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import compact_date, days_through, week_start
 from epitally.functions.measures import ratio, sums
 from epitally.operators.decode import ENTRY_MEASURES
-from epitally.operators.ordered import chunk_by_range, newest, running_max, with_running
+from epitally.operators.ordered import (
+    CHUNK_ROWS,
+    PLACE,
+    newest,
+    running_max,
+    sort_into_chunks,
+    with_running,
+)
 from epitally.schemas import COUNTS, INCREMENTS, SEND_ORDER, TREND_MEASURES, Layout, typed
 
 # The table remembers each row's message, so that a later load can tell whether it is newer.
@@ -35,17 +42,17 @@ def daily_series(entries: DataFrame) -> DataFrame:
     )
 
 
-def revisions(entries: DataFrame) -> DataFrame:
+def revisions(entries: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each message that gave a day another confirmed count than the message before it had."""
     day = ["locationId", "dateId"]
-    published = newest(
-        entries.where(F.isnotnull("dateId")), [*day, *SEND_ORDER], ["confirmedCount"], ["entry_no"]
-    )
+    dated = entries.where(F.isnotnull("dateId")).withColumnRenamed("confirmedCount", "new_count")
+    published = newest(dated, [*day, *SEND_ORDER], ["new_count"], order=["entry_no"])
     # A day can be resent any number of times, so these rows are not bounded by the calendar.
-    previous = running_max(F.struct(*SEND_ORDER, "confirmedCount")).before_row()
+    in_order = sort_into_chunks(published, [*day, *SEND_ORDER], chunk_rows)
+    previous = running_max(F.struct(PLACE, "new_count")).before_row()
     return (
-        with_running(chunk_by_range(published, [*day, *SEND_ORDER]), day, SEND_ORDER, last=previous)
-        .withColumns({"old_count": F.col("last.confirmedCount"), "new_count": F.col("confirmedCount")})
+        with_running(in_order, day, previous=previous)
+        .withColumn("old_count", F.col("previous.new_count"))
         .where(F.col("old_count") != F.col("new_count"))
         .select(*day, "partition", "offset", "timestamp", "old_count", "new_count")
     )

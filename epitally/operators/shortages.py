@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import utc_date, utc_midnight
 from epitally.operators.ledger import stock_change
 from epitally.operators.ordered import (
-    chunk_by_range,
+    CHUNK_ROWS,
+    PLACE,
     newest,
     running_min,
     running_sum,
+    sort_into_chunks,
     with_running,
 )
 from epitally.schemas import SEND_ORDER
@@ -26,14 +28,14 @@ def stock_changes(movements: DataFrame) -> DataFrame:
     return movements.select("name", *SEND_ORDER, stock_change().alias("change"))
 
 
-def floor_replay(changes: DataFrame) -> DataFrame:
+def floor_replay(changes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each item's balance if stock cannot go below zero, and the need that was lost that way.
 
     The need lost so far is the deepest deficit that the unfloored stock has reached. A movement
     therefore falls short exactly when it takes that stock to a new low below zero.
     """
-    levels = _with_stock(changes, SEND_ORDER)
-    lows = with_running(levels, ["name"], SEND_ORDER, low=running_min("stock").before_row())
+    levels = _with_stock(changes, SEND_ORDER, chunk_rows)
+    lows = with_running(levels, ["name"], low=running_min("stock").before_row())
     fell_short = F.col("stock") < F.least("low", F.lit(0))
     unmet = -F.least(F.min("stock"), F.lit(0))
     return lows.groupBy("name").agg(
@@ -44,7 +46,9 @@ def floor_replay(changes: DataFrame) -> DataFrame:
     )
 
 
-def shortage_days(changes: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def shortage_days(
+    changes: DataFrame, opening: DataFrame | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Replay `changes` into one row per item, day with movements, and `spell` on that day.
 
     A spell begins with each movement that takes stock below zero and lasts until the next one;
@@ -57,25 +61,29 @@ def shortage_days(changes: DataFrame, opening: DataFrame | None = None) -> DataF
     steps = changes.withColumns({"step": F.lit(0), "day": utc_date("timestamp")})
     if opening is not None:
         steps = steps.unionByName(_steps_leading_to(opening))
-    order = [*SEND_ORDER, "step"]
+    levels = _with_stock(steps, [*SEND_ORDER, "step"], chunk_rows)
 
     stock = F.col("stock")
     was_short = stock - F.col("change") < 0
     opens, closes = ~was_short & (stock < 0), was_short & (stock >= 0)
-    spells = with_running(
-        _with_stock(steps, order), ["name"], order, spell=running_sum(opens.cast("long"))
-    )
-    opener = F.struct("partition", "offset", F.col("timestamp").alias("opened_at"))
-    days = spells.groupBy("name", "spell", "day").agg(
-        F.max_by(stock, F.struct(*order)).alias("stock"),
-        F.max(F.when(opens, opener)).alias("opener"),
-        F.max(F.when(closes, F.col("timestamp"))).alias("closed_at"),
-        F.min(stock).alias("lowest_stock"),
-    )
+    # Each is the least value over a spell's rows, and so can be carried from day to day.
+    marks = {
+        "partition": F.when(opens, F.col("partition")),
+        "offset": F.when(opens, F.col("offset")),
+        "opened_at": F.when(opens, F.col("timestamp")),
+        "closed_at": F.when(closes, F.col("timestamp")),
+        "lowest_stock": stock,
+    }
     so_far = Window.partitionBy("name", "spell").orderBy("day")
-    return days.withColumns(
-        {name: F.min(name).over(so_far) for name in ("opener", "closed_at", "lowest_stock")}
-    ).select("name", "day", "spell", "stock", "opener.*", "closed_at", "lowest_stock")
+    return (
+        with_running(levels, ["name"], spell=running_sum(opens.cast("long")))
+        .groupBy("name", "day", "spell")
+        .agg(
+            F.max_by(stock, PLACE).alias("stock"),
+            *(F.min(value).alias(name) for name, value in marks.items()),
+        )
+        .withColumns({name: F.min(name).over(so_far) for name in marks})
+    )
 
 
 def closing_states(days: DataFrame) -> DataFrame:
@@ -94,9 +102,9 @@ def shortage_alerts(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_stock(changes: DataFrame, order: Sequence[str]) -> DataFrame:
-    chunked = chunk_by_range(changes, ["name", *order])
-    return with_running(chunked, ["name"], order, stock=running_sum("change"))
+def _with_stock(changes: DataFrame, order: Sequence[str], chunk_rows: int) -> DataFrame:
+    chunked = sort_into_chunks(changes, ["name", *order], chunk_rows)
+    return with_running(chunked, ["name"], stock=running_sum("change"))
 
 
 def _steps_leading_to(opening: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read for every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     # Without this, session windows send all of a key's rows to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
