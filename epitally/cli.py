@@ -16,6 +16,7 @@ from epitally.sinks.parquet import ParquetTable
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import KafkaLog, MessageLog, ParquetLog
 from epitally.streaming import monitor, runtime
+from epitally.streaming.quarantine import REJECTS_LAYOUT
 from epitally.streaming.report_service import start_report_service
 from epitally.streaming.supply_service import start_supply_service
 
@@ -29,6 +30,8 @@ _LAYOUTS = {
     **{name: target.layout for name, target in _TARGETS.items()},
     "ledger": LEDGER_LAYOUT,
     "offsets": OFFSETS_LAYOUT,
+    "report_rejects": REJECTS_LAYOUT,
+    "supply_rejects": REJECTS_LAYOUT,
 }
 
 
@@ -40,9 +43,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run_reports(args: argparse.Namespace) -> None:
     spark = build_session("epitally reports")
     tables = {_TARGETS[name]: _table(spark, args, name) for name in args.targets}
-    log = _log(spark, args, args.source)
+    log, rejects = _log(spark, args, args.source), _table(spark, args, "report_rejects")
     with start_report_service(
-        log, tables, args.rejects_dir, args.restart_dir, args.refresh, args.strict
+        log, tables, rejects, args.restart_dir, args.refresh, args.strict
     ) as job:
         job.wait()
 
@@ -54,7 +57,7 @@ def _run_supplies(args: argparse.Namespace) -> None:
         args.group,
         _table(spark, args, "ledger"),
         _table(spark, args, "offsets"),
-        args.rejects_dir,
+        _table(spark, args, "supply_rejects"),
         args.restart_dir,
         args.refresh,
         args.missing,
@@ -147,7 +150,6 @@ def _parser() -> argparse.ArgumentParser:
     def service(name, run, summary, refresh):
         sub = command(name, run, summary, tables=True, refresh=refresh)
         sub.add_argument("source", help=_LOG_HELP)
-        sub.add_argument("--rejects-dir", required=True, help="receives unusable messages")
         sub.add_argument("--strict", action="store_true", help="fail on a bad message")
         return sub
 

@@ -50,8 +50,8 @@ def item_snapshots(movements: DataFrame, now: datetime, past_weeks: int = 4) ->
             moves.alias("moves"),
             stock.alias("stock"),
             (F.sum("change") < 0).alias("went_short"),
-            F.asinh(margin).alias("margin"),
-            F.asinh(drift).alias("drift"),
+            _compressed(margin).alias("margin"),
+            _compressed(drift).alias("drift"),
         )
         .where(F.col("moves") > 0)
     )
@@ -89,5 +89,10 @@ def shortage_risk(movements: DataFrame, now: datetime, model_dir: str) -> DataFr
     return score(LogisticRegressionModel.load(model_dir), snapshots.where(F.col("weeks_ago") == 0))
 
 
+def _compressed(value: Column) -> Column:
+    """The inverse hyperbolic sine. Spark's own loses all precision on large negative values."""
+    return F.signum(value) * F.asinh(F.abs(value))
+
+
 def _features() -> Column:
     return array_to_vector(F.array("margin", "drift")).alias("features")

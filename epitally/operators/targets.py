@@ -135,19 +135,14 @@ def target_results(log: DataFrame, targets: Sequence[Target], strict: bool = Fal
     return labelled.groupBy("target", *keys).agg(*measures)
 
 
-def report_rejects(
-    log: DataFrame, targets: Sequence[Target] = DASHBOARD, strict: bool = False
-) -> DataFrame:
+def report_rejects(log: DataFrame, targets: Sequence[Target] = DASHBOARD) -> DataFrame:
     """The messages that `targets` cannot use in full, each with its reason.
 
-    Those are bad messages, null keys and, if a target reads histories, bad histories. If `strict`,
-    only null keys are left, as the others are fatal.
+    Those are bad messages, null keys and, if a target reads histories, bad histories.
     """
     inspected = decode.inspect_reports(log)
-    if strict or any(target.level == HISTORY for target in targets):
+    if any(target.level == HISTORY for target in targets):
         inspected = decode.inspect_histories(inspected)
-    if strict:
-        inspected = decode.fail_on_bad(inspected)
 
     unservable = F.lit(False)
     for target in targets:

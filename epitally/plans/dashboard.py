@@ -126,7 +126,7 @@ def province_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_dashboard(log: MessageLog, work: Workspace) -> DataFrame:
     """Bring the four tables in `work` up to date with `log`, and read them back as one."""
     tables = {target: work.table(target.name, target.layout) for target in targets.DASHBOARD}
-    start_report_service(log, tables, work.rejects_dir, work.restart_dir, DRAIN).wait()
+    start_report_service(log, tables, work.rejects(), work.restart_dir, DRAIN).wait()
     return _stacked(tables)
 
 
@@ -150,7 +150,7 @@ def _stacked(tables: Mapping[Target, KeyedTable]) -> DataFrame:
 def _serve(capture: Capture, target: Target, stored: DataFrame | None = None) -> DataFrame:
     work = Workspace(capture.spark, target.name)
     tables = {target: work.table(target.name, target.layout, copy_of=stored)}
-    start_report_service(capture.reports, tables, work.rejects_dir, work.restart_dir, DRAIN).wait()
+    start_report_service(capture.reports, tables, work.rejects(), work.restart_dir, DRAIN).wait()
     return tables[target].read()
 
 

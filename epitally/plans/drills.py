@@ -134,5 +134,5 @@ def _drain_supplies(
     log: MessageLog, group: str, ledger: KeyedTable, positions: KeyedTable, work: Workspace
 ) -> None:
     start_supply_service(
-        log, group, ledger, positions, work.rejects_dir, work.restart_dir, DRAIN
+        log, group, ledger, positions, work.rejects(), work.restart_dir, DRAIN
     ).wait()

@@ -73,14 +73,14 @@ def archive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the reports that cannot be decoded, flattened or served, and list them."""
     log, work = Capture(spark, data_dir).reports, Workspace(spark, "report-quarantine")
-    report_jobs.start_quarantine(log, work.rejects_dir, work.restart_dir, DRAIN).wait()
+    report_jobs.start_quarantine(log, work.path("rejects"), work.restart_dir, DRAIN).wait()
     return _listed_rejects(work)
 
 
 def movement_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the supply messages that cannot be booked, and list them."""
     log, work = Capture(spark, data_dir).supplies, Workspace(spark, "movement-quarantine")
-    supply_jobs.start_quarantine(log, work.rejects_dir, work.restart_dir, DRAIN).wait()
+    supply_jobs.start_quarantine(log, work.path("rejects"), work.restart_dir, DRAIN).wait()
     return _listed_rejects(work)
 
 
@@ -109,4 +109,4 @@ def console_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listed_rejects(work: Workspace) -> DataFrame:
     size = F.length("value").cast("long").alias("value_bytes")
-    return work.spark.read.parquet(work.rejects_dir).select(*_MESSAGE, "reason", size)
+    return work.spark.read.parquet(work.path("rejects")).select(*_MESSAGE, "reason", size)

@@ -23,7 +23,7 @@ def supply_ledger_job(spark: SparkSession, data_dir: str, group: str = LEDGER_GR
     table = work.table("ledger", LEDGER_LAYOUT, copy_of=capture.stored_ledger())
     positions = work.table("offsets", OFFSETS_LAYOUT, copy_of=capture.stored_offsets())
     start_supply_service(
-        capture.supplies, group, table, positions, work.rejects_dir, work.restart_dir, DRAIN
+        capture.supplies, group, table, positions, work.rejects(), work.restart_dir, DRAIN
     ).wait()
     return table.read()
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epitally.schemas import Layout
 from epitally.sinks.parquet import ParquetTable
 from epitally.storage import work_folder
+from epitally.streaming.quarantine import REJECTS_LAYOUT
 
 
 class Workspace:
@@ -14,7 +15,6 @@ class Workspace:
         self.spark = spark
         self.folder = work_folder(spark, label)
         self.restart_dir = self.path("restart")
-        self.rejects_dir = self.path("rejects")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -25,3 +25,6 @@ class Workspace:
         if copy_of is not None:
             table.replace_all(copy_of)
         return table
+
+    def rejects(self) -> ParquetTable:
+        return self.table("rejects", REJECTS_LAYOUT)

@@ -72,13 +72,14 @@ class KafkaLog:
 
     `options` go to the connector. `minPartitions` splits a busy partition over several tasks,
     `maxOffsetsPerTrigger` bounds a batch, and `startingOffsets` overrides where a new stream
-    without a `start` begins, which is the latest message.
+    without a `start` begins, which is the latest message. `connector` is the source's format name.
     """
 
     spark: SparkSession
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read, startingOffsets="earliest")
@@ -113,5 +114,5 @@ class KafkaLog:
     def _load(self, reader, **overrides: str) -> DataFrame:
         subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
         options = {**self.options, **subscription, **overrides}
-        messages = reader.format("kafka").options(**options).load()
+        messages = reader.format(self.connector).options(**options).load()
         return messages.select(*ENVELOPE).withColumn("partition", F.col("partition").cast("long"))

@@ -1,0 +1,31 @@
+"""Carrying a service's rejected messages in the same stream as its results.
+
+A query of their own would advance at its own pace. In one query they share the results' batches and
+checkpoint, so no progress is saved before the messages that it passes over are in their table.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from epitally.schemas import ENVELOPE_SCHEMA, Layout
+from epitally.sinks.table import KeyedTable
+
+REJECTS_LAYOUT = Layout(f"{ENVELOPE_SCHEMA}, reason STRING", ("topic", "partition", "offset"))
+
+_REJECTED = "rejected"
+
+
+def alongside(results: DataFrame, rejects: DataFrame) -> DataFrame:
+    """`results`, and for each reject a row that is null in all of their columns."""
+    packed = rejects.select(F.struct("*").alias(_REJECTED))
+    return results.unionByName(packed, allowMissingColumns=True)
+
+
+def count() -> Column:
+    """The number of rejects in a batch, as an aggregate."""
+    return F.count(_REJECTED)
+
+
+def set_aside(batch: DataFrame, table: KeyedTable) -> None:
+    """Store the rejects of a batch; a message that was captured twice is stored once."""
+    table.upsert(batch.where(F.isnotnull(_REJECTED)).select(f"{_REJECTED}.*").distinct())

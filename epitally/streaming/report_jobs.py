@@ -59,10 +59,10 @@ def start_snapshot_feed(
 
 
 def start_quarantine(
-    log: MessageLog, rejects_dir: str, restart_dir: str, refresh: str = AS_FAST_AS_POSSIBLE
+    log: MessageLog, folder: str, restart_dir: str, refresh: str = AS_FAST_AS_POSSIBLE
 ) -> Job:
-    """Append the messages that the dashboard cannot use to `rejects_dir`, without serving it."""
-    rejects = appended_to(rejects_dir, targets.report_rejects(log.stream()))
+    """Append the messages that the dashboard cannot use to `folder`, repeated rows included."""
+    rejects = appended_to(folder, targets.report_rejects(log.stream()))
     return start_job(log.spark, restart_dir, refresh, rejects=rejects)
 
 

@@ -11,47 +11,42 @@ from epitally.operators.targets import Target, report_rejects, target_results
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
 from epitally.storage import cached
-from epitally.streaming.runtime import (
-    AS_FAST_AS_POSSIBLE,
-    Job,
-    appended_to,
-    concurrently,
-    each_batch,
-    start_job,
-)
+from epitally.streaming import quarantine
+from epitally.streaming.runtime import AS_FAST_AS_POSSIBLE, Job, concurrently, each_batch, start_job
 
 
 def start_report_service(
     log: MessageLog,
     tables: Mapping[Target, KeyedTable],
-    rejects_dir: str,
+    rejects: KeyedTable,
     restart_dir: str,
     refresh: str = AS_FAST_AS_POSSIBLE,
     strict: bool = False,
 ) -> Job:
-    """Keep each target's table current, and set aside in `rejects_dir` what cannot be served.
+    """Keep each target's table current, and set aside in `rejects` what cannot be served.
 
-    The running results live in Spark's state under `restart_dir`, and a batch upserts only the
-    rows that it changed. Those are totals rather than increments, so a batch that is replayed
-    after a crash counts nothing twice. A failure of any output stops the whole job.
+    The running results live in Spark's state under `restart_dir`, which belongs to this set of
+    targets. A batch upserts only the rows that it changed. Those are totals rather than increments,
+    so a batch that is replayed after a crash counts nothing twice. A failure of any table stops the
+    whole job.
 
     If `strict`, a bad message or history fails its batch instead, and no table moves past it.
     """
     targets = sorted(tables, key=lambda target: target.name)
 
-    def serve(target: Target, results: DataFrame) -> None:
-        tables[target].upsert(target.rows(results).where(~has_null(target.keys)))
+    def serve(target: Target, batch: DataFrame) -> None:
+        tables[target].upsert(target.rows(batch).where(~has_null(target.keys)))
 
     def serve_all(batch: DataFrame) -> None:
-        with cached(batch) as results:
-            changed = results.agg(F.collect_set("target")).first()[0]
-            writes = [partial(serve, target, results) for target in targets if target.name in changed]
+        with cached(batch):
+            changed, rejected = batch.agg(F.collect_set("target"), quarantine.count()).first()
+            writes = [partial(serve, target, batch) for target in targets if target.name in changed]
+            if rejected:
+                writes.append(partial(quarantine.set_aside, batch, rejects))
             concurrently(log.spark, writes)
 
-    return start_job(
-        log.spark,
-        restart_dir,
-        refresh,
-        tables=each_batch(target_results(log.stream(), targets, strict), serve_all),
-        rejects=appended_to(rejects_dir, report_rejects(log.stream(), targets, strict)),
+    messages = log.stream()
+    changes = quarantine.alongside(
+        target_results(messages, targets, strict), report_rejects(messages, targets)
     )
+    return start_job(log.spark, restart_dir, refresh, tables=each_batch(changes, serve_all))

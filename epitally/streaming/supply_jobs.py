@@ -52,10 +52,10 @@ def start_flow_windows(
 
 
 def start_quarantine(
-    log: MessageLog, rejects_dir: str, restart_dir: str, refresh: str = EVERY_FIVE_SECONDS
+    log: MessageLog, folder: str, restart_dir: str, refresh: str = EVERY_FIVE_SECONDS
 ) -> Job:
-    """Append the messages that cannot be booked to `rejects_dir`, without keeping a ledger."""
-    rejects = appended_to(rejects_dir, decode.movement_rejects(log.stream()))
+    """Append the messages that cannot be booked to `folder`, without keeping a ledger."""
+    rejects = appended_to(folder, decode.movement_rejects(log.stream()))
     return start_job(log.spark, restart_dir, refresh, rejects=rejects)
 
 

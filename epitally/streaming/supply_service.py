@@ -1,5 +1,7 @@
 """The supply service: a consumer group that keeps the ledger table and commits its offsets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from epitally.operators.offsets import (
 from epitally.schemas import LEDGER_LAYOUT, LEDGER_TOTALS
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
+from epitally.streaming import quarantine
 from epitally.streaming.runtime import (
     EVERY_FIVE_SECONDS,
     Job,
@@ -36,7 +39,7 @@ def start_supply_service(
     group: str,
     ledger: KeyedTable,
     offsets: KeyedTable,
-    rejects_dir: str,
+    rejects: KeyedTable,
     restart_dir: str,
     refresh: str = EVERY_FIVE_SECONDS,
     missing: str = LATEST,
@@ -49,8 +52,8 @@ def start_supply_service(
     included. Both come from one version of the state under `restart_dir`, so after a crash between
     the two writes the batch is replayed to the same totals and the tables agree again.
 
-    Bad and nameless movements go to `rejects_dir`. If `strict`, a bad one fails its batch instead,
-    which then writes no totals and commits no offsets.
+    Bad and nameless movements go to `rejects`, also before the commit. If `strict`, a bad one fails
+    its batch instead, which then writes and commits nothing.
     """
     spark = log.spark
     opening = join_group(log, group, ledger, offsets, restart_dir, missing)
@@ -59,25 +62,30 @@ def start_supply_service(
     # A partition that did not exist when the group joined has no backlog to skip.
     messages = with_pending(log.stream(start), start, EARLIEST)
 
+    def commit(reached: DataFrame) -> None:
+        # Idle partitions get a row too, or a start from the tables would skip to their end.
+        known = start.unionByName(group_offsets(offsets.read(), group)).unionByName(reached)
+        own = known.join(reached, "topic", "left_semi")
+        furthest = own.groupBy(*TOPIC_PARTITION).agg(F.max("offset").alias("offset"))
+        offsets.upsert(for_group(furthest, group))
+
     def book_then_commit(batch: DataFrame) -> None:
-        with storage.cached(batch) as state:
-            reached = state.where(F.isnotnull("topic")).select(*start.columns)
-            if reached.count() == 0:
+        with storage.cached(batch):
+            partitions, rejected = batch.agg(F.count("topic"), quarantine.count()).first()
+            if not partitions:
                 return
-            ledger.upsert(state.where(F.isnotnull("name") & F.isnotnull("offset")))
-            # Idle partitions are committed too, or a later start would skip to their end.
-            known = start.unionByName(group_offsets(offsets.read(start.select("topic")), group))
-            furthest = known.unionByName(reached).groupBy(*TOPIC_PARTITION)
-            offsets.upsert(for_group(furthest.agg(F.max("offset").alias("offset")), group))
-
-    rejects = decode.movement_rejects(messages.where("pending"), strict)
-    return start_job(
-        spark,
-        restart_dir,
-        refresh,
-        ledger=each_batch(_totals_and_positions(messages, balances, strict), book_then_commit),
-        rejects=appended_to(rejects_dir, rejects),
+            moved = batch.where(F.isnotnull("name") & F.isnotnull("offset"))
+            writes = [partial(ledger.upsert, moved)]
+            if rejected:
+                writes.append(partial(quarantine.set_aside, batch, rejects))
+            concurrently(spark, writes)
+            commit(batch.where(F.isnotnull("topic")).select(*start.columns))
+
+    changes = quarantine.alongside(
+        _totals_and_positions(messages, balances, strict),
+        decode.movement_rejects(messages.where("pending")),
     )
+    return start_job(spark, restart_dir, refresh, ledger=each_batch(changes, book_then_commit))
 
 
 def join_group(
