@@ -66,7 +66,8 @@ def object_array(text: str, texts: Sequence[str], numbers: Sequence[str] = ()) -
 
     def items(fields: str, is_bad: str) -> str:
         # As a field's value, a lone object is refused rather than wrapped, and errors are flagged.
-        parsed = _parsed(f"""concat('{{"items":', {text}, '}}')""", f"items ARRAY<STRUCT<{fields}>>")
+        wrapped = f"""concat('{{"items":', {text}, '}}')"""
+        parsed = _parsed(wrapped, f"items ARRAY<STRUCT<{fields}>>")
         good = f"it._unparsed IS NULL AND NOT exists(it.items, item -> item IS NULL OR {is_bad})"
         # Transforming a one-element array names the parsed value, so that it is computed once.
         return f"transform(array({parsed}), it -> if({good}, it.items, NULL))[0]"

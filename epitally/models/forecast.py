@@ -35,7 +35,8 @@ def forecast_cases(series: DataFrame, first_day: date, days: int = 7) -> DataFra
 
     horizon = F.lit([first_day + timedelta(days=n) for n in range(days)])
     wanted = origins.where("is_last").withColumn("stat_date", F.explode(horizon))
-    change = _predicted_change(_examples(origins, days), wanted.withColumn("features", _features(days)))
+    wanted = wanted.withColumn("features", _features(days))
+    change = _predicted_change(_examples(origins, days), wanted)
     forecast = not_below_zero(F.expm1(F.log1p("baseline") + F.col("prediction")))
 
     actual = cases.select("locationId", "stat_date", F.col("cases").cast("long").alias("actual"))
@@ -51,7 +52,8 @@ def _origins(known: DataFrame, days: int) -> DataFrame:
         return F.avg("cases").over(by_date().rowsBetween(first, last))
 
     by_day_number = Window.partitionBy("locationId").orderBy(F.unix_date("stat_date"))
-    outcomes = F.collect_list(F.struct("stat_date", "cases")).over(by_day_number.rangeBetween(1, days))
+    next_days = by_day_number.rangeBetween(1, days)
+    outcomes = F.collect_list(F.struct("stat_date", "cases")).over(next_days)
     return known.select(
         "locationId",
         F.col("stat_date").alias("origin"),

@@ -29,9 +29,10 @@ def archive_rows(log: DataFrame) -> DataFrame:
     )
     # An entry does not repeat the long texts of the report that it came from.
     is_report = F.col("level") != HISTORY
+    embedded = ("cities", "statisticsData")
     return (
         all_records(messages)
-        .withColumns({name: F.when(is_report, F.col(name)) for name in ("cities", "statisticsData")})
+        .withColumns({text: F.when(is_report, F.col(text)) for text in embedded})
         .withColumn("archive", F.when(rejected, REJECTED).otherwise(F.col("level")))
         .withColumn("sent_date", utc_date("timestamp"))
         .drop("level", "rejected")

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.storage import checkpoint
+from epitally.storage import work_folder, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,16 +16,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     until no edges are left. Every pass shrinks the graph by a constant share on average, so even a
     long chain takes logarithmically many.
     """
-    edges = checkpoint(_both_ways(edges))
+    folder = work_folder(edges.sparkSession, "components")
     merges = []
-    for seed in count():
+    # Unlike a checkpoint, a written table also cuts off the size estimates, whose length would
+    # otherwise multiply with every join until planning takes longer than the work.
+    for step in count():
+        edges = written(_both_ways(edges), f"{folder}/edges-{step}")
         if edges.isEmpty():
             break
         candidates = edges.select("node", F.explode(F.array("node", "neighbour")).alias("into"))
-        lowest = F.min_by("into", F.xxhash64(F.lit(seed), "into"))
-        merge = checkpoint(candidates.groupBy("node").agg(lowest.alias("component")))
+        lowest = F.min_by("into", F.xxhash64(F.lit(step), "into")).alias("component")
+        merge = written(candidates.groupBy("node").agg(lowest), f"{folder}/merge-{step}")
         merges.append(merge)
-        edges = checkpoint(_both_ways(_relabel(_relabel(edges, "node", merge), "neighbour", merge)))
+        edges = _relabel(_relabel(edges, "node", merge), "neighbour", merge)
 
     components = edges.select("node", F.col("node").alias("component")).limit(0)
     for merge in reversed(merges):

@@ -105,5 +105,6 @@ def sliding_flows(
     return (
         movements.groupBy("name", F.window("timestamp", length, slide))
         .agg(F.count("*").alias("movements"), *flows())
-        .select("name", F.col("window.start").alias("window_start"), "movements", "inflow", "outflow")
+        .withColumn("window_start", F.col("window.start"))
+        .select("name", "window_start", "movements", "inflow", "outflow")
     )

@@ -65,7 +65,10 @@ def consumer_lag(messages: DataFrame, stored: DataFrame, chunk_rows: int = CHUNK
     backlog = (
         in_later_words.unionByName(in_own_word, allowMissingColumns=True)
         .groupBy(*TOPIC_PARTITION, "groupid", "stored")
-        .agg(F.zeroifnull(F.sum("messages")).alias("pending"), F.min("oldest").alias("oldest_pending"))
+        .agg(
+            F.zeroifnull(F.sum("messages")).alias("pending"),
+            F.min("oldest").alias("oldest_pending"),
+        )
     )
     extent = words.groupBy(*TOPIC_PARTITION).agg(
         F.min("first").alias("from_offset"), (F.max("last") + 1).alias("until_offset")
@@ -75,7 +78,9 @@ def consumer_lag(messages: DataFrame, stored: DataFrame, chunk_rows: int = CHUNK
     )
 
 
-def offset_gaps(messages: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def offset_gaps(
+    messages: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Each run of missing offsets between two present ones, within each value of `keys`."""
     present = F.col("present")
     firsts = present.bitwiseAND(F.bitwise_not(F.shiftleft(present, 1)))

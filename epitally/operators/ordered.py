@@ -74,7 +74,10 @@ def running_max(value: Column | str) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = (PLACE,), **measures: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str] = (PLACE,),
+    **measures: Running,
 ) -> DataFrame:
     """Add a column per measure, accumulated along `order` within each value of `keys`.
 

@@ -64,7 +64,9 @@ def missing_cities(reports: DataFrame) -> DataFrame:
         .withColumn("cityName", F.explode(names))
         .where(F.isnotnull("cityName"))
         .groupBy("datetime", F.col("province_id").alias("locationId"), "cityName")
-        .agg(F.max("provinceShortName").alias("provinceShortName"), F.max(of_city).alias("reported"))
+        .agg(
+            F.max("provinceShortName").alias("provinceShortName"), F.max(of_city).alias("reported")
+        )
         .where(~F.col("reported"))
         .drop("reported")
     )

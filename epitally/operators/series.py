@@ -127,7 +127,8 @@ def weekly_rollup(series: DataFrame) -> DataFrame:
 def outbreak_summary(series: DataFrame) -> DataFrame:
     """Each province's onset, first peak, latest size, and fatality and recovery rates."""
     day = F.col("stat_date")
-    confirmed, dead, cured = (F.max_by(c, day) for c in ("confirmedCount", "deadCount", "curedCount"))
+    confirmed = F.max_by("confirmedCount", day)
+    dead, cured = F.max_by("deadCount", day), F.max_by("curedCount", day)
     return series.groupBy("locationId").agg(
         F.min(F.when(F.col("confirmedCount") > 0, day)).alias("first_case_date"),
         F.max_by(day, F.struct("confirmedIncr", -F.unix_date(day))).alias("peak_date"),

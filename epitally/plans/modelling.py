@@ -13,7 +13,7 @@ RISK_AS_OF = datetime(2024, 2, 26, tzinfo=UTC)
 
 
 def history_monotone_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative case curves that no longer fall after corrections, changed as little as possible."""
+    """Cumulative case curves that no longer fall after corrections, with the least change."""
     return curves.monotone_repair(inputs.series(spark, data_dir))
 
 
@@ -37,7 +37,9 @@ def case_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST
     return forecast.forecast_cases(inputs.series(spark, data_dir), first_day)
 
 
-def shortage_risk_model(spark: SparkSession, data_dir: str, now: datetime = RISK_AS_OF) -> DataFrame:
+def shortage_risk_model(
+    spark: SparkSession, data_dir: str, now: datetime = RISK_AS_OF
+) -> DataFrame:
     """Each item's risk of being short a week after `now`, beside what happened."""
     model_dir = Workspace(spark, "shortage-risk").path("model")
     return shortage_risk.shortage_risk(inputs.named_movements(spark, data_dir), now, model_dir)

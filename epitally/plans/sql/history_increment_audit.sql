@@ -3,10 +3,10 @@ WITH pairs AS (
     SELECT locationId, stat_date,
         unnest(['currentConfirmedCount', 'confirmedCount', 'suspectedCount', 'curedCount',
                 'deadCount']) AS measure,
-        unnest([currentConfirmedCount, confirmedCount, suspectedCount, curedCount, deadCount])::BIGINT
-            AS level,
-        unnest([currentConfirmedIncr, confirmedIncr, suspectedCountIncr, curedIncr, deadIncr])::BIGINT
-            AS supplied
+        unnest([currentConfirmedCount, confirmedCount, suspectedCount, curedCount,
+                deadCount])::BIGINT AS level,
+        unnest([currentConfirmedIncr, confirmedIncr, suspectedCountIncr, curedIncr,
+                deadIncr])::BIGINT AS supplied
     FROM province_daily_series
 )
 SELECT today.locationId, today.stat_date, today.measure, today.supplied,

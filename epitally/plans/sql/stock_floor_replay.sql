@@ -2,7 +2,9 @@
 -- The replay is done literally here, one movement after the other.
 WITH replayed AS (
     SELECT name, list_reduce(
-        list({balance: change, unmet: 0::BIGINT, short: 0::BIGINT, since: "timestamp"} ORDER BY step),
+        list(
+            {balance: change, unmet: 0::BIGINT, short: 0::BIGINT, since: "timestamp"} ORDER BY step
+        ),
         lambda so_far, next: {
             balance: greatest(so_far.balance + next.balance, 0),
             unmet: so_far.unmet - least(so_far.balance + next.balance, 0),

@@ -7,6 +7,7 @@ from epitally.plans import inputs
 from epitally.plans.workspace import Workspace
 from epitally.schemas import LEDGER_GROUP, LEDGER_LAYOUT, OFFSETS_LAYOUT
 from epitally.sources.capture import Capture
+from epitally.storage import written
 from epitally.streaming import shortage_alerts, supply_jobs
 from epitally.streaming.runtime import DRAIN
 from epitally.streaming.supply_service import start_supply_service
@@ -60,14 +61,15 @@ def stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def ledger_carry_forward(spark: SparkSession, data_dir: str, group: str = LEDGER_GROUP) -> DataFrame:
+def ledger_carry_forward(
+    spark: SparkSession, data_dir: str, group: str = LEDGER_GROUP
+) -> DataFrame:
     """Write a new ledger: the stored one plus all movements that the group has not consumed."""
     capture, folder = Capture(spark, data_dir), Workspace(spark, "carry-forward").path("ledger")
     positions = offsets.group_offsets(capture.stored_offsets(), group)
     pending = offsets.resume(capture.supplies.read(), positions, offsets.EARLIEST)
     carried = ledger.carry_forward(capture.stored_ledger(), decode.named_movements(pending))
-    carried.write.parquet(folder)
-    return spark.read.schema(carried.schema).parquet(folder)
+    return written(carried, folder)
 
 
 def ledger_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

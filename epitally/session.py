@@ -13,7 +13,7 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "epitally", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from `settings` or spark-submit."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -120,7 +120,7 @@ class JdbcTable(KeyedTable):
     def _create_like(self, rows: DataFrame, table: str) -> None:
         """Have Spark create `table`, with text keys in a type that databases can compare."""
         options = self.database.write_options()
-        if text_keys := [name for name, kind in rows.dtypes if kind == "string" and name in self.keys]:
+        if text_keys := [key for key in self.keys if (key, "string") in rows.dtypes]:
             options["createTableColumnTypes"] = ", ".join(
                 f"`{self._stored_names[key]}` VARCHAR({self.database.key_length})"
                 for key in text_keys

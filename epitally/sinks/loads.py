@@ -19,7 +19,7 @@ def merge_into(table: KeyedTable, batch: DataFrame) -> DataFrame:
 
 
 def merge_newer(table: KeyedTable, batch: DataFrame, order: Sequence[str] = SEND_ORDER) -> None:
-    """Upsert the rows that are later in `order` than the stored ones, so loads can come in any order.
+    """Upsert the rows that are later in `order` than the stored ones; loads may come in any order.
 
     The table has to keep the `order` columns.
     """
@@ -29,7 +29,7 @@ def merge_newer(table: KeyedTable, batch: DataFrame, order: Sequence[str] = SEND
 
 
 def replace_groups(table: KeyedTable, batch: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace whole every group of rows that `batch` has rows for; return those groups' `by` values."""
+    """Replace whole each group that `batch` has rows for, and return those groups' `by` values."""
     batch = checkpoint(batch)
     groups = batch.select(*by).distinct()
     table.upsert(batch, replacing=table.read(matching=groups))

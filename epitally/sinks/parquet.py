@@ -80,7 +80,8 @@ class ParquetTable(KeyedTable):
         ]
         live: list[_Part] = []
         for part in sorted(found, key=lambda part: (-part.last, part.first)):
-            if (not live or part.last < live[0].first) and storage.is_complete(self.spark, part.path):
+            superseded = live and part.last >= live[0].first
+            if not superseded and storage.is_complete(self.spark, part.path):
                 live.insert(0, part)
         return live
 

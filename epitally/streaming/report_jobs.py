@@ -87,7 +87,8 @@ def start_imported_ranking(
         ranking.replace_all(reports.rank_imported(totals))
 
     totals = reports.imported_totals(decode.imported_reports(log.stream()))
-    return start_job(log.spark, restart_dir, refresh, totals=each_batch(totals, publish, "complete"))
+    output = each_batch(totals, publish, "complete")
+    return start_job(log.spark, restart_dir, refresh, totals=output)
 
 
 def start_latest_totals(

@@ -110,7 +110,7 @@ def upserted_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
 
 
 def appended_to(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:
-    """An output to Spark's Parquet sink, whose own log keeps a replayed batch from showing twice."""
+    """An output to Spark's Parquet sink, whose log keeps a replayed batch from showing twice."""
     writer = rows.writeStream.format("parquet").option("path", folder)
     return writer.partitionBy(*partition_by) if partition_by else writer
 

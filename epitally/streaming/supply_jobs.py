@@ -15,7 +15,9 @@ from epitally.streaming.runtime import (
     upserted_into,
 )
 
-COUNTED_LEDGER_LAYOUT = Layout(f"{LEDGER_LAYOUT.schema}, movements BIGINT, retries BIGINT", ("name",))
+COUNTED_LEDGER_LAYOUT = Layout(
+    f"{LEDGER_LAYOUT.schema}, movements BIGINT, retries BIGINT", LEDGER_LAYOUT.keys
+)
 WINDOWS_LAYOUT = Layout(
     "name STRING, window_start TIMESTAMP, movements BIGINT, inflow BIGINT, outflow BIGINT",
     ("name", "window_start"),
@@ -69,4 +71,5 @@ def start_offset_audit(
             audit.upsert(offsets.offset_ranges(batch).withColumn("batch_id", F.lit(batch_id)))
 
     positions = log.stream().select(*offsets.TOPIC_PARTITION, "offset")
-    return start_job(log.spark, restart_dir, refresh, audit=positions.writeStream.foreachBatch(record))
+    output = positions.writeStream.foreachBatch(record)
+    return start_job(log.spark, restart_dir, refresh, audit=output)

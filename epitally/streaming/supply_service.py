@@ -24,14 +24,7 @@ from epitally.schemas import LEDGER_LAYOUT, LEDGER_TOTALS
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
 from epitally.streaming import quarantine
-from epitally.streaming.runtime import (
-    EVERY_FIVE_SECONDS,
-    Job,
-    appended_to,
-    concurrently,
-    each_batch,
-    start_job,
-)
+from epitally.streaming.runtime import EVERY_FIVE_SECONDS, Job, concurrently, each_batch, start_job
 
 
 def start_supply_service(
@@ -128,9 +121,11 @@ def _totals_and_positions(messages: DataFrame, balances: DataFrame, strict: bool
     read before enter it without a name: they advance their partition and book nothing.
     """
     pending = F.col("pending")
-    inspected = decode.inspect_movements(messages.withColumn("value", F.when(pending, F.col("value"))))
+    unread = messages.withColumn("value", F.when(pending, F.col("value")))
+    inspected = decode.inspect_movements(unread)
     if strict:
-        inspected = decode.fail_on_bad(inspected.withColumn("reason", F.when(pending, F.col("reason"))))
+        fatal = F.when(pending, F.col("reason"))
+        inspected = decode.fail_on_bad(inspected.withColumn("reason", fatal))
     lines = route(inspected).select(
         F.when(F.isnull("reason"), F.col("name")).alias("name"),
         *LEDGER_TOTALS,

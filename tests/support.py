@@ -102,7 +102,8 @@ def series_frame(spark, entries) -> DataFrame:
         (location, day(number), *(measures.get(name, 0) for name in ENTRY_MEASURES))
         for location, number, measures in entries
     ]
-    return frame(spark, tuples, f"locationId BIGINT, stat_date DATE, {typed(ENTRY_MEASURES, 'INT')}")
+    schema = f"locationId BIGINT, stat_date DATE, {typed(ENTRY_MEASURES, 'INT')}"
+    return frame(spark, tuples, schema)
 
 
 def write_capture(folder: Path, **tables) -> str:
@@ -157,7 +158,7 @@ def in_order(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The rows sorted, nulls first. Fractions, which may differ slightly, do not affect the order."""
+    """The rows sorted, nulls first. Fractions may differ slightly and do not affect the order."""
     if columns:
         result = result.select(list(columns))
     return sorted(

@@ -26,7 +26,7 @@ def test_components_equal_those_of_merging_sets(spark):
 
 def test_a_long_chain_of_renamings_is_one_city_within_its_province_only(spark):
     chain = [city("d", 1, f"name {(n + 1) // 2}", 1000 - n // 2) for n in range(600)]
-    others = [city("d", INT_MAX, "name 0", 1000), city("d", 1, "alone", INT_MAX), city("d", 1, "x", 0)]
+    others = [city("d", INT_MAX, "name 0", 1000), city("d", 1, "alone", INT_MAX), city("d", 1, "x")]
     groups = cities.identity_groups(city_reports(spark, chain + others + chain[:5]))
     assert rows(groups.groupBy("pid", "city_id", "aliases").count()) == [
         (1, 701, 600, 600),

@@ -20,7 +20,7 @@ def run(spark, monkeypatch, capfd):
 
 
 def test_the_report_service_serves_into_a_folder(run, inbox, work):
-    inbox.deliver(messages([province("d", 1, confirmedCount=4), province("d", 2, confirmedCount=3)]))
+    inbox.deliver(messages(province("d", n, confirmedCount=n) for n in (3, 4)))
     tables = ["--tables", work.folder]
     run("reports", inbox.folder, *tables, "--restart-dir", work.restart_dir, "--refresh", "drain")
     assert "|d|0|7|0|0|0|" in run("show", "totals", *tables)

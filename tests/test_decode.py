@@ -22,7 +22,8 @@ from tests.support import (
 
 # The broken payloads in this module are made up for the tests.
 NOT_OBJECTS = ["{bad", " ", "null", "17", "[]", '[{"a":1}]', '{"a":1', b'{"a":"\xe4\xb8"}']
-BAD_NUMBERS = ["x", "", "+7", " 7", "7 ", "7\n", "-", "1,000", "７", 1.9, 2.0, "2.0", True, [7], 2**31]
+BAD_NUMBERS = ["x", "", "+7", " 7", "7 ", "7\n", "-", "1,000", "７", "2.0"]
+BAD_NUMBERS += [1.9, 2.0, True, [7], INT_MAX + 1]
 GOOD_NUMBERS = {7: 7, "7": 7, "-7": -7, "007": 7, INT_MAX: INT_MAX, str(INT_MIN): INT_MIN}
 
 
@@ -74,7 +75,8 @@ def test_history_entries_take_their_province_from_the_report(spark):
     ]
     log = log_of(spark, [province("d", None, name=None, history=history)])
     entries = decode.history_entries(decode.province_reports(log))
-    assert rows(entries, "entry_no", "dateId", "provinceShortName", "locationId", "confirmedIncr") == [
+    columns = ["entry_no", "dateId", "provinceShortName", "locationId", "confirmedIncr"]
+    assert rows(entries, *columns) == [
         (0, "20240101", None, 0, 2),
         (1, "20240101", None, 0, 3),
         (2, None, None, 0, 0),

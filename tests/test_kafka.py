@@ -50,7 +50,8 @@ def topic(spark):
             return "stand-in"
 
         def schema(self):
-            return ENVELOPE_SCHEMA.replace("partition BIGINT", "partition INT") + ", timestampType INT"
+            envelope = ENVELOPE_SCHEMA.replace("partition BIGINT", "partition INT")
+            return f"{envelope}, timestampType INT"
 
         def streamReader(self, schema):
             return Reader(self.options)
@@ -79,11 +80,13 @@ def test_a_new_stream_skips_the_backlog(topic, work):
 
 def test_the_supply_service_seeks_to_its_stored_offsets(spark, topic, work):
     far = 3_000_000_000
-    stored = [("supplies", 0, "ledger", far), ("supplies", 9, "ledger", 1), ("trial", 1, "ledger", 1)]
+    positions = [("supplies", 0, far), ("supplies", 9, 1), ("trial", 1, 1)]
+    stored = [(name, partition, "ledger", offset) for name, partition, offset in positions]
     offsets = work.table("offsets", OFFSETS_LAYOUT, frame(spark, stored, OFFSETS_LAYOUT.schema))
     ledger = work.table("ledger", LEDGER_LAYOUT)
+    log = topic({0: far + 2, 1: 4})
     start_supply_service(
-        topic({0: far + 2, 1: 4}), "ledger", ledger, offsets, work.rejects(), work.restart_dir, DRAIN
+        log, "ledger", ledger, offsets, work.rejects(), work.restart_dir, DRAIN
     ).wait()
     assert rows(ledger.read(), "name", "stock") == [("from 0", 2)]
     assert rows(offsets.read()) == [

@@ -55,7 +55,10 @@ def test_corrections_reverse_the_sign_and_totals_pass_32_bits(moves):
 def test_a_second_batch_adds_new_items_and_leaves_idle_ones(moves):
     first = moves(("masks", NEEDED, 937), ("masks", BOUGHT, 494), ("gloves", DONATED, 386))
     second = moves(
-        ("masks", ALLOCATED, 895), ("masks", NEEDED, 828), ("goggles", USED, 19), ("goggles", DONATED, 928)
+        ("masks", ALLOCATED, 895),
+        ("masks", NEEDED, 828),
+        ("goggles", USED, 19),
+        ("goggles", DONATED, 928),
     )
     assert rows(ledger.carry_forward(ledger.totals(first), second)) == [
         ("gloves", 0, 0, 386, 0, 0, 386, 0),

@@ -64,7 +64,8 @@ def test_transmission_fit_recovers_the_rates_of_a_simulated_outbreak(spark):
         new, well, died = (round(active * share) for share in (rate, recovery, death))
         active, cured, dead = active + new - well - died, cured + well, dead + died
         if n != 10:
-            entries.append((1, n, {"currentConfirmedCount": active, "curedCount": cured, "deadCount": dead}))
+            counts = {"currentConfirmedCount": active, "curedCount": cured, "deadCount": dead}
+            entries.append((1, n, counts))
     no_cases = [(2, n, {}) for n in range(7)]
 
     fit = curves.transmission_fit(series_frame(spark, entries + no_cases)).toPandas()
@@ -74,7 +75,8 @@ def test_transmission_fit_recovers_the_rates_of_a_simulated_outbreak(spark):
     assert list(fit.recovery_rate) == pytest.approx([recovery] * 3, rel=1e-3)
     assert list(fit.death_rate) == pytest.approx([death] * 3, rel=1e-3)
     assert list(fit.reproduction_number) == pytest.approx([3.0, 1.5, 0.4], rel=1e-3)
-    assert all(fit.reproduction_low < [3.0, 1.5, 0.4]) and all(fit.reproduction_high > [3.0, 1.5, 0.4])
+    assert all(fit.reproduction_low < [3.0, 1.5, 0.4])
+    assert all(fit.reproduction_high > [3.0, 1.5, 0.4])
     assert all(fit.rmse < 2)
 
 
@@ -157,7 +159,8 @@ def test_risk_is_defined_without_history_and_for_extreme_stock(spark, tmp_path):
         ("turns", BOUGHT, 9, at(days=7)),
         ("too new", USED, 1, at()),
     ]
-    scored = shortage_risk.shortage_risk(frame(spark, sent, MOVEMENTS), at(), str(tmp_path / "model"))
+    movements = frame(spark, sent, MOVEMENTS)
+    scored = shortage_risk.shortage_risk(movements, at(), str(tmp_path / "model"))
     deep, turns = rows(scored)
     assert (deep[:3], turns[:3]) == (("deep", -INT_MAX, True), ("turns", 5, True))
     assert 0 <= turns[3] < 0.5 < deep[3] <= 1

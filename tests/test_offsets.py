@@ -18,7 +18,7 @@ def holey():
     """One partition's send times by offset, with holes of all sizes around word boundaries."""
     rng = random.Random(4)
     present = {*range(60, 200), *rng.sample(range(200, 700), 250), 1023, 1024, 2**32 + 63}
-    return {offset: at(hours=offset % 1000 - rng.choice([0, 0, 2, 25, 40])) for offset in sorted(present)}
+    return {n: at(hours=n % 1000 - rng.choice([0, 0, 2, 25, 40])) for n in sorted(present)}
 
 
 @pytest.fixture
@@ -65,7 +65,8 @@ def test_lag_of_a_group_at_every_offset(spark, holey, holey_log):
     expected = [("idle", None, 0, None, "idle")]
     for start in starts:
         pending = [sent for offset, sent in holey.items() if offset >= start]
-        status = {end: "current", end + 1: "ahead"}.get(start, "behind" if start >= 60 else "expired")
+        status = "expired" if start < min(holey) else "behind"
+        status = {end: "current", end + 1: "ahead"}.get(start, status)
         expected.append((str(start), end, len(pending), min(pending, default=None), status))
     assert rows(lag.drop("topic", "partition")) == sorted(expected)
 
@@ -79,7 +80,8 @@ def test_lateness(holey, holey_log):
     bands = {}
     for sent, clock in zip(holey.values(), accumulate(holey.values(), max), strict=True):
         late = (clock - sent).total_seconds()
-        band = next((b for b, limit in log_health.LATENESS_BANDS.items() if late <= limit), "longer")
+        limits = {"on_time": 0, "minute": 60, "hour": 3600, "day": 86400, "longer": late}
+        band = next(band for band, limit in limits.items() if late <= limit)
         bands.setdefault(band, []).append(int(late * 1e6))
     profile = log_health.lateness_profile(holey_log, ["partition"], chunk_rows=8)
     assert rows(profile) == sorted((0, band, len(late), max(late)) for band, late in bands.items())

@@ -20,7 +20,7 @@ from tests.support import at, frame, rows
 def values():
     """Half of the rows have one key."""
     rng = random.Random(0)
-    return [(rng.choice([0, rng.randrange(30)]), step, rng.randrange(-9, 10)) for step in range(400)]
+    return [(rng.choice([0, rng.randrange(30)]), n, rng.randrange(-9, 10)) for n in range(400)]
 
 
 @pytest.fixture

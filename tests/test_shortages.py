@@ -60,7 +60,8 @@ def test_a_replay_from_a_closing_state_finds_all_alerts_not_yet_closed(spark, ch
     everything, cut = frame(spark, changes, SCHEMA), at(days=5)
     closings = shortages.closing_states(shortages.shortage_days(everything))
     opening = newest(closings.where(F.col("day") < day(5)), ["name"], closings.columns[1:], ["day"])
-    days = shortages.shortage_days(everything.where(F.col("timestamp") >= cut), opening, chunk_rows=5)
+    later = everything.where(F.col("timestamp") >= cut)
+    days = shortages.shortage_days(later, opening, chunk_rows=5)
 
     expected = [alert for alert in alerts_by_loop(changes) if (alert[4] or cut) >= cut]
     assert any(alert[3] < cut for alert in expected)

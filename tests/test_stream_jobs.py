@@ -178,7 +178,8 @@ def test_a_retry_is_recognised_in_another_partition_after_a_restart(inbox, work)
     ledger = work.table("ledger", supply_jobs.COUNTED_LEDGER_LAYOUT)
     bought = movement("a", BOUGHT, 5)
     storm = messages([bought] * 3000, partition=1, sent=at())
-    for delivery in ([message(bought, 0, sent=at())], [*storm, message(bought, 1, sent=at(days=1))]):
+    first, next_day = message(bought, 0, sent=at()), message(bought, 1, sent=at(days=1))
+    for delivery in ([first], [*storm, next_day]):
         inbox.deliver(delivery)
         supply_jobs.start_ledger_without_retries(inbox.log, ledger, work.restart_dir, DRAIN).wait()
     assert rows(ledger.read(), "stock", "movements", "retries") == [(10, 2, 3000)]

@@ -34,7 +34,8 @@ class Service:
     def drain(self, run="", **options):
         tables = self.ledger, self.offsets, self.rejects
         restart_dir = self.work.restart_dir + run
-        start_supply_service(self.inbox.log, "ledger", *tables, restart_dir, DRAIN, **options).wait()
+        job = start_supply_service(self.inbox.log, "ledger", *tables, restart_dir, DRAIN, **options)
+        job.wait()
 
     def stock(self):
         return dict(rows(self.ledger.read(), "name", "stock"))
@@ -52,7 +53,7 @@ def service(spark, inbox, work):
 
 def test_resumes_at_the_stored_offset_on_top_of_the_stored_totals(inbox, service):
     # The broken payloads are made up for the test.
-    payloads = ["{read before", *buying(1, 10), movement("gown", USED, 3), *buying(7, name=None), "{"]
+    payloads = ["{old", *buying(1, 10), movement("gown", USED, 3), *buying(7, name=None), "{new"]
     inbox.deliver(messages(payloads, FAR))
     service.drain()
     assert rows(service.ledger.read()) == [
@@ -83,7 +84,7 @@ def test_it_can_start_from_the_earliest_message_instead(inbox, service):
 
 def test_an_empty_batch_writes_to_neither_table(spark, inbox, service):
     def writes():
-        return [storage.list_names(spark, table.path) for table in (service.ledger, service.offsets)]
+        return [storage.list_names(spark, t.path) for t in (service.ledger, service.offsets)]
 
     before = writes()
     inbox.deliver([])
@@ -92,7 +93,7 @@ def test_an_empty_batch_writes_to_neither_table(spark, inbox, service):
 
 
 @pytest.mark.parametrize(("batch", "stock", "offset"), [(1, 91, FAR + 2), (2, 101, FAR + 3)])
-def test_a_crash_before_the_commit_counts_its_batch_once(inbox, work, service, batch, stock, offset):
+def test_a_crash_before_the_commit_doubles_nothing(inbox, work, service, batch, stock, offset):
     for number, amount in enumerate([1, 10, 100]):
         inbox.deliver(messages(buying(amount), FAR + 2 + number))
     service.offsets = FailingOnce(work, "offsets", OFFSETS_LAYOUT, nth=batch)

@@ -129,7 +129,8 @@ def test_database_columns_can_have_other_names(spark, database, batch):
     table = JdbcTable(spark, database, "things", LAYOUT, {"name": "item", "note": "order"})
     table.create()
     table.upsert(batch(*STORED))
-    assert spark.read.jdbc(database.url, "things").columns == ["item", "partition", "order", "offset"]
+    stored = spark.read.jdbc(database.url, "things")
+    assert stored.columns == ["item", "partition", "order", "offset"]
     assert rows(table.read().where("name = 'a'"), "note") == [("old",), ("old",)]
 
 
