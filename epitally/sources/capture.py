@@ -15,6 +15,7 @@ SUPPLY_LOG = "supply_log"
 
 # Spark cuts files no finer than this, though so much compressed JSON takes seconds to parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -57,11 +58,13 @@ class Capture:
         return self.spark.read.schema(layout.schema).parquet(self._path(table))
 
     def _log_to_decode(self, log_name: str) -> ParquetLog:
-        """A log too small to occupy half the cores is spread over them; others are not moved."""
+        """A log that would leave most cores idle is spread over them. A large one never is."""
         path = self._path(log_name)
         cores = self.spark.sparkContext.defaultParallelism
-        splits = storage.size_in_bytes(self.spark, path) / _SMALLEST_SPLIT_BYTES
-        return ParquetLog(self.spark, path, spread_over=cores if splits < cores / 2 else None)
+        size = storage.size_in_bytes(self.spark, path)
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        splits = max(1, size // _SMALLEST_SPLIT_BYTES)
+        return ParquetLog(self.spark, path, spread_over=tasks if tasks > 2 * splits else None)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
