@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from epitally.operators import offsets, targets
+from epitally.operators.quarantine import REJECTS_LAYOUT
 from epitally.plans.catalog import named_queries
 from epitally.schemas import LEDGER_GROUP, LEDGER_LAYOUT, OFFSETS_LAYOUT
 from epitally.session import build_session
@@ -16,7 +17,6 @@ from epitally.sinks.parquet import ParquetTable
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import KafkaLog, MessageLog, ParquetLog
 from epitally.streaming import monitor, runtime
-from epitally.streaming.quarantine import REJECTS_LAYOUT
 from epitally.streaming.report_service import start_report_service
 from epitally.streaming.supply_service import start_supply_service
 

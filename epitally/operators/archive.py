@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import utc_date
 from epitally.operators import decode
-from epitally.operators.targets import HISTORY, all_records
+from epitally.operators.quarantine import REJECTED
+from epitally.operators.records import CITY, PROVINCE, message_records, with_entry_records
 from epitally.schemas import REPORT_FIELDS
 
 FOLDERS = ("archive", "sent_date")
-REJECTED = "rejected"
 
 
 def archive_rows(log: DataFrame) -> DataFrame:
@@ -18,24 +18,17 @@ def archive_rows(log: DataFrame) -> DataFrame:
     Only a rejected row keeps the message's bytes, along with the `reason`. A province report with
     an unreadable history is both archived and rejected.
     """
-    rejected = F.col("rejected")
-    decodable = F.isnull("reason") | (F.col("reason") == "bad_history")
-    messages = (
-        decode.inspect_histories(decode.inspect_reports(log))
-        .withColumn("rejected", F.explode(F.lit([False, True])))
-        .where(F.when(rejected, F.isnotnull("reason")).otherwise(decodable))
-        .withColumns({name: F.when(rejected, F.col(name)) for name in ("key", "value", "reason")})
-        .withColumns({name: F.when(~rejected, F.col(name)) for name in (*REPORT_FIELDS, "history")})
-    )
+    inspected = decode.inspect_histories(decode.inspect_reports(log))
+    level = F.col("level")
+    fields = {name: F.when(level != REJECTED, F.col(name)) for name in REPORT_FIELDS}
     # An entry does not repeat the long texts of the report that it came from.
-    is_report = F.col("level") != HISTORY
-    embedded = ("cities", "statisticsData")
+    for text in ("cities", "statisticsData"):
+        fields[text] = F.when(level.isin(PROVINCE, CITY), F.col(text))
     return (
-        all_records(messages)
-        .withColumns({text: F.when(is_report, F.col(text)) for text in embedded})
-        .withColumn("archive", F.when(rejected, REJECTED).otherwise(F.col("level")))
-        .withColumn("sent_date", utc_date("timestamp"))
-        .drop("level", "rejected")
+        with_entry_records(message_records(inspected))
+        .withColumns({**fields, "archive": level, "sent_date": utc_date("timestamp")})
+        .withColumns({name: F.col(REJECTED)[name] for name in ("key", "value", "reason")})
+        .drop("level", REJECTED)
     )
 
 

@@ -93,6 +93,11 @@ def inspect_movements(log: DataFrame, categories: Sequence[Category] = CATEGORIE
     )
 
 
+def inspect_names(inspected_movements: DataFrame) -> DataFrame:
+    """Give the reason null_key to valid movements that name no item."""
+    return with_reason(inspected_movements, F.isnull("name"), "null_key")
+
+
 def with_reason(inspected: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Give `reason` to the messages that meet `condition` and have none yet."""
     return inspected.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
@@ -177,7 +182,7 @@ def named_movements(log: DataFrame) -> DataFrame:
 
 def movement_rejects(log: DataFrame) -> DataFrame:
     """All messages that are not in `named_movements`, each with its reason."""
-    return rejects(with_reason(inspect_movements(log), F.col("name").isNull(), "null_key"))
+    return rejects(inspect_names(inspect_movements(log)))
 
 
 def _parse(log: DataFrame, fields: Sequence[str]) -> DataFrame:

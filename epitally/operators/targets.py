@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from epitally.functions.measures import sums
 from epitally.operators import decode
 from epitally.operators.merge import has_null
+from epitally.operators.quarantine import REJECTED
+from epitally.operators.records import (
+    CITY,
+    HISTORY,
+    PROVINCE,
+    message_records,
+    report_level,
+    with_entry_records,
+)
 from epitally.operators.reports import IMPORTED_KEYS, PROVINCE_KEYS, PROVINCE_VALUES
 from epitally.schemas import COUNTS, IMPORTED_LABEL, PLACE_IDS, SEND_ORDER, TREND_MEASURES, Layout
 
-# The levels of record that the feed holds.
-PROVINCE = "province"
-CITY = "city"
-HISTORY = "history"
-
 
 @dataclass(frozen=True)
 class Target:
@@ -75,64 +79,41 @@ CITIES = Target(
 DASHBOARD = (TOTALS, PROVINCES, TREND, IMPORTED)
 
 
-def report_level() -> Column:
-    return F.when(decode.is_province(), PROVINCE).otherwise(CITY)
-
-
-def all_records(reports: DataFrame) -> DataFrame:
-    """A row for each report and one for each entry of its `history`, told apart by `level`.
-
-    An entry has its own `entry_no`, `dateId` and measures, and its report's other columns.
-    """
-    itself = F.array(F.lit(None))
-    rows = reports.select(
-        "*", F.posexplode_outer(F.concat(itself, "history")).alias("row_no", "entry")
-    )
-    is_entry = F.isnotnull("entry")
-
-    def measure(name: str) -> Column:
-        of_entry = F.when(is_entry, F.zeroifnull(f"entry.{name}"))
-        return of_entry.otherwise(F.col(name)) if name in COUNTS else of_entry
-
-    return rows.withColumns(
-        {
-            "level": F.when(is_entry, HISTORY).otherwise(report_level()),
-            "entry_no": F.when(is_entry, F.col("row_no") - 1),
-            "dateId": F.col("entry.dateId"),
-            **{name: measure(name) for name in decode.ENTRY_MEASURES},
-        }
-    ).drop("history", "row_no", "entry")
-
-
-def target_results(log: DataFrame, targets: Sequence[Target], strict: bool = False) -> DataFrame:
+def target_results(
+    log: DataFrame, targets: Sequence[Target], strict: bool = False, keep_rejects: bool = False
+) -> DataFrame:
     """The rows of all `targets` over a log or stream, labelled by `target`; see `Target.rows`.
 
-    Groups with a null key are included.
+    Groups with a null key are included. With `keep_rejects`, so are the `report_rejects`, each once
+    and labelled `REJECTED`; see `quarantine.unpack`.
     """
-    levels = {target.level for target in targets}
-    if CITY not in levels and not strict:
-        log = decode.mentioning(log, "statisticsData")
-    reports = decode.decode_reports(log, strict)
-    if HISTORY in levels:
-        records = all_records(decode.with_history(reports))
-    else:
-        records = reports.withColumn("level", report_level())
-
-    fed = F.array(*(F.when(target.takes(F.col("level")), target.name) for target in targets))
-    labelled = records.withColumn("target", F.explode(fed)).where(F.isnotnull("target"))
+    records = message_records(_inspect(log, targets, strict))
+    if any(target.level == HISTORY for target in targets):
+        records = with_entry_records(records)
 
     def only_for(users: Iterable[Target], value: Column) -> Column:
         return F.when(F.col("target").isin([target.name for target in users]), value)
 
+    level = F.col("level")
+    labels = [F.when(target.takes(level), target.name) for target in targets]
     keys = [
         only_for((t for t in targets if key in t.keys), F.col(key)).alias(key)
         for key in _union(target.keys for target in targets)
     ]
+    if keep_rejects:
+        labels.append(F.when(level == REJECTED, REJECTED))
+        keys.append(F.col(REJECTED))
+
     measures = sums(_union(target.summed for target in targets))
     if latest := _union(target.latest for target in targets):
         sent = only_for((t for t in targets if t.latest), F.struct(*SEND_ORDER))
         measures.append(F.max_by(F.struct(*latest), sent).alias("latest"))
-    return labelled.groupBy("target", *keys).agg(*measures)
+    return (
+        records.withColumn("target", F.explode(F.array(*labels)))
+        .where(F.isnotnull("target"))
+        .groupBy("target", *keys)
+        .agg(*measures)
+    )
 
 
 def report_rejects(log: DataFrame, targets: Sequence[Target] = DASHBOARD) -> DataFrame:
@@ -140,17 +121,23 @@ def report_rejects(log: DataFrame, targets: Sequence[Target] = DASHBOARD) -> Dat
 
     Those are bad messages, null keys and, if a target reads histories, bad histories.
     """
+    return decode.rejects(_inspect(log, targets))
+
+
+def _inspect(log: DataFrame, targets: Sequence[Target], strict: bool = False) -> DataFrame:
     inspected = decode.inspect_reports(log)
-    if any(target.level == HISTORY for target in targets):
+    if strict or any(target.level == HISTORY for target in targets):
         inspected = decode.inspect_histories(inspected)
+    if strict:
+        inspected = decode.fail_on_bad(inspected)
 
     unservable = F.lit(False)
     for target in targets:
         if target.level == HISTORY:
-            unservable |= F.exists("history", lambda entry: entry["dateId"].isNull())
+            unservable |= F.exists("history.dateId", F.isnull)
         else:
             unservable |= target.takes(report_level()) & has_null(target.keys)
-    return decode.rejects(decode.with_reason(inspected, unservable, "null_key"))
+    return decode.with_reason(inspected, unservable, "null_key")
 
 
 def _union(groups: Iterable[Sequence[str]]) -> list[str]:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.operators.quarantine import REJECTS_LAYOUT
 from epitally.schemas import Layout
 from epitally.sinks.parquet import ParquetTable
 from epitally.storage import work_folder
-from epitally.streaming.quarantine import REJECTS_LAYOUT
 
 
 class Workspace:

@@ -6,27 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators import quarantine
 from epitally.operators.merge import has_null
-from epitally.operators.targets import Target, report_rejects, target_results
+from epitally.operators.targets import Target, target_results
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
 from epitally.storage import cached
-from epitally.streaming import quarantine
 from epitally.streaming.runtime import AS_FAST_AS_POSSIBLE, Job, concurrently, each_batch, start_job
 
 
 def start_report_service(
     log: MessageLog,
     tables: Mapping[Target, KeyedTable],
-    rejects: KeyedTable,
+    rejects: KeyedTable | None,
     restart_dir: str,
     refresh: str = AS_FAST_AS_POSSIBLE,
     strict: bool = False,
 ) -> Job:
-    """Keep each target's table current, and set aside in `rejects` what cannot be served.
+    """Keep each target's table current, and upsert into `rejects` what cannot be served.
 
     The running results live in Spark's state under `restart_dir`, which belongs to this set of
-    targets. A batch upserts only the rows that it changed. Those are totals rather than increments,
+    tables. A batch upserts only the rows that it changed. Those are totals rather than increments,
     so a batch that is replayed after a crash counts nothing twice. A failure of any table stops the
     whole job.
 
@@ -39,14 +39,11 @@ def start_report_service(
 
     def serve_all(batch: DataFrame) -> None:
         with cached(batch):
-            changed, rejected = batch.agg(F.collect_set("target"), quarantine.count()).first()
+            changed = batch.agg(F.collect_set("target")).first()[0]
             writes = [partial(serve, target, batch) for target in targets if target.name in changed]
-            if rejected:
-                writes.append(partial(quarantine.set_aside, batch, rejects))
+            if quarantine.REJECTED in changed:
+                writes.append(partial(rejects.upsert, quarantine.unpack(batch)))
             concurrently(log.spark, writes)
 
-    messages = log.stream()
-    changes = quarantine.alongside(
-        target_results(messages, targets, strict), report_rejects(messages, targets)
-    )
-    return start_job(log.spark, restart_dir, refresh, tables=each_batch(changes, serve_all))
+    results = target_results(log.stream(), targets, strict, keep_rejects=rejects is not None)
+    return start_job(log.spark, restart_dir, refresh, tables=each_batch(results, serve_all))

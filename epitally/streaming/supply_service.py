@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally import storage
 from epitally.functions.measures import sums
-from epitally.operators import decode
+from epitally.operators import decode, quarantine
 from epitally.operators.ledger import route
 from epitally.operators.offsets import (
     EARLIEST,
@@ -20,10 +20,10 @@ from epitally.operators.offsets import (
     starts_from_earliest,
     with_pending,
 )
+from epitally.operators.quarantine import REJECTED
 from epitally.schemas import LEDGER_LAYOUT, LEDGER_TOTALS
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
-from epitally.streaming import quarantine
 from epitally.streaming.runtime import EVERY_FIVE_SECONDS, Job, concurrently, each_batch, start_job
 
 
@@ -32,7 +32,7 @@ def start_supply_service(
     group: str,
     ledger: KeyedTable,
     offsets: KeyedTable,
-    rejects: KeyedTable,
+    rejects: KeyedTable | None,
     restart_dir: str,
     refresh: str = EVERY_FIVE_SECONDS,
     missing: str = LATEST,
@@ -55,29 +55,26 @@ def start_supply_service(
     # A partition that did not exist when the group joined has no backlog to skip.
     messages = with_pending(log.stream(start), start, EARLIEST)
 
-    def commit(reached: DataFrame) -> None:
+    def commit(reached: DataFrame, topics: list[str]) -> None:
         # Idle partitions get a row too, or a start from the tables would skip to their end.
         known = start.unionByName(group_offsets(offsets.read(), group)).unionByName(reached)
-        own = known.join(reached, "topic", "left_semi")
-        furthest = own.groupBy(*TOPIC_PARTITION).agg(F.max("offset").alias("offset"))
-        offsets.upsert(for_group(furthest, group))
+        partitions = known.where(F.col("topic").isin(topics)).groupBy(*TOPIC_PARTITION)
+        offsets.upsert(for_group(partitions.agg(F.max("offset").alias("offset")), group))
 
     def book_then_commit(batch: DataFrame) -> None:
         with storage.cached(batch):
-            partitions, rejected = batch.agg(F.count("topic"), quarantine.count()).first()
-            if not partitions:
+            topics, rejected = batch.agg(F.collect_set("topic"), F.count(REJECTED)).first()
+            if not topics:
                 return
             moved = batch.where(F.isnotnull("name") & F.isnotnull("offset"))
             writes = [partial(ledger.upsert, moved)]
             if rejected:
-                writes.append(partial(quarantine.set_aside, batch, rejects))
+                writes.append(partial(rejects.upsert, quarantine.unpack(batch)))
             concurrently(spark, writes)
-            commit(batch.where(F.isnotnull("topic")).select(*start.columns))
+            commit(batch.select(*start.columns), topics)
 
-    changes = quarantine.alongside(
-        _totals_and_positions(messages, balances, strict),
-        decode.movement_rejects(messages.where("pending")),
-    )
+    lines = _ledger_lines(messages, strict, keep_rejects=rejects is not None)
+    changes = _totals_and_positions(lines, balances)
     return start_job(spark, restart_dir, refresh, ledger=each_batch(changes, book_then_commit))
 
 
@@ -114,11 +111,11 @@ def join_group(
     return folder
 
 
-def _totals_and_positions(messages: DataFrame, balances: DataFrame, strict: bool) -> DataFrame:
-    """One aggregate with a row of totals per item and a row with the next offset per partition.
+def _ledger_lines(messages: DataFrame, strict: bool, keep_rejects: bool) -> DataFrame:
+    """Each message's ledger line and the position after it.
 
-    The opening balances enter it once, as rows without an offset. Messages that are bad or were
-    read before enter it without a name: they advance their partition and book nothing.
+    A message that is bad or was read before has no name: it books nothing, but moves its partition
+    on. Those read before are not parsed, and are never rejected.
     """
     pending = F.col("pending")
     unread = messages.withColumn("value", F.when(pending, F.col("value")))
@@ -126,14 +123,23 @@ def _totals_and_positions(messages: DataFrame, balances: DataFrame, strict: bool
     if strict:
         fatal = F.when(pending, F.col("reason"))
         inspected = decode.fail_on_bad(inspected.withColumn("reason", fatal))
-    lines = route(inspected).select(
+    return route(quarantine.pack(decode.inspect_names(inspected))).select(
         F.when(F.isnull("reason"), F.col("name")).alias("name"),
+        F.when(pending & F.lit(keep_rejects), F.col(REJECTED)).alias(REJECTED),
         *LEDGER_TOTALS,
         *TOPIC_PARTITION,
         (F.col("offset") + 1).alias("offset"),
     )
+
+
+def _totals_and_positions(lines: DataFrame, balances: DataFrame) -> DataFrame:
+    """One aggregate with a row per item, per rejected message and per partition.
+
+    The opening balances enter it once, so an item that has not moved since has no offset.
+    """
+    item = ["name", REJECTED]
     return (
         lines.unionByName(balances, allowMissingColumns=True)
-        .groupingSets([["name"], TOPIC_PARTITION], "name", *TOPIC_PARTITION)
+        .groupingSets([item, TOPIC_PARTITION], *item, *TOPIC_PARTITION)
         .agg(*sums(LEDGER_TOTALS), F.max("offset").alias("offset"))
     )

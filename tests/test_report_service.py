@@ -109,6 +109,19 @@ def test_unusable_messages_are_quarantined_once(inbox, work, tables, start):
     assert rows(work.rejects().read()) == [(*bad[1], "null_key"), (*bad[0], "malformed")]
 
 
+def test_without_a_rejects_table_unusable_messages_are_passed_over(inbox, work, tables):
+    inbox.deliver(FEED + messages([None, province(None, 100)], first_offset=7))
+    start_report_service(inbox.log, tables, None, work.restart_dir, DRAIN).wait()
+    assert contents(tables) == WORKED_BY_HAND
+
+
+def test_all_tables_are_fed_by_one_read_of_each_message(inbox, start):
+    inbox.deliver(FEED)
+    job = start(refresh=DRAIN)
+    job.wait()
+    assert [query.lastProgress.numInputRows for query in job.queries] == [len(FEED)]
+
+
 def test_under_the_strict_policy_a_bad_batch_makes_no_progress(inbox, tables, start):
     inbox.deliver(FEED)
     inbox.deliver([message(province(DAY_1, 400), 7), message({"pid": "x"}, 8, sent=at(days=1))])

@@ -3,8 +3,8 @@ from pyspark.errors import StreamingQueryException
 
 from epitally import storage
 from epitally.operators.offsets import EARLIEST
+from epitally.operators.quarantine import REJECTS_LAYOUT
 from epitally.schemas import LEDGER_LAYOUT, OFFSETS_LAYOUT
-from epitally.streaming.quarantine import REJECTS_LAYOUT
 from epitally.streaming.runtime import DRAIN
 from epitally.streaming.supply_service import start_supply_service
 from tests.support import BOUGHT, USED, FailingOnce, frame, messages, movement, rows
@@ -115,6 +115,13 @@ def test_no_offset_passes_a_bad_message_before_it_is_quarantined(inbox, work, se
     assert (service.committed(), service.rejects.read().count()) == ({0: FAR + 3}, 1)
 
 
+def test_without_a_rejects_table_bad_messages_are_passed_over(inbox, service):
+    service.rejects = None
+    inbox.deliver(messages([*buying(1), None], FAR + 2))
+    service.drain()
+    assert (service.stock()["mask"], service.committed()) == (91, {0: FAR + 4})
+
+
 def test_the_two_tables_alone_are_enough_to_go_on_from(inbox, service):
     inbox.deliver(messages(buying(1), FAR + 2))
     service.drain()
