@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epitally.sinks.table import KeyedTable
+from epitally.storage import is_local
 
 # Values for `refresh`, which takes any other interval as well.
 AS_FAST_AS_POSSIBLE = "0 seconds"
@@ -85,9 +86,13 @@ def start_job(
     `refresh=DRAIN` the job processes what has arrived and ends.
     """
     trigger = {"availableNow": True} if refresh == DRAIN else {"processingTime": refresh}
+    settings = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Every partition commits a state store per batch, which makes Spark's default of 200 slow.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     queries = []
     try:
-        with _starting, _defaults(spark, STREAM_SETTINGS):
+        with _starting, _defaults(spark, settings):
             for name, writer in outputs.items():
                 writer = writer.option("checkpointLocation", f"{restart_dir}/{name}")
                 queries.append(writer.trigger(**trigger).start())
