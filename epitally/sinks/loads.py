@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.joins import broadcast_if_small
 from epitally.operators.merge import merge_rows
 from epitally.schemas import SEND_ORDER
 from epitally.sinks.table import KeyedTable
@@ -31,6 +32,6 @@ def merge_newer(table: KeyedTable, batch: DataFrame, order: Sequence[str] = SEND
 def replace_groups(table: KeyedTable, batch: DataFrame, by: Sequence[str]) -> DataFrame:
     """Replace whole each group that `batch` has rows for, and return those groups' `by` values."""
     batch = checkpoint(batch)
-    groups = batch.select(*by).distinct()
+    groups = broadcast_if_small(batch.select(*by).distinct())
     table.upsert(batch, replacing=table.read(matching=groups))
     return groups

@@ -38,26 +38,28 @@ def start_shortage_alerts(
     journal = ParquetTable(log.spark, f"{restart_dir}/journal", _JOURNAL_LAYOUT)
     closings = ParquetTable(log.spark, f"{restart_dir}/closings", _CLOSINGS_LAYOUT)
 
-    def correct(touched: DataFrame) -> None:
-        first_day = touched.agg(F.min("from_day")).first()[0]
-        if first_day is None:
-            return
-        items = broadcast_if_small(touched)
-        from_day = F.col("from_day")
-        recent = journal.read().where(F.col("timestamp") >= utc_midnight(first_day))
-        changes = recent.join(items, "name").where(utc_date("timestamp") >= from_day)
-        settled = closings.read().join(items, "name").where(F.col("day") < from_day)
-        opening = newest(settled, ["name"], closings.columns[1:], order=["day"])
-        in_doubt = alerts.read().join(items, "name").where(utc_date("opened_at") >= from_day)
-
-        with cached(shortages.shortage_days(changes.drop("from_day"), opening)) as days:
-            alerts.upsert(shortages.shortage_alerts(days), replacing=in_doubt)
-            closings.upsert(shortages.closing_states(days))
-
     def take_in(batch: DataFrame) -> None:
-        with cached(batch) as changes:
-            journal.upsert(changes)
-            correct(changes.groupBy("name").agg(F.min(utc_date("timestamp")).alias("from_day")))
+        touched = batch.groupBy("name").agg(F.min(utc_date("timestamp")).alias("from_day"))
+        with cached(batch), cached(touched):
+            first_day = touched.agg(F.min("from_day")).first()[0]
+            if first_day is not None:
+                journal.upsert(batch)
+                # A plain bound on the timestamp lets the scan skip the journal's older files.
+                recent = journal.read().where(F.col("timestamp") >= utc_midnight(first_day))
+                _replay(broadcast_if_small(touched), recent, closings, alerts)
 
     changes = shortages.stock_changes(decode.named_movements(log.stream()))
     return start_job(log.spark, restart_dir, refresh, alerts=each_batch(changes, take_in, "append"))
+
+
+def _replay(items: DataFrame, journal: DataFrame, closings: KeyedTable, alerts: KeyedTable) -> None:
+    """Redo the alerts and closings of each item from its `from_day`. Earlier days are only read."""
+    from_day = F.col("from_day")
+    changes = journal.join(items, "name").where(utc_date("timestamp") >= from_day).drop("from_day")
+    settled = closings.read().join(items, "name").where(F.col("day") < from_day)
+    opening = newest(settled, ["name"], closings.columns[1:], order=["day"])
+    in_doubt = alerts.read().join(items, "name").where(utc_date("opened_at") >= from_day)
+
+    with cached(shortages.shortage_days(changes, opening)) as days:
+        alerts.upsert(shortages.shortage_alerts(days), replacing=in_doubt)
+        closings.upsert(shortages.closing_states(days))

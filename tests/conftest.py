@@ -8,14 +8,22 @@ from epitally.session import build_session
 from tests import messy
 from tests.support import Inbox
 
+PLAIN_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # Inputs this small never repay the optimising compiler.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    java_options.append(f"-Dderby.stream.error.file={scratch / 'derby.log'}")
     session = build_session(
         "epitally tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
@@ -23,11 +31,14 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "2",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.driver.extraJavaOptions": " ".join(java_options),
+            # On a local disk the default manager starts several processes for every file.
+            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Results are defined in UTC, so the tests run in a zone that is far from it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
     )
-    session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     yield session
     session.stop()
 
