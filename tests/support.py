@@ -149,12 +149,7 @@ class FailingOnce(ParquetTable):
 
 def in_order(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
-    return list(zip(*(column.to_pylist() for column in columns), strict=True))
+    return list(zip(*_in_utc(result).to_pydict().values(), strict=True))
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -174,14 +169,23 @@ def run_sql(name: str, capture: str) -> pa.Table:
         return database.sql(sql.statement(name)).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, capture: str) -> None:
-    expected = run_sql(name, capture)
-    assert result.columns == expected.column_names
-    assert rows(result) == [
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, capture: str) -> None:
+    actual, expected = _in_utc(result), _in_utc(run_sql(name, capture))
+    assert actual.schema == expected.schema
+    assert rows(actual) == [
         tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)
         for row in rows(expected)
     ]
 
 
+def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    columns = [
+        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        for column in table.columns
+    ]
+    return pa.table(columns, table.column_names)
+
+
 def _table(tuples, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, t, strict=True)) for t in tuples], schema)

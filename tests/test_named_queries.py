@@ -1,4 +1,6 @@
-"""Every named query against its independent statement in SQL."""
+"""Every named query on three captures, against its independent statement in SQL if it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,26 +13,41 @@ WITH_SQL = [name for name in QUERIES if sql.has_statement(name)]
 
 
 @pytest.fixture(scope="module")
-def empty_capture(tmp_path_factory):
-    return write_capture(tmp_path_factory.mktemp("empty"))
+def captures(data_root, messy_capture, tmp_path_factory):
+    return {
+        "sample": str(data_root / "sf0.001"),
+        "messy": messy_capture,
+        "empty": write_capture(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_sample_capture(spark, data_root, name):
-    capture = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, capture), name, capture)
+@pytest.fixture(scope="module")
+def result_of(request, spark, captures):
+    """Runs the selected tests' queries side by side, since each spends its time being planned."""
+
+    def run(name, capture):
+        return QUERIES[name](spark, captures[capture]).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    runs = {(case["name"], case["capture"]): pool.submit(run, **case) for case in cases}
+    yield lambda name, capture: runs[name, capture].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_a_messy_capture(spark, messy_capture, name):
-    assert_matches_sql(QUERIES[name](spark, messy_capture), name, messy_capture)
+@pytest.mark.parametrize("capture", ["sample", "messy"])
+def test_matches_sql(result_of, captures, name, capture):
+    assert_matches_sql(result_of(name, capture), name, captures[capture])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
-def test_queries_without_sql_cope_with_a_messy_capture(spark, messy_capture, name):
-    assert QUERIES[name](spark, messy_capture).collect()
+@pytest.mark.parametrize("capture", ["sample", "messy"])
+def test_queries_without_sql_give_rows(result_of, name, capture):
+    assert result_of(name, capture).num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_an_empty_capture_gives_no_rows(spark, empty_capture, name):
-    assert QUERIES[name](spark, empty_capture).collect() == []
+@pytest.mark.parametrize("capture", ["empty"])
+def test_an_empty_capture_gives_no_rows(result_of, name, capture):
+    assert result_of(name, capture).num_rows == 0
