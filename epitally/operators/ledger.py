@@ -1,7 +1,8 @@
 """The supply ledger: signed totals per item in five categories, and the stock that they leave."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,21 +49,16 @@ def totals(movements: DataFrame, categories: Sequence[Category] = CATEGORIES) ->
     return route(movements, categories).groupBy("name").agg(*sums(columns))
 
 
-def totals_without_retries(movements: DataFrame, salts: int = 1024) -> DataFrame:
+def totals_without_retries(movements: DataFrame) -> DataFrame:
     """`totals` in which messages of equal timestamp and payload are booked once.
 
-    `movements` counts those booked and `retries` the surplus. On a stream Spark shuffles every
-    copy before it drops any, so copies are first thinned out under a salt: a storm of retries then
-    reaches no task whole.
+    `movements` counts those booked and `retries` the surplus.
     """
-    identity = ["timestamp", "fingerprint"]
-    salt = F.pmod(F.xxhash64("partition", "offset"), salts)
-    booked = (
-        movements.withColumns({"fingerprint": fingerprint("value"), "salt": salt})
-        .select(*identity, "salt", "name", "category", "count")
-        .dropDuplicates([*identity, "salt"])
-        .dropDuplicates(identity)
+    candidates = movements.select(
+        "timestamp", fingerprint("value").alias("fingerprint"), "name", "category", "count"
     )
+    booked = _thinned_out(candidates).dropDuplicates(["timestamp", "fingerprint"])
+    # Every message received adds a line without amounts, by which the retries are counted.
     lines = route(booked).unionByName(movements.select("name"), allowMissingColumns=True)
     booked_count, received_count = F.count("stock"), F.count_if(F.isnull("stock"))
     return lines.groupBy("name").agg(
@@ -108,3 +104,18 @@ def sliding_flows(
         .withColumn("window_start", F.col("window.start"))
         .select("name", "window_start", "movements", "inflow", "outflow")
     )
+
+
+def _thinned_out(rows: DataFrame) -> DataFrame:
+    """`rows` without the copies that lie in the same Arrow batch.
+
+    On a stream, Spark shuffles every duplicate before it drops any, so a storm of retries would
+    all go to one task. This is the reduction before the shuffle that it leaves out.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -115,6 +115,19 @@ def test_no_offset_passes_a_bad_message_before_it_is_quarantined(inbox, work, se
     assert (service.committed(), service.rejects.read().count()) == ({0: FAR + 3}, 1)
 
 
+def test_losing_the_cached_batch_between_the_writes_doubles_nothing(spark, inbox, service):
+    def upsert_then_lose_cache(rows, upsert=service.ledger.upsert):
+        upsert(rows)
+        for lost in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.unpersist(True)
+
+    service.ledger.upsert = upsert_then_lose_cache
+    inbox.deliver(messages(buying(1), FAR + 2))
+    inbox.deliver(messages(buying(10), FAR + 3))
+    service.drain()
+    assert (service.stock()["mask"], service.committed()) == (101, {0: FAR + 4})
+
+
 def test_without_a_rejects_table_bad_messages_are_passed_over(inbox, service):
     service.rejects = None
     inbox.deliver(messages([*buying(1), None], FAR + 2))
