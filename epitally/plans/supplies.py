@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.operators import decode, inventory, ledger, offsets, shortages, sketches
+from epitally.operators import decode, inventory, ledger, offsets, shortages, sketches, supply_audit
 from epitally.plans import inputs
 from epitally.plans.workspace import Workspace
 from epitally.schemas import LEDGER_GROUP, LEDGER_LAYOUT, OFFSETS_LAYOUT
@@ -116,6 +116,16 @@ def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.name_variants(inputs.named_movements(spark, data_dir))
 
 
+def ledger_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored items whose stock was set by hand, and how far that is from what was booked."""
+    return supply_audit.recounts(Capture(spark, data_dir).stored_ledger())
+
+
+def suspect_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movements so much larger than their item's others that they look like entry mistakes."""
+    return supply_audit.suspect_movements(inputs.named_movements(spark, data_dir))
+
+
 def approx_movement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme movement sizes per category and week, to spot entry mistakes by."""
     return sketches.movement_quantiles(inputs.movements(spark, data_dir))

@@ -1,7 +1,7 @@
 """A keyed table in a relational database."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 
@@ -64,7 +64,8 @@ class JdbcTable(KeyedTable):
     """Executors load each write into a staging table; one transaction then moves it into place.
 
     The transaction is a standard DELETE and INSERT, so it needs no vendor's upsert syntax.
-    `column_names` maps columns to what the database table calls them, where that differs.
+    `column_names` maps columns to what the database table calls them, where that differs. Give a
+    large table `read_splits`: SQL conditions that divide its rows, each read by a task of its own.
     """
 
     def __init__(
@@ -74,10 +75,12 @@ class JdbcTable(KeyedTable):
         name: str,
         layout: Layout,
         column_names: Mapping[str, str] | None = None,
+        read_splits: Sequence[str] = (),
     ):
         super().__init__(spark, layout)
         self.database = database
         self.name = name
+        self._read_splits = list(read_splits) or None
         self._stored_names = {c: (column_names or {}).get(c, c) for c in self.columns}
 
     def create(self) -> None:
@@ -88,8 +91,12 @@ class JdbcTable(KeyedTable):
         self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({keys})")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        options = dict(self.database.options)
-        stored = self.spark.read.jdbc(self.database.url, self.name, properties=options)
+        stored = self.spark.read.jdbc(
+            self.database.url,
+            self.name,
+            predicates=self._read_splits,
+            properties=dict(self.database.options),
+        )
         rows = stored.select(*self._stored_names.values()).toDF(*self.columns)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")

@@ -1,6 +1,6 @@
 import pytest
 
-from epitally.operators import decode, inventory, ledger
+from epitally.operators import decode, inventory, ledger, supply_audit
 from epitally.schemas import LEDGER_TOTALS
 from tests.support import (
     ALLOCATED,
@@ -111,6 +111,14 @@ def test_cover_counts_consumption_of_exactly_fourteen_days(moves):
     ]
 
 
+def test_a_movement_is_suspect_by_the_standard_of_its_own_item(moves):
+    counts = {"small": [0, 2, -3, 4, 2, 3, 300], "large": [300] * 6, "rare": [1, 1, INT_MIN]}
+    movements = moves(*((name, USED, count) for name in counts for count in counts[name]))
+    assert rows(supply_audit.suspect_movements(movements), "name", "count", "typical") == [
+        ("small", 300, pytest.approx(144**0.2))
+    ]
+
+
 def test_spellings_merge_by_width_case_and_outer_spaces_only(moves):
     names = ["N95/个", "N95/个", "　Ｎ９５／个", "n95/个 ", "\tn95/个", "É/个", "é/个"]
     variants = inventory.name_variants(moves(*((name, BOUGHT, 1) for name in names)))

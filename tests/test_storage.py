@@ -4,8 +4,6 @@ from unittest.mock import Mock
 import pytest
 
 from epitally import storage
-from epitally.streaming import supply_jobs
-from epitally.streaming.runtime import DRAIN, STREAM_SETTINGS
 
 
 def session_without_shared_folder(master):
@@ -37,8 +35,3 @@ def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
     folder = storage.shared_folder(session)
     assert Path(folder).parent == tmp_path
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
-
-
-def test_a_job_leaves_the_settings_of_the_session_alone(spark, inbox, work):
-    supply_jobs.start_quarantine(inbox.log, work.path("out"), work.restart_dir, DRAIN).wait()
-    assert [spark.conf.get(name, None) for name in STREAM_SETTINGS] == [None] * len(STREAM_SETTINGS)

@@ -134,6 +134,15 @@ def test_database_columns_can_have_other_names(spark, database, batch):
     assert rows(table.read().where("name = 'a'"), "note") == [("old",), ("old",)]
 
 
+def test_a_database_table_can_be_read_by_several_tasks(spark, database, batch):
+    splits = [f'MOD("partition", 2) = {remainder}' for remainder in range(2)]
+    table = JdbcTable(spark, database, "things", LAYOUT, read_splits=splits)
+    table.create()
+    table.upsert(batch(*STORED))
+    tasks = table.read().selectExpr("name", "partition", "spark_partition_id()")
+    assert rows(tasks) == [("a", 0, 0), ("a", 1, 1), ("口罩", 0, 0)]
+
+
 def test_mysql_gets_its_own_quoting_and_exact_text_comparison():
     # The address and the password are made up for the test.
     database = Database("jdbc:mysql://db.invalid/serving", {"password": "made-up"})
