@@ -25,20 +25,8 @@ def curve_clusters(
     mean by more than `tolerance`. There are fewer `groups` only if there are fewer distinct curves.
     """
     curves = weekly_curves(series)
-    centres, means = [], []
-    while True:
-        candidates = _top_up(curves, means, groups)
-        if not candidates:
-            break
-        # `means` are those of the groups around `centres`, unless one of the groups was empty.
-        comparable = len(centres) == len(means) == len(candidates)
-        excess = _own_distance(centres, means) - F.array_min(_distances(means))
-        misplaced = excess > tolerance if comparable else F.lit(True)
-        next_means, share = _group_means(curves, candidates, misplaced)
-        if comparable and share <= misplaced_share:
-            break
-        centres, means = candidates, next_means
-
+    seeds = _top_up(curves, [], groups)
+    centres, means = settle(curves, seeds, tolerance, misplaced_share) if seeds else ([], [])
     members = curves.select(
         "locationId",
         "total_cases",
@@ -76,6 +64,21 @@ def weekly_curves(series: DataFrame) -> DataFrame:
     return provinces.select("locationId", "total_cases", curve.alias("curve"))
 
 
+def settle(
+    curves: DataFrame, centres: Centres, tolerance: float, misplaced_share: float
+) -> tuple[Centres, Centres]:
+    """Lloyd's iteration: the centres around which the final groups form, and their means."""
+    means, _ = _group_means(curves, centres, F.lit(False))
+    while len(means) == len(centres):
+        excess = _own_distance(centres, means) - F.array_min(_distances(means))
+        next_means, misplaced = _group_means(curves, means, excess > tolerance)
+        if misplaced <= misplaced_share:
+            return centres, means
+        centres, means = means, next_means
+    # A group has lost all its members, and starts again from a new seed.
+    return settle(curves, _top_up(curves, means, len(centres)), tolerance, misplaced_share)
+
+
 def _top_up(curves: DataFrame, centres: Centres, groups: int) -> Centres:
     """Add seeds as k-means++ does, each drawn in proportion to its squared distance from the rest.
 

@@ -63,7 +63,10 @@ class ParquetLog:
         return self.spark.read.schema(ENVELOPE_SCHEMA).options(**self.options).parquet(self.path)
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        return messages.repartition(self.spread_over, "offset") if self.spread_over else messages
+        if not self.spread_over:
+            return messages
+        # Hashing the row's place in its file is as even as dealing in turn and needs no sort.
+        return messages.repartition(self.spread_over, "offset", "_metadata.row_index")
 
 
 @dataclass(frozen=True)

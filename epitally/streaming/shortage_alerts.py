@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import utc_date, utc_midnight
+from epitally.functions.dates import utc_date
 from epitally.operators import decode, shortages
 from epitally.operators.joins import broadcast_if_small
 from epitally.operators.ordered import newest
-from epitally.schemas import SEND_ORDER, Layout
+from epitally.schemas import Layout
 from epitally.sinks.parquet import ParquetTable
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
@@ -20,8 +20,8 @@ _SHORTAGE = (
 ALERTS_LAYOUT = Layout(f"name STRING, {_SHORTAGE}", ("partition", "offset"))
 _CLOSINGS_LAYOUT = Layout(f"name STRING, day DATE, stock BIGINT, {_SHORTAGE}", ("name", "day"))
 _JOURNAL_LAYOUT = Layout(
-    "name STRING, timestamp TIMESTAMP, partition BIGINT, offset BIGINT, change BIGINT",
-    ("name", *SEND_ORDER),
+    "name STRING, day DATE, timestamp TIMESTAMP, partition BIGINT, offset BIGINT, change BIGINT",
+    ("name", "day", "partition", "offset"),
 )
 
 
@@ -39,23 +39,24 @@ def start_shortage_alerts(
     closings = ParquetTable(log.spark, f"{restart_dir}/closings", _CLOSINGS_LAYOUT)
 
     def take_in(batch: DataFrame) -> None:
-        touched = batch.groupBy("name").agg(F.min(utc_date("timestamp")).alias("from_day"))
+        touched = batch.groupBy("name").agg(F.min("day").alias("from_day"))
         with cached(batch), cached(touched):
             first_day = touched.agg(F.min("from_day")).first()[0]
             if first_day is not None:
                 journal.upsert(batch)
-                # A plain bound on the timestamp lets the scan skip the journal's older files.
-                recent = journal.read().where(F.col("timestamp") >= utc_midnight(first_day))
+                # A plain bound on the day lets the scan skip the journal's older files.
+                recent = journal.read().where(F.col("day") >= first_day)
                 _replay(broadcast_if_small(touched), recent, closings, alerts)
 
     changes = shortages.stock_changes(decode.named_movements(log.stream()))
+    changes = changes.withColumn("day", utc_date("timestamp"))
     return start_job(log.spark, restart_dir, refresh, alerts=each_batch(changes, take_in, "append"))
 
 
 def _replay(items: DataFrame, journal: DataFrame, closings: KeyedTable, alerts: KeyedTable) -> None:
     """Redo the alerts and closings of each item from its `from_day`. Earlier days are only read."""
     from_day = F.col("from_day")
-    changes = journal.join(items, "name").where(utc_date("timestamp") >= from_day).drop("from_day")
+    changes = journal.join(items, "name").where(F.col("day") >= from_day).drop("from_day")
     settled = closings.read().join(items, "name").where(F.col("day") < from_day)
     opening = newest(settled, ["name"], closings.columns[1:], order=["day"])
     in_doubt = alerts.read().join(items, "name").where(utc_date("opened_at") >= from_day)

@@ -112,6 +112,17 @@ def test_clusters_ignore_size_and_are_as_many_as_the_distinct_curves(spark):
     assert rows(result) == [(1, 3, 1, zero), (2, 300, 1, zero), (3, 5, 3, zero), (5, 3001, 5, zero)]
 
 
+def test_clustering_ends_when_a_share_is_too_small_to_sum_exactly(spark):
+    series = curves_of(spark, "confirmedIncr", {1: [1, INT_MAX - 1], 2: [1, 1]}, every=7)
+    assert rows(clusters.curve_clusters(series), "cluster_id") == [(1,), (2,)]
+
+
+def test_a_group_that_falls_empty_is_seeded_again(spark):
+    series = curves_of(spark, "confirmedIncr", {1: [1, 0], 2: [0, 1]}, every=7)
+    _, means = clusters.settle(clusters.weekly_curves(series), [[0.5, 0.5], [9, 9]], 0, 0)
+    assert sorted(means) == [[0, 1], [1, 0]]
+
+
 @pytest.mark.parametrize("first_day", [day(35), FORECAST_FROM])
 def test_the_forecast_beats_the_baseline_on_a_held_out_week(sample_series, first_day):
     week = forecast.forecast_cases(sample_series, first_day).toPandas()

@@ -1,6 +1,7 @@
 """Both kinds of keyed table behave alike. The database is Derby, embedded in Spark's own JVM."""
 
 import random
+import re
 import uuid
 from pathlib import Path
 
@@ -114,6 +115,15 @@ def test_folding_keeps_the_content_and_removes_only_own_folders(spark, tmp_path,
     assert len(list(tmp_path.iterdir())) < 10
 
 
+def test_a_filter_on_a_key_reaches_the_scan_of_every_part(spark, tmp_path, batch, capsys):
+    table = ParquetTable(spark, str(tmp_path), LAYOUT)
+    for row in STORED:
+        table.upsert(batch(row))
+    table.read().where("partition >= 1").explain("formatted")
+    scans = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert len(scans) == 3 and all("GreaterThanOrEqual(partition,1)" in scan for scan in scans)
+
+
 def test_a_database_failure_rolls_the_whole_write_back(spark, database, batch):
     table = JdbcTable(spark, database, "things", LAYOUT)
     table.create()
