@@ -5,9 +5,9 @@ monitor fetches only the rows that it prints, so it is safe to run against a fee
 """
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators import decode, ledger
@@ -23,8 +23,6 @@ ACTIVITY_LAYOUT = Layout(
     "view STRING, batch_id BIGINT, result_rows BIGINT, printed_rows BIGINT", ("view", "batch_id")
 )
 
-_console = threading.Lock()
-
 
 def start_console_monitor(
     reports: MessageLog,
@@ -39,36 +37,34 @@ def start_console_monitor(
     The four report results are shown as they stand, latest dates or most imported cases first; of
     supplies, the batch's first ledger lines. `activity` records how large each result was.
     """
+    # The two feeds' queries run side by side, but share the console and the activity table.
+    turn = threading.Lock()
 
-    def show(view: str, batch_id: int, result: DataFrame, order: Sequence[Column | str]) -> None:
-        with _console:
-            print(f"{view}, batch {batch_id}")
-            result.orderBy(*order).show(rows, truncate=False)
-
-    def record(labelled: DataFrame, view: Column, batch_id: int) -> None:
-        sizes = labelled.groupBy(view.alias("view")).agg(F.count("*").alias("result_rows"))
-        printed = F.least("result_rows", F.lit(rows))
-        activity.upsert(sizes.withColumns({"batch_id": F.lit(batch_id), "printed_rows": printed}))
+    def show(batch: DataFrame, batch_id: int, views: Mapping[str, DataFrame]) -> None:
+        with cached(batch):
+            sizes = batch.groupBy(F.col("target").alias("view")).agg(
+                F.count("*").alias("result_rows"),
+                F.least(F.count("*"), F.lit(rows)).alias("printed_rows"),
+            )
+            with turn:
+                activity.upsert(sizes.withColumn("batch_id", F.lit(batch_id)))
+                for name, view in views.items():
+                    print(f"{name}, batch {batch_id}")
+                    view.show(rows, truncate=False)
 
     def show_reports(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as results:
-            results.count()
-            with _console:
-                record(results, F.col("target"), batch_id)
-            for target in DASHBOARD:
-                first = F.desc("confirmedCount" if target is IMPORTED else target.keys[0])
-                show(target.name, batch_id, target.rows(results), [first, *target.keys])
+        views = {}
+        for target in DASHBOARD:
+            first = F.desc("confirmedCount" if target is IMPORTED else target.keys[0])
+            views[target.name] = target.rows(batch).orderBy(first, *target.keys)
+        show(batch, batch_id, views)
 
     def show_supplies(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            lines.count()
-            with _console:
-                record(lines, F.lit(SUPPLIES_VIEW), batch_id)
-            show(SUPPLIES_VIEW, batch_id, lines, SEND_ORDER)
+        show(batch, batch_id, {SUPPLIES_VIEW: batch.drop("target").orderBy(*SEND_ORDER)})
 
     results = target_results(reports.stream(), DASHBOARD)
     routed = ledger.route(decode.decode_movements(supplies.stream()))
-    lines = routed.select(*SEND_ORDER, "name", *LEDGER_TOTALS)
+    lines = routed.select(F.lit(SUPPLIES_VIEW).alias("target"), *SEND_ORDER, "name", *LEDGER_TOTALS)
     return start_job(
         reports.spark,
         restart_dir,
