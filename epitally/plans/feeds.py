@@ -65,7 +65,9 @@ def stream_province_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reports into dated province, city and history folders, and summarise those."""
     log, work = Capture(spark, data_dir).reports, Workspace(spark, "archive")
-    report_jobs.start_archive(log, work.path("archive"), work.restart_dir, DRAIN).wait()
+    # Spreading a small log gives every task all the days; a large one stays in order of arrival.
+    compact = log.spread_over is not None
+    report_jobs.start_archive(log, work.path("archive"), work.restart_dir, DRAIN, compact).wait()
     columns = "archive STRING, sent_date DATE, locationId BIGINT, confirmedCount INT"
     return archive.summarise(spark.read.schema(columns).parquet(work.path("archive")))
 

@@ -67,13 +67,22 @@ def start_quarantine(
 
 
 def start_archive(
-    log: MessageLog, folder: str, restart_dir: str, refresh: str = AS_FAST_AS_POSSIBLE
+    log: MessageLog,
+    folder: str,
+    restart_dir: str,
+    refresh: str = AS_FAST_AS_POSSIBLE,
+    compact: bool = True,
 ) -> Job:
     """Decode the feed into `folder/archive=<province|city|history>/sent_date=<UTC date>`.
 
     Bad messages are quarantined beside them, in `archive=rejected`, by the same atomic append.
+
+    `compact` shuffles each batch into few files. Turn it off for a large backlog, whose tasks each
+    hold much of a few days and write files of a good size as they are.
     """
-    rows = archive.archive_rows(log.stream()).hint("rebalance", *archive.FOLDERS)
+    rows = archive.archive_rows(log.stream())
+    if compact:
+        rows = rows.hint("rebalance", *archive.FOLDERS)
     output = appended_to(folder, rows, partition_by=archive.FOLDERS)
     return start_job(log.spark, restart_dir, refresh, archive=output)
 
