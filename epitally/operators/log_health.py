@@ -124,21 +124,28 @@ def lateness_profile(
 
 def stopping_points(inspected: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Where the strict policy would stop within each value of `keys`: at the first `reason`."""
-    verdicts = checkpoint(
-        inspected.groupBy(*keys, "offset").agg(F.max(F.isnotnull("reason")).alias("fatal"))
-    )
-    failures = (
-        verdicts.where("fatal")
-        .groupBy(*keys)
-        .agg(F.min("offset").alias("first_bad_offset"), F.count("*").alias("bad_messages"))
+    is_fatal = F.isnotnull("reason")
+    words = checkpoint(
+        _words(
+            inspected,
+            keys,
+            F.bit_or(F.when(is_fatal, _offset_bit()).otherwise(0)).alias("fatal"),
+            F.min(F.when(is_fatal, F.col("offset"))).alias("first_fatal"),
+        )
     )
-    passed = F.isnull("first_bad_offset")
-    reached = passed | (F.col("offset") < F.col("first_bad_offset"))
+    stops = words.groupBy(*keys).agg(F.min("first_fatal").alias("first_bad_offset"))
+
+    # How many of a word's offsets lie before the stop; all of them where there is none.
+    reached = F.least(F.col("first_bad_offset") - F.col("base"), F.lit(64))
+    good = F.expr("if(reached = 64, present, present & ~shiftleft(-1L, int(greatest(reached, 0))))")
     return (
-        verdicts.join(broadcast_if_small(failures), list(keys), "left")
-        .groupBy(*keys, "first_bad_offset", F.zeroifnull("bad_messages").alias("bad_messages"))
-        .agg(F.count_if(reached).alias("good_before"))
-        .select(*keys, passed.alias("passed"), "first_bad_offset", "good_before", "bad_messages")
+        words.join(broadcast_if_small(stops), list(keys))
+        .withColumn("reached", reached)
+        .groupBy(*keys, F.isnull("first_bad_offset").alias("passed"), "first_bad_offset")
+        .agg(
+            F.sum(F.bit_count(good)).alias("good_before"),
+            F.sum(F.bit_count("fatal")).alias("bad_messages"),
+        )
     )
 
 
@@ -167,7 +174,7 @@ def _words(messages: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
 
     Packing them before the shuffle drops the copies and moves a 64th of the rows.
     """
-    present = F.expr("bit_or(shiftleft(1L, int(offset & 63)))").alias("present")
+    present = F.bit_or(_offset_bit()).alias("present")
     return messages.groupBy(*keys, _word_base().alias("base")).agg(present, *aggregates)
 
 
@@ -175,6 +182,10 @@ def _word_base() -> Column:
     return F.col("offset").bitwiseAND(~63)
 
 
+def _offset_bit() -> Column:
+    return F.expr("shiftleft(1L, int(offset & 63))")
+
+
 def _set_bits(word: Column) -> Column:
     """The positions of the ones in a 64-bit word, in rising order."""
     return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(word, bit) == 1)

@@ -42,6 +42,9 @@ def start_console_monitor(
 
     def show(batch: DataFrame, batch_id: int, views: Mapping[str, DataFrame]) -> None:
         with cached(batch):
+            # Counting also computes the batch, which thus need not wait for its turn.
+            if batch.count() == 0:
+                return
             sizes = batch.groupBy(F.col("target").alias("view")).agg(
                 F.count("*").alias("result_rows"),
                 F.least(F.count("*"), F.lit(rows)).alias("printed_rows"),

@@ -85,3 +85,15 @@ def test_lateness(holey, holey_log):
         bands.setdefault(band, []).append(int(late * 1e6))
     profile = log_health.lateness_profile(holey_log, ["partition"], chunk_rows=8)
     assert rows(profile) == sorted((0, band, len(late), max(late)) for band, late in bands.items())
+
+
+def test_stopping_points_at_the_edges_of_words(spark, holey):
+    stops = [60, 63, 64, 127, 1024, 2**32 + 63, 2**33]
+    verdicts = [(stop, n, "bad" if n >= stop else None) for stop in stops for n in holey]
+    inspected = frame(spark, verdicts * 2, "partition BIGINT, offset BIGINT, reason STRING")
+
+    expected = []
+    for stop in stops:
+        bad = sum(offset >= stop for offset in holey)
+        expected.append((stop, not bad, stop if bad else None, len(holey) - bad, bad))
+    assert rows(log_health.stopping_points(inspected, ["partition"])) == expected
