@@ -67,10 +67,15 @@ def contamination(index: PhraseIndex, matches: DataFrame) -> DataFrame:
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """`docs` without those that hold a window of an item. Rows with one id, or none, go together."""
-    index = PhraseIndex.build(docs, work_folder(docs.sparkSession, "phrase-index"))
+    """The rows of `docs`, with all their columns, that hold no window of an item.
+
+    Rows are told apart by id and text together, so ids may be null or repeated.
+    """
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
+    folder = work_folder(docs.sparkSession, "phrase-index")
+    index = PhraseIndex.build(keyed.select("doc_id", "row.text"), folder)
     matches = benchmark_matches(index, items, window_words, slop)
-    return without_ids(docs, matches.select("doc_id").distinct())
+    return without_ids(keyed, matches.select("doc_id").distinct()).select("row.*")
 
 
 def _blocks(items: DataFrame, block_characters: int) -> Iterator[list[Row]]:

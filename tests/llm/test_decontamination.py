@@ -65,7 +65,7 @@ def test_odd_documents_and_items(spark, indexed):
     assert in_any_order(found.collect()) == in_any_order(scanned(rows, items, 10))
 
     kept = drop_contaminated(documents(spark, rows), documents(spark, items, ITEMS))
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4, 5]
+    assert in_any_order(row[:2] for row in kept.collect()) == in_any_order([*rows[:5], rows[6]])
 
 
 def test_proximity_matches_allow_words_in_between(spark, indexed):
