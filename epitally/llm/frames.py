@@ -1,7 +1,11 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.operators.joins import broadcast_if_small
 from epitally.storage import work_folder, written
@@ -9,6 +13,8 @@ from epitally.storage import work_folder, written
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DOUBLE_BITS = 53
+_BATCH_ROWS = 4096
+_BATCH_BYTES = 8 << 20
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -37,6 +43,27 @@ def lookup(rows: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(stored(rows, label))
 
 
+def map_rows(
+    frame: DataFrame,
+    make_rows: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """`mapInArrow` for a function that takes a task's batches and yields its results as tuples."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in make_rows(batches):
+            rows.append(row)
+            size += sum(len(value) for value in row if isinstance(value, bytes))
+            if len(rows) >= _BATCH_ROWS or size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    return frame.mapInArrow(task, from_arrow_schema(schema))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `ids`. Null is an id like any other."""
     return _match_ids(docs, ids, "left_anti")

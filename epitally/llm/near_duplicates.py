@@ -14,7 +14,7 @@ A comparison looks at the signatures first, and links two documents only on thei
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,19 +22,17 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.llm import stars
 from epitally.llm.arrays import pieces
 from epitally.llm.expressions import indexes
-from epitally.llm.frames import id_and_text, lookup, stored, with_ids, without_ids
+from epitally.llm.frames import id_and_text, lookup, map_rows, stored, with_ids, without_ids
 from epitally.llm.minhash import SIGNATURE_VALUE, MinHash
 from epitally.operators.joins import broadcast_if_small
 
 TILE_SIDE = 256
 
 _PIECE_BYTES = 2 << 20
-_ROWS_PER_BATCH = 4096
 _TILE = ("bucket", "band", "left_block", "right_block")
 
 _SKETCH = pa.schema(
@@ -65,7 +63,7 @@ def near_duplicate_groups(
     texts can link. Other columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(docs)
-    sketches = stored(_map_rows(texts, partial(_sketch, scheme), _SKETCH), "sketches")
+    sketches = stored(map_rows(texts, partial(_sketch, scheme), _SKETCH), "sketches")
     linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
 
     same_sets = linkable.groupBy("digest").agg(F.min("node").alias("a"), F.count("*").alias("rows"))
@@ -107,8 +105,8 @@ def _near_links(signatures: DataFrame, texts: DataFrame, scheme: MinHash, side:
 
     def compare(tiles: DataFrame) -> DataFrame:
         with_signatures = _by_tile(tiles.join(signatures, "node"))
-        screened = _map_rows(with_signatures, partial(_screen, scheme), _SCREENED)
-        return _map_rows(_by_tile(screened.join(texts, "node")), partial(_confirm, scheme), _LINK)
+        screened = map_rows(with_signatures, partial(_screen, scheme), _SCREENED)
+        return map_rows(_by_tile(screened.join(texts, "node")), partial(_confirm, scheme), _LINK)
 
     connected = stars.components(compare(_pivot_tiles(members, side)))
     rest = members.where((F.col("node") != F.col("pivot")) & (F.col("size") > 2))
@@ -188,16 +186,6 @@ def _by_tile(seats: DataFrame) -> DataFrame:
     return seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_right")
 
 
-def _map_rows(frame: DataFrame, make_rows: partial, schema: pa.Schema) -> DataFrame:
-    """`mapInArrow` for a function that takes a task's batches and yields tuples."""
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(make_rows(batches), _ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
-
-    return frame.mapInArrow(task, from_arrow_schema(schema))
-
-
 def _seats(batch: pa.RecordBatch, last_column: str) -> list[Iterable]:
     """The columns tile, is_right, node, component and `last_column` as Python values."""
     tiles = zip(*(batch[name].to_numpy().tolist() for name in _TILE))
