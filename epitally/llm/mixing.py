@@ -9,14 +9,16 @@ and a source may be of any size.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.llm.expressions import indexes
 from epitally.llm.frames import WORD, lookup, uniform_draw
 from epitally.operators.ordered import running_sum, sort_into_chunks, with_running
 
-MIX_COLUMNS = ("size", "source_size", "target", "copies", "taken")
+PLAN_COLUMNS = ("size", "source_size", "target", "copies", "taken")
 LEAST_QUALITY = 1e-6
 
 
@@ -39,56 +41,62 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weights[(F.col("rank") - 1) % len(cycle)].alias("weight"))
 
 
-def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame,
-    size: Column | None = None,
-    quality: Column | None = None,
-    total_share: float = 1.0,
-    max_epochs: int = 3,
-    seed: int = 0,
-) -> DataFrame:
-    """Every row of `docs` (`doc_id`, `source`, ...) with how often the mix takes it.
+@dataclass(frozen=True, eq=False)
+class Mixture:
+    """How to mix documents (`doc_id`, `source`, ...).
 
     The sources share `total_share` times the corpus's size by `weights` (`source`, `weight`). No
     target exceeds `max_epochs` times its source; the excess goes to the others, again by weight.
-    The added columns are `size` (by default the words of `text`), `source_size`, the source's
-    `target`, `copies`, and `taken`, which is size times copies. Documents are taken whole, so a
-    source misses its target by half a document at most.
+    Documents are taken whole, so a source misses its target by half a document at most. By default
+    a document's `size` is the words of its `text`, and all have the same `quality`.
 
     A null source is a source. One without a positive weight gets nothing, and repeated weights add
     up. A null or negative size is 0. A quality that is null, NaN or below `LEAST_QUALITY` counts as
     that. Rows with the same id, or none, share a draw, and rows with equal keys are taken together.
-    Columns named like an added one are replaced, others are kept. No rows give no rows.
+    No rows give no rows.
     """
-    size = word_count() if size is None else size
-    quality = F.lit(1.0) if quality is None else F.nanvl(quality.cast("double"), F.lit(0.0))
-    key = -F.log(uniform_draw(F.lit(seed), "doc_id")) / F.greatest(quality, F.lit(LEAST_QUALITY))
-    kept = docs.drop(*MIX_COLUMNS).columns
-    rows = docs.select(
-        F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row"),
-        _origin(),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        key.alias("key"),
-    )
-
-    by_key = rows.groupBy("origin", "key").agg(F.sum("size").alias("size"))
-    queue = sort_into_chunks(by_key, ["origin.source", "key"])
-    targets = lookup(_targets(queue, weights, total_share, max_epochs), "mix-targets")
-    sources = lookup(targets.join(_cut_offs(queue, targets), "origin", "left"), "mix-sources")
-
-    drawn = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False))
-    copies = F.col("epochs") + drawn.cast("int")
-    planned = rows.join(sources, "origin").withColumns(
-        {"copies": copies, "taken": copies * F.col("size")}
-    )
-    return planned.select("row.*", *MIX_COLUMNS)
-
 
-def repeat_copies(plan: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of `plan_mix` once for every `epoch` that takes it, from 1."""
-    taken = plan.where(F.col("copies") > 0)
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies")))
+    weights: DataFrame
+    size: Column | None = None
+    quality: Column | None = None
+    total_share: float = 1.0
+    max_epochs: int = 3
+    seed: int = 0
+
+    def plan(self, docs: DataFrame) -> DataFrame:
+        """Every row with its `size`, `source_size`, its source's `target`, `copies` and `taken`.
+
+        `taken` is size times copies. Columns of those names are replaced, others are kept.
+        """
+        kept = (F.col("row")[name].alias(name) for name in docs.drop(*PLAN_COLUMNS).columns)
+        return self._planned(docs).select(*kept, *PLAN_COLUMNS)
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """The mixed corpus: every row, with all its columns, as often as it is taken."""
+        copies = F.explode(indexes(F.col("copies")))
+        return self._planned(docs).withColumn("copy", copies).select("row.*")
+
+    def _planned(self, docs: DataFrame) -> DataFrame:
+        size = word_count() if self.size is None else self.size
+        quality = F.lit(1.0) if self.quality is None else self.quality.cast("double")
+        quality = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LEAST_QUALITY))
+        rows = docs.select(
+            F.struct("*").alias("row"),
+            _origin(),
+            F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+            (-F.log(uniform_draw(F.lit(self.seed), "doc_id")) / quality).alias("key"),
+        )
+
+        by_key = rows.groupBy("origin", "key").agg(F.sum("size").alias("size"))
+        queue = sort_into_chunks(by_key, ["origin.source", "key"])
+        targets = _targets(queue, self.weights, self.total_share, self.max_epochs)
+        targets = lookup(targets, "mix-targets")
+        sources = lookup(_cut_offs(queue, targets), "mix-sources")
+
+        drawn = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False))
+        copies = F.col("epochs") + drawn.cast("int")
+        taken = copies * F.col("size")
+        return rows.join(sources, "origin").withColumns({"copies": copies, "taken": taken})
 
 
 def _origin() -> Column:
@@ -138,7 +146,7 @@ def _targets(
 
 
 def _cut_offs(queue: DataFrame, targets: DataFrame) -> DataFrame:
-    """The `last_key` of each source whose document brings it nearer to its target."""
+    """`targets` with the `last_key` whose document still brings the source nearer to its target."""
     summed = with_running(queue, ["origin"], so_far=running_sum("size")).join(targets, "origin")
-    fitting = summed.where(F.col("so_far") - F.col("size") / 2 < F.col("remainder"))
-    return fitting.groupBy("origin").agg(F.max("key").alias("last_key"))
+    fits = F.col("so_far") - F.col("size") / 2 < F.col("remainder")
+    return summed.groupBy(*targets.columns).agg(F.max(F.when(fits, F.col("key"))).alias("last_key"))

@@ -7,7 +7,7 @@ The folder holds the Parquet tables `documents` (`doc_id`, `text`, `source`), `l
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm import decontamination, mixing, near_duplicates, sharding
+from epitally.llm import decontamination, mixing, near_duplicates, sharding, toxicity, warc
 from epitally.llm.frames import stored
 from epitally.llm.language_model import InterpolatedModel
 from epitally.llm.minhash import MinHash
@@ -38,7 +38,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     measured = stored(measured, "measured")
     weights = mixing.cyclic_weights(measured, SOURCE_WEIGHTS)
-    plan = mixing.plan_mix(measured, weights, F.col("size"), F.col("quality"))
+    plan = mixing.Mixture(weights, F.col("size"), F.col("quality")).plan(measured)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
@@ -73,6 +73,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learnt from four fifths of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = toxicity.fit(toxicity.with_labels(docs, labels.where(~in_fold(0))))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    held_out = in_fold(0).alias("held_out")
+    return toxicity.score(docs, model).select("doc_id", held_out, "score", predicted, "spans")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a trigram model of four fifths of them."""
     model = InterpolatedModel.fit(table(spark, data_dir, "documents"), ~in_fold(1), order=3)
@@ -91,3 +100,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are linked by sharing four fifths of their word pairs."""
     docs = table(spark, data_dir, "documents")
     return near_duplicates.near_duplicate_groups(docs, MinHash(shingle_words=2))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each page, read back from a dictionary-compressed archive of them all."""
+    folder = work_folder(spark, "archive")
+    warc.write_archive(table(spark, data_dir, "pages"), folder)
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return warc.read_archive(spark, folder).select(*columns)

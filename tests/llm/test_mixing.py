@@ -36,7 +36,7 @@ def test_sources_come_near_their_reshared_targets(spark):
     by_source = dict(weights.collect())
     assert by_source == {"B": 5, "a": 2, "b": 1, "silent": 5, "z": 2, "é": 1, None: 5}
 
-    planned = mixing.plan_mix(docs, weights)
+    planned = mixing.Mixture(weights).plan(docs)
     plan = planned.collect()
     sizes, taken = Counter(), Counter()
     for row in plan:
@@ -51,11 +51,10 @@ def test_sources_come_near_their_reshared_targets(spark):
         assert row.copies <= 3 and 0 <= row.copies - row.target // max(row.source_size, 1) <= 1
     assert len(plan) == len(rows) and not runs_python(planned)
 
-    again = mixing.plan_mix(docs.repartition(5), weights)
-    assert in_any_order(again.collect()) == in_any_order(plan)
-    epochs = mixing.repeat_copies(again).select("doc_id", "epoch").collect()
-    expected = [(row.doc_id, epoch + 1) for row in plan for epoch in range(row.copies)]
-    assert in_any_order(epochs) == in_any_order(expected)
+    mixed = mixing.Mixture(weights).apply(docs.repartition(5))
+    expected = [(row.doc_id, "extra") for row in plan for _ in range(row.copies)]
+    assert in_any_order(mixed.select("doc_id", "size").collect()) == in_any_order(expected)
+    assert mixed.columns == docs.columns
 
 
 def test_quality_scales_the_chance_of_being_drawn(spark):
@@ -64,7 +63,7 @@ def test_quality_scales_the_chance_of_being_drawn(spark):
     )
     weights = spark.createDataFrame([("web", 1.0)], WEIGHTS)
     quality = F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)
-    plan = mixing.plan_mix(docs, weights, quality=quality, total_share=0.4).collect()
+    plan = mixing.Mixture(weights, quality=quality, total_share=0.4).plan(docs).collect()
     good, poor = (sum(row.copies for row in plan if row.doc_id % 2 == odd) for odd in (0, 1))
     assert good + poor == 2400
     assert 1 - good / 3000 == pytest.approx((1 - poor / 3000) ** 3, abs=0.05)
@@ -76,13 +75,12 @@ def test_odd_rows_and_weights(spark):
     weights = [("twice", 1.0), ("twice", 1.0), ("nameless", 1.0), ("absent", 9.0)]
     weights += [("negative", -1.0), ("nan", float("nan")), ("unlisted", None)]
     quality = F.when(F.col("doc_id") == 1, float("nan"))
-    plan = mixing.plan_mix(
-        documents(spark, rows, SOURCED), spark.createDataFrame(weights, WEIGHTS), quality=quality
-    )
+    mixture = mixing.Mixture(spark.createDataFrame(weights, WEIGHTS), quality=quality)
+    plan = mixture.plan(documents(spark, rows, SOURCED))
     expected = [(1, 3), (1, 3), (None, 3), (None, 3), (2, 0), (3, 0), (4, 0)]
     assert in_any_order(plan.select("doc_id", "copies").collect()) == in_any_order(expected)
 
 
 def test_no_rows(spark):
     docs = documents(spark, [], SOURCED)
-    assert mixing.plan_mix(docs, mixing.cyclic_weights(docs, (1,))).collect() == []
+    assert mixing.Mixture(mixing.cyclic_weights(docs, (1,))).plan(docs).collect() == []
