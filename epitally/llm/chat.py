@@ -18,9 +18,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import lookup, stored
+from epitally.llm.frames import lookup, numbered, stored
 from epitally.llm.json_values import canonical_object, violations
-from epitally.operators.ordered import running_sum, sort_into_chunks, with_running
 
 PART_MESSAGES = 512
 
@@ -92,24 +91,23 @@ def transcripts(
     """The conversations of `messages` and `link_tool_calls`, as JSON arrays of messages in order.
 
     A row has `conv_id`, `part`, `n_messages`, `n_calls`, the distinct `problems` and the
-    `transcript`. A conversation takes as many parts of `part_messages` as it needs, numbered from 0,
-    so one of any length is kept whole. The JSON has sorted keys and no white space. Arguments are
-    embedded as JSON values, or as a string if they are malformed.
+    `transcript`. A conversation takes as many parts of `part_messages` as it needs, numbered from
+    0, so one of any length is kept whole. The JSON has sorted keys and no white space. Arguments
+    are embedded as JSON values, or as a string if they are malformed.
 
     Null fields are left out, and a null conversation id is an id. What has no turn comes last, ties
     are ordered by their JSON, and a repeated message stays repeated. Other columns are ignored, and
     no rows give no rows.
     """
-    entries = _message_entries(messages).unionByName(_tool_entries(linked), allowMissingColumns=True)
+    of_tools = _tool_entries(linked)
+    entries = _message_entries(messages).unionByName(of_tools, allowMissingColumns=True)
     entries = entries.withColumn("turn", F.coalesce("turn", F.lit(_LAST_TURN)))
 
     lengths = entries.groupBy("chat").count()
     long_chats = lookup(lengths.where(F.col("count") > part_messages).drop("count"), "long-chats")
     in_one_part = entries.join(long_chats, "chat", "left_anti").withColumn("part", F.lit(0))
-    long = sort_into_chunks(entries.join(long_chats, "chat", "left_semi"), ["chat", *_ORDER])
-    in_parts = with_running(long, ["chat"], so_far=running_sum(F.lit(1))).select(
-        *entries.columns, F.expr(f"(so_far - 1) div {part_messages}").alias("part")
-    )
+    long = numbered(entries.join(long_chats, "chat", "left_semi"), ["chat"], _ORDER)
+    in_parts = long.withColumn("part", F.expr(f"number div {part_messages}")).drop("number")
 
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))["json"]
     return (

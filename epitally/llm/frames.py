@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from epitally.operators.joins import broadcast_if_small
+from epitally.operators.ordered import running_sum, sort_into_chunks, with_running
 from epitally.storage import work_folder, written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -43,6 +44,17 @@ def lookup(rows: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(stored(rows, label))
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `number`, from 0 along `order` within `keys`, however many rows share them.
+
+    Even rows that tie in every column are spread over tasks.
+    """
+    told_apart = rows.withColumn("number", F.monotonically_increasing_id())
+    chunked = sort_into_chunks(told_apart, [*keys, *order, "number"])
+    counted = with_running(chunked, keys, number=running_sum(F.lit(1)))
+    return counted.select(*rows.columns, (F.col("number") - 1).alias("number"))
+
+
 def map_rows(
     frame: DataFrame,
     make_rows: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]],
@@ -82,7 +94,7 @@ def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 def bounded_sample(rows: DataFrame, size: Column, max_bytes: int) -> list[Row]:
     """Distinct rows, chosen by a hash of their content, whose `size` sums to `max_bytes` at most.
 
-    This is how training data reaches the driver. All rows are returned if they fit, and the choice
+    Small models are fitted on such a sample. All rows are returned if they fit, and the choice
     does not depend on how the table is partitioned.
     """
     row_bytes = F.coalesce(size, F.lit(0)) + 8 * len(rows.columns)

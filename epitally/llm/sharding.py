@@ -12,13 +12,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.llm.expressions import let
-from epitally.llm.frames import uniform_draw
-from epitally.operators.ordered import CHUNK, running_sum, with_running
+from epitally.llm.frames import lookup, numbered, uniform_draw
 
+RANGE_ROWS = 1 << 16
+
+_LEAST_RANGE_BITS = 8
 _LEVELS = ("region", "rack", "number")
 _NODE = "array<struct<path: string, weight: double, below: {}>>"
 _TREE = _NODE.format(_NODE.format(_NODE.format("int")))
@@ -68,28 +70,37 @@ def assign_shards(
     layout: Sequence[Shard],
     seed: int = 0,
     ties: Sequence[str] = ("text",),
-    chunk_bits: int = 12,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Every row of `docs` with its `shard`, and its `slot` there, which counts from 0 without gaps.
 
     The shard depends only on `doc_id` and the layout. Slots follow a hash of the id, so a shard is
-    shuffled, and they are counted in `2 ** chunk_bits` ranges of that hash side by side. The number
-    of ranges changes no slot; raise it if a range would not fit into a task.
+    shuffled. They are counted side by side in ranges of that hash, in one shuffle of the rows. A
+    range with over `range_rows`, because many share an id, is sorted over several tasks instead.
 
     Rows with the same id, or none, share a shard and get neighbouring slots, in the order of the
     columns `ties`. Texts may be null, empty or of any length. Columns named `shard` or `slot` are
     replaced, others are kept. No rows give no rows.
     """
-    shuffled = F.xxhash64(F.lit("slot"), F.lit(seed), F.col("doc_id").cast("long"))
+    doc_id, place = F.col("doc_id").cast("long"), ["shard", "range"]
+    rank = F.xxhash64(F.lit("slot"), F.lit(seed), doc_id)
+    range_bits = max((docs.count() // range_rows).bit_length(), _LEAST_RANGE_BITS)
     rows = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"),
-        shard_of(F.col("doc_id").cast("long"), layout, seed).alias("shard"),
-        shuffled.alias("rank"),
-        F.shiftright(shuffled, 64 - chunk_bits).alias(CHUNK),
+        shard_of(doc_id, layout, seed).alias("shard"),
+        F.shiftright(rank, 64 - range_bits).alias("range"),
+        rank.alias("rank"),
     )
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
+    ranges = rows.groupBy(*place).count().withColumn("first_slot", so_far - F.col("count"))
+    placed = rows.join(lookup(ranges, "slot-ranges"), place)
+
     order = ["rank", *(F.col("row")[name] for name in ("doc_id", *ties))]
-    counted = with_running(rows, ["shard"], order, so_far=running_sum(F.lit(1)))
-    return counted.select("row.*", "shard", (F.col("so_far") - 1).alias("slot"))
+    number = F.row_number().over(Window.partitionBy(*place).orderBy(*order)) - 1
+    usual = placed.where(F.col("count") <= range_rows).withColumn("number", number)
+    crowded = numbered(placed.where(F.col("count") > range_rows), place, order)
+    slot = F.col("first_slot") + F.col("number")
+    return usual.unionByName(crowded).select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 1 << 16) -> None:

@@ -11,7 +11,10 @@ from epitally.llm.json_values import violations
 from tests.llm.corpus import documents, runs_python
 
 MESSAGES = "conv_id long, turn long, role string, text string"
-CALLS = "conv_id long, turn long, call_id string, name string, arguments string, depends_on array<string>"
+CALLS = (
+    "conv_id long, turn long, call_id string, name string, arguments string, "
+    "depends_on array<string>"
+)
 RESULTS = "conv_id long, call_id string, content string"
 
 FORECAST = {
@@ -29,7 +32,8 @@ TOOLS = {"forecast": FORECAST, "anything": {}}
 
 
 def linked(spark, calls, results):
-    return link_tool_calls(documents(spark, calls, CALLS), documents(spark, results, RESULTS), TOOLS)
+    logs = documents(spark, calls, CALLS), documents(spark, results, RESULTS)
+    return link_tool_calls(*logs, TOOLS)
 
 
 def canonical(value) -> str:
@@ -45,7 +49,8 @@ def test_arguments_are_checked_against_their_schema(spark):
         '{"City": 1}': ["required:$.city", "additionalProperties:$.City"],
         '{"city": null, "days": "3"}': ["type:$.city", "type:$.days"],
         '{"city": "o", "days": 8}': ["pattern:$.city", "minLength:$.city", "maximum:$.days"],
-        '{"city": "Oslo", "days": 0.5, "unit": "0"}': ["type:$.days", "minimum:$.days", "enum:$.unit"],
+        '{"city": "Oslo", "days": 0.5}': ["type:$.days", "minimum:$.days"],
+        '{"city": "Oslo", "unit": "0"}': ["enum:$.unit"],
         '{"city": "Oslo", "stops": [{}, {}, 1]}': [
             "maxItems:$.stops",
             "required:$.stops[].a.b",
@@ -62,9 +67,8 @@ def test_a_transcript_is_canonical_json_in_dependency_order(spark):
     messages = [(1, 1, "assistant", "Sunny."), (1, 0, "user", 'Weather in "Köln"?\n')]
     calls = [(1, 1, "a", "forecast", '{ "days": 2.0,\n"city": "K\\u00f6ln" }', ["z"])]
     calls += [(1, 1, "z", "anything", '{"b": [{"y": 1, "x": null}], "a": 1.50}', None)]
-    result = transcripts(
-        documents(spark, messages, MESSAGES), linked(spark, calls, [(1, "a", "sun"), (1, "z", "ok")])
-    )
+    links = linked(spark, calls, [(1, "a", "sun"), (1, "z", "ok")])
+    result = transcripts(documents(spark, messages, MESSAGES), links)
 
     def asking(call_id: str, name: str, arguments: dict) -> dict:
         call = {"id": call_id, "name": name, "arguments": arguments}

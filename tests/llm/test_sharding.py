@@ -54,8 +54,8 @@ def test_slots_have_no_gaps_whatever_the_rows_and_ranges(spark, tmp_path):
     assert in_any_order(row[:2] for row in placed) == in_any_order(rows)
     assert {row.rank for row in placed} == {"extra"} and not runs_python(assigned)
 
-    coarse = assign_shards(docs.repartition(4), even_layout(8), chunk_bits=1).select(*columns)
-    write_shards(coarse, str(tmp_path / "shards"), rows_per_file=32)
+    crowded = assign_shards(docs.repartition(4), even_layout(8), range_rows=1).select(*columns)
+    write_shards(crowded, str(tmp_path / "shards"), rows_per_file=32)
     read_back = spark.read.parquet(str(tmp_path / "shards")).select(*columns).collect()
     assert in_any_order(read_back) == in_any_order(row[:4] for row in placed)
 
