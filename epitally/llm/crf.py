@@ -27,7 +27,7 @@ _TRAINING_STEPS = 40
 
 
 class Chain(NamedTuple):
-    """Texts as one sequence of `ids` into tables of features, which have a row per distinct word."""
+    """Texts as one sequence of `ids` into tables of features, with a row per distinct word."""
 
     spelling: np.ndarray
     as_previous: np.ndarray

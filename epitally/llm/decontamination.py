@@ -27,9 +27,9 @@ def benchmark_matches(
     """Every occurrence in the index of `window_words` consecutive words of an item.
 
     `items` has `item_id` and `text`. An item with fewer words is one window, and one with none
-    matches nothing. With `slop`, that many other words may stand inside an occurrence. A row has the
-    index's `DOCUMENT_KEY`, `doc_id`, the word offsets `start` and `end` (exclusive), `item_id` as
-    text, and `item_start`, where the item first has that window.
+    matches nothing. With `slop`, that many other words may stand inside an occurrence. A row has
+    the index's `DOCUMENT_KEY`, `doc_id`, the word offsets `start` and `end` (exclusive), `item_id`
+    as text, and `item_start`, where the item first has that window.
 
     The items are searched a block of `block_characters` at a time, which bounds what is broadcast.
     """

@@ -77,7 +77,8 @@ def _own_checks(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
     for keyword, (name, from_below) in _BOUNDS.items():
         if keyword in schema:
             measure, bound = _measure(value, name), schema[keyword]
-            yield keyword, _has_type(value, name) & (measure < bound if from_below else measure > bound)
+            beyond = measure < bound if from_below else measure > bound
+            yield keyword, _has_type(value, name) & beyond
 
 
 def _of_members(members: Column, schema: Mapping, path: str) -> Column:

@@ -45,7 +45,7 @@ _SCORES = pa.schema(
 
 @dataclass(frozen=True)
 class InterpolatedModel:
-    """A model of a corpus. `weights[bucket, n]` is the weight of order `n`; 0 is the uniform one."""
+    """A model of a corpus. `weights[bucket, n]` weighs order `n`, and order 0 is uniform."""
 
     corpus: CountedCorpus
     weights: np.ndarray

@@ -143,7 +143,7 @@ def count_ngrams(
 
 
 def checkpoint_and_free_shuffles(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows`, and have Spark drop their shuffle files before the next step needs room."""
+    """Checkpoint `rows`, and have Spark drop their shuffle files at once, to make room."""
     saved = checkpoint(rows)
     rows.rdd.cleanShuffleDependencies(blocking=True)
     return saved

@@ -95,9 +95,9 @@ class PhraseIndex:
         """Where a phrase's words stand in order in one document, `slop` others at most among them.
 
         A row has the `DOCUMENT_KEY`, `doc_id`, the `phrase`'s number and the word offsets `start`
-        and `end` (exclusive). Without slop these are all occurrences. With it, there is the tightest
-        match around each occurrence of the phrase's rarest word. `phrases` is sent to every
-        executor, so the caller bounds its size.
+        and `end` (exclusive). Without slop these are all occurrences. With it, there is the
+        tightest match around each occurrence of the phrase's rarest word. `phrases` is sent to
+        every executor, so the caller bounds its size.
         """
         spark = self.postings.sparkSession
         terms = pa.concat_arrays([pa.array([b""], pa.binary()), phrases.terms.cast(pa.binary())])

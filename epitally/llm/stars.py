@@ -11,7 +11,7 @@ from epitally.llm.frames import lookup, stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """For each `node` that `links` (`a`, `b`) connect to a smaller one, the least as `component`."""
+    """Each `node` that `links` (`a`, `b`) connect to smaller ones, and the least as `component`."""
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     edges = stored(edges.where(F.col("node") != F.col("parent")).distinct(), "edges")
     while not _are_stars(edges):

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from epitally.llm import crf
 from epitally.llm.arrays import BLANKS_AND_PUNCTUATION, Words, combine_hashes, pieces, split_words
 from epitally.llm.fitting import logistic_regression, sigmoid
-from epitally.llm.frames import bounded_sample, id_and_text, lookup
+from epitally.llm.frames import bounded_sample, id_and_text, lookup, stored
 
 SAMPLE_BYTES = 10 << 20
 
@@ -44,7 +44,7 @@ _SCORED = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "spans": pa.li
 
 
 class ToxicityModel(NamedTuple):
-    """The scorer's inputs stop at `ceilings`, so that padding a text cannot excuse it without end."""
+    """The scorer's inputs stop at `ceilings`, so that sheer length cannot excuse a text."""
 
     tagger: crf.Tagger
     scorer: np.ndarray
@@ -68,6 +68,7 @@ def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
         F.col("toxic").cast("boolean"),
         spans.cast("array<struct<start: long, end: long>>").alias("spans"),
     )
+    examples = stored(examples, "toxicity-examples")
     sizes = dict(examples.groupBy("toxic").count().collect())
     sample, importance = [], []
     for toxic, rows in sorted(sizes.items()):
@@ -159,7 +160,8 @@ def _word_labels(
                 of_text[:] = False
             elif row.spans:
                 starts, ends = _word_offsets(row.text).T
-                of_text[:] = np.any([(starts < end) & (ends > start) for start, end in row.spans], 0)
+                touched = [(starts < end) & (ends > start) for start, end in row.spans]
+                of_text[:] = np.any(touched, axis=0)
         yield tags
 
 

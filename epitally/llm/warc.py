@@ -110,8 +110,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive, streamed from its files side by side.
 
     A row has `page_id`, `url`, `record_type`, the page that a revisit `refers_to`, `payload_bytes`,
-    `payload_digest` (SHA-1 in base 32) and the `payload`, which is null in a revisit. A payload that
-    does not match its digest, or a file with fewer records than the index lists, is an error.
+    `payload_digest` (SHA-1 in base 32) and the `payload`, which is null in a revisit. A payload
+    that does not match its digest, or a file with fewer records than the index lists, is an error.
     """
     files = spark.read.parquet(_index(folder)).groupBy("file").count()
     return map_rows(files.repartition(max(files.count(), 1)), partial(_read_files, folder), _RECORD)

@@ -64,7 +64,8 @@ def assert_scores_match(rows: list[tuple], model: InterpolatedModel) -> list:
         expected.append((doc_id, bool(learn), len(seen), np.count_nonzero(seen), base, score))
     found = model.scores().collect()
     assert len(found) == len(rows)
-    for got, wanted in zip(*(sorted(one, key=lambda row: str(row[:3])) for one in (found, expected))):
+    by_id = (sorted(one, key=lambda row: str(row[:3])) for one in (found, expected))
+    for got, wanted in zip(*by_id):
         assert tuple(got) == pytest.approx(wanted)
     return found
 

@@ -43,7 +43,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
 
 
 def crowded_corpus() -> list[tuple]:
-    """Clouds of near copies around the threshold, a drifting chain, and a passage that many share."""
+    """Clouds of near copies around the threshold, a drifting chain, and a common passage."""
     rng = random.Random(5)
     passage, drifting = prose(rng, 70), prose(rng, 100)
     texts = [passage + prose(rng, rng.randint(5, 30)) for _ in range(60)]
@@ -66,7 +66,8 @@ def test_groups_equal_those_of_all_pairs(spark, scheme):
 
 def odd_rows() -> list[tuple]:
     long = prose(random.Random(6), 60_000, vocabulary=10**6)
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Word"), (6, "word\t"), (7, "É"), (8, "é")]
+    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Word"), (6, "word\t")]
+    rows += [(7, "É"), (8, "é")]
     rows += [(9, "a b c d e"), (10, "a b c d e f"), (11, "p q r s"), (12, "p q r s t")]
     rows += [(None, "word"), (None, "word"), (13, "twice told"), (13, "twice told")]
     rows += [(14, "one side"), (15, "one side"), (15, "other side"), (-16, "other side")]

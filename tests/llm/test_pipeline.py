@@ -11,7 +11,8 @@ SOURCED = "doc_id long, text string, source string"
 
 def write_corpus(spark, folder, rows, labels, items) -> str:
     documents(spark, rows, SOURCED).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    verdicts = spark.createDataFrame(labels, "doc_id long, toxic int")
+    verdicts.write.parquet(f"{folder}/labels.parquet")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -60,7 +61,8 @@ def test_small_sources_are_repeated_and_every_copy_gets_a_slot(stages):
     assert all(copies[row] == 3 for row in stages["decontamination"] if row.source != "big")
     assert max(count for row, count in copies.items() if row.source == "big") == 1
 
-    assert Counter(row[:3] for row in stages["sharding"]) == Counter(row[:3] for row in copies.elements())
+    mixed, sharded = (Counter(row[:3] for row in stages[name]) for name in ("mixing", "sharding"))
+    assert sharded == mixed
     sizes = Counter(row.shard for row in stages["sharding"])
     slots = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
     assert sorted((row.shard, row.slot) for row in stages["sharding"]) == slots

@@ -14,7 +14,7 @@ FINDINGS = "before string, value string, after string, is_secret boolean"
 
 
 def findings(seed: int, count: int, doubtful: float = 0.0) -> list[tuple]:
-    """Random strings that are secrets by their lead-in; in a `doubtful` share the label is a guess."""
+    """Random strings that are secrets by their lead-in; a `doubtful` share could be either."""
     rng, rows = random.Random(seed), []
     for _ in range(count):
         before, after = ("".join(rng.choices("abcdefgh  ", k=rng.randint(0, 30))) for _ in range(2))
@@ -69,7 +69,8 @@ def test_the_network_adds_held_out_secrets_by_their_context(spark, model):
 
 
 def test_probabilities_are_calibrated_and_the_threshold_keeps_the_recall(spark):
-    model = secret_scan.fit(spark.createDataFrame(findings(4, 8000, 0.4), FINDINGS), min_recall=0.95)
+    labelled = spark.createDataFrame(findings(4, 8000, 0.4), FINDINGS)
+    model = secret_scan.fit(labelled, min_recall=0.95)
     fresh = findings(5, 3000, 0.4)
     chances = model.probabilities([finding[:3] for finding in fresh])
     doubtful = np.array([finding[0].endswith("key ") for finding in fresh])

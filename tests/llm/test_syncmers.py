@@ -16,7 +16,7 @@ def anchors_of(spark, scheme: Syncmers, *texts: str) -> list[list]:
 def test_anchors_are_the_runs_whose_least_inner_run_is_at_an_edge(spark, k, s):
     words = prose(random.Random(k), 400) + ["same"] * 12
     inner_runs = [tuple(words[at : at + s]) for at in range(len(words) - s + 1)]
-    hashes = [code for (code,) in spark.createDataFrame(inner_runs).select(F.xxhash64("*")).collect()]
+    hashes = spark.createDataFrame(inner_runs).select(F.xxhash64("*")).collect()
     windows = {at: hashes[at : at + k - s + 1] for at in range(len(words) - k + 1)}
     expected = [at for at, inner in windows.items() if min(inner) in (inner[0], inner[-1])]
 
@@ -44,7 +44,8 @@ def test_likeness_follows_the_shared_part(spark):
 
 def test_odd_rows_get_fingerprints(spark):
     long = " ".join(prose(random.Random(4), 100_000))
-    rows = [(1, None), (2, ""), (None, "hi"), (3, "hi"), (3, "hi"), (4, long), (5, long + " x y z" * 4)]
+    rows = [(1, None), (2, ""), (None, "hi"), (3, "hi"), (3, "hi")]
+    rows += [(4, long), (5, long + " x y z" * 4)]
     marked = fingerprints(documents(spark, rows))
     prints = [row.fingerprint for row in marked.collect()]
     assert prints[0] == prints[1] == "" and prints[2] == prints[3] == prints[4] != ""
@@ -62,6 +63,6 @@ def test_repeated_passages_are_located_in_their_first_document(spark):
     found = sorted(repeated_passages(documents(spark, rows)).collect())
     assert [(row.doc_id, row.origin_id) for row in found] == [(2, 1), (3, 1)]
     for row in found:
-        assert row.start - 10 * row.doc_id == row.origin_start - 10 and 0 <= row.origin_start - 10 < 3
+        assert 0 <= row.start - 10 * row.doc_id == row.origin_start - 10 < 3
         assert 57 < row.end - 10 * row.doc_id <= 60
     assert repeated_passages(documents(spark, [])).collect() == []

@@ -67,7 +67,9 @@ def test_odd_rows_and_offsets(spark, model):
     docs = documents(spark, rows)
     scored = toxicity.score(docs, model).collect()
     assert [row.score for row in scored[:3]] == [0, 0, 0]
-    offending = [[text[at.start : at.end] for at in row.spans] for (_, text), row in zip(rows, scored)]
+    offending = [
+        [text[span.start : span.end] for span in row.spans] for (_, text), row in zip(rows, scored)
+    ]
     assert offending == [[]] * 5 + [["GROBNAKEST"], ["grobnak grobnaks"], ["grobnak"]]
 
     kept = toxicity.drop_toxic(docs, model)

@@ -18,8 +18,8 @@ def site(count: int) -> list[tuple]:
     """Made-up pages that share their markup."""
     rng = random.Random(1)
     menu = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(rng, 60))
-    bodies = (" ".join(prose(rng, 30)) for _ in range(count))
-    return [(n, f"https://example.org/{n}", f"<ul>{menu}</ul><p>{body}") for n, body in enumerate(bodies)]
+    pages = (f"<ul>{menu}</ul><p>{' '.join(prose(rng, 30))}" for _ in range(count))
+    return [(n, f"https://example.org/{n}", html) for n, html in enumerate(pages)]
 
 
 def test_odd_pages_come_back_as_they_were_written(spark, tmp_path):
@@ -77,7 +77,8 @@ def test_small_payloads_are_not_worth_a_revisit(spark, tmp_path):
 
 
 def test_stray_files_are_ignored_and_cut_ones_reported(spark, tmp_path):
-    entry = write_archive(spark.createDataFrame(site(3), PAGES).coalesce(1), str(tmp_path)).tail(1)[0]
+    pages = spark.createDataFrame(site(3), PAGES).coalesce(1)
+    (entry,) = write_archive(pages, str(tmp_path)).tail(1)
     # Both files are corrupted on purpose, as a lost executor or a bad copy would leave them.
     (tmp_path / "abandoned.warc.zst").write_bytes(b"half a fi")
     assert len(read_archive(spark, str(tmp_path)).collect()) == 3
