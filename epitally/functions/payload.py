@@ -8,6 +8,7 @@ Arguments are column names. The rules repeat for dozens of fields, and as SQL te
 JVM in one call instead of thousands.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,6 +21,8 @@ _STANDARD_JSON = """map(
     'columnNameOfCorruptRecord', '_unparsed'
 )"""
 
+_FENCE = secrets.token_hex(8)
+
 
 def may_have_field(payload: str, field: str) -> Column:
     """A cheap test on raw bytes that is false only if the payload cannot hold `field`.
@@ -36,6 +39,11 @@ def object_fields(payload: str, fields: Sequence[str]) -> Column:
     return F.expr(f"if(is_valid_utf8({text}), {_parsed(text, _declare(fields))}, NULL)")
 
 
+def object_members(payload: str) -> Column:
+    """All fields of a JSON object as a map of texts; of use only if it is not `is_malformed`."""
+    return F.expr(f"from_json(string({payload}), 'MAP<STRING, STRING>', {_STANDARD_JSON})")
+
+
 def is_malformed(record: str) -> Column:
     """Whether the payload behind an `object_fields` record was anything but a JSON object."""
     return F.expr(f"{record} IS NULL OR {record}._unparsed IS NOT NULL")
@@ -57,7 +65,7 @@ def numbers_or_zero(record: str, fields: Sequence[str], sql_type: str = "INT") -
 
 
 def object_array(text: str, texts: Sequence[str], numbers: Sequence[str] = ()) -> Column:
-    """`text` as an array of records with the given text and number fields.
+    """`text` as an array of records with the given text fields, one at least, and numbers.
 
     The result is null unless `text` is a JSON array of objects without a bad number. Most arrays
     carry plain numbers and are done after one typed parse; only those that fail it are read again
@@ -65,12 +73,16 @@ def object_array(text: str, texts: Sequence[str], numbers: Sequence[str] = ()) -
     """
 
     def items(fields: str, is_bad: str) -> str:
-        # As a field's value, a lone object is refused rather than wrapped, and errors are flagged.
-        wrapped = f"""concat('{{"items":', {text}, '}}')"""
-        parsed = _parsed(wrapped, f"items ARRAY<STRUCT<{fields}>>")
-        good = f"it._unparsed IS NULL AND NOT exists(it.items, item -> item IS NULL OR {is_bad})"
+        # Between two arrays a lone object is refused rather than wrapped. Text that closes or
+        # reopens the wrapper loses one of those arrays, and cannot know what to put in its place.
+        fence = f'[{{"{texts[0]}":"{_FENCE}"}}]'
+        wrapped = f"""concat('{{"items":[{fence},', {text}, ',{fence}]}}')"""
+        parsed = _parsed(wrapped, f"items ARRAY<ARRAY<STRUCT<{fields}>>>")
+        fenced = (f"get(get(it.items, {at}), 0).{texts[0]} = '{_FENCE}'" for at in (0, 2))
+        sound = f"NOT exists(get(it.items, 1), item -> item IS NULL OR {is_bad})"
+        good = " AND ".join(["it._unparsed IS NULL", *fenced, sound])
         # Transforming a one-element array names the parsed value, so that it is computed once.
-        return f"transform(array({parsed}), it -> if({good}, it.items, NULL))[0]"
+        return f"transform(array({parsed}), it -> if({good}, it.items[1], NULL))[0]"
 
     typed = _declare(texts, numbers)
     plain = items(typed, "false")

@@ -85,6 +85,8 @@ def test_history_entries_take_their_province_from_the_report(spark):
 
 def test_one_flaw_spoils_a_whole_history_but_not_its_report(spark):
     flawed = ["", "{}", '{"data":[{}]}', "[{},null]", "[{},1]", "[{},[]]", "[{},{}", "null"]
+    flawed += ['null,"items":[{"dateId":9}]', '[{"dateId":1}],"x":1', '[{"dateId":1}]}']
+    flawed += ["[{}],[{}]", "[{}],[{}]]}", '[{}]],"x":[1', '[]],"items":[[{}],[{}]', "[{}] x"]
     flawed += [json.dumps([{}, {"locationId": bad}]) for bad in BAD_NUMBERS]
     log = log_of(spark, [province("d", 1, history=text) for text in flawed])
     assert decode.province_reports(log).count() == len(flawed)
