@@ -50,30 +50,33 @@ def monotone_repair(series: DataFrame) -> DataFrame:
     )
 
 
-def transmission_fit(series: DataFrame, min_days: int = 3) -> DataFrame:
+def transmission_fit(series: DataFrame) -> DataFrame:
     """A SIRD model per province, with rates that are constant within each week.
 
     Each active case causes `infection_rate` new cases a day, and recovers or dies at
     `recovery_rate` and `death_rate`. With Poisson counts, the most likely rate is its events
-    divided by the days that cases were active. The feed has no population sizes, so immunity is
+    divided by the days that cases were active. Population sizes are unreliable, so immunity is
     part of the infection rate and `reproduction_number` is the effective one; its 95% interval
     allows for counting noise only. `rmse` is the model's error on the next day's active cases.
 
-    A day counts if the day before is known and had active cases; a week needs `min_days` of them.
+    A day counts if the day before is known and had active cases, and `days` says how many did.
+    Every week of the series has a row; without such a day its figures are null.
     """
+    active_before = F.lag("currentConfirmedCount").over(by_date())
+    gap = F.datediff("stat_date", F.lag("stat_date").over(by_date()))
+    counts = (gap == 1) & (active_before > 0)
 
     def change(count: str) -> Column:
-        return F.col(count).cast("double") - F.lag(count).over(by_date())
+        return F.when(counts, F.col(count).cast("double") - F.lag(count).over(by_date()))
 
     steps = series.select(
         "locationId",
         week_start("stat_date").alias("week_start"),
-        F.datediff("stat_date", F.lag("stat_date").over(by_date())).alias("gap"),
-        F.lag("currentConfirmedCount").over(by_date()).cast("double").alias("active"),
+        F.when(counts, active_before.cast("double")).alias("active"),
         change("currentConfirmedCount").alias("growth"),
         change("curedCount").alias("cured"),
         change("deadCount").alias("dead"),
-    ).where((F.col("gap") == 1) & (F.col("active") > 0))
+    )
 
     # Corrections can outweigh a week's events, which then count as none.
     active, growth = F.col("active"), F.col("growth")
@@ -90,16 +93,15 @@ def transmission_fit(series: DataFrame, min_days: int = 3) -> DataFrame:
     return (
         steps.groupBy("locationId", "week_start")
         .agg(
-            F.count("*").alias("days"),
+            F.count(active).alias("days"),
             (infections / exposure).alias("infection_rate"),
             (recoveries / exposure).alias("recovery_rate"),
             (deaths / exposure).alias("death_rate"),
             reproduction.alias("reproduction_number"),
             (reproduction / spread).alias("reproduction_low"),
             (reproduction * spread).alias("reproduction_high"),
-            F.sqrt(not_below_zero(squared_error)).alias("rmse"),
+            F.when(exposure > 0, F.sqrt(not_below_zero(squared_error))).alias("rmse"),
         )
-        .where(F.col("days") >= min_days)
     )
 
 

@@ -82,9 +82,11 @@ def score(model: LogisticRegressionModel, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def shortage_risk(movements: DataFrame, now: datetime, model_dir: str) -> DataFrame:
-    """Learn from the weeks before `now`, save the model, and score all items with that copy."""
-    snapshots = checkpoint(item_snapshots(movements, now))
+def shortage_risk(
+    movements: DataFrame, now: datetime, model_dir: str, past_weeks: int = 4
+) -> DataFrame:
+    """Learn from `past_weeks` before `now`, save the model, and score all items with that copy."""
+    snapshots = checkpoint(item_snapshots(movements, now, past_weeks))
     fit(snapshots.where(F.col("weeks_ago") > 0)).save(model_dir)
     return score(LogisticRegressionModel.load(model_dir), snapshots.where(F.col("weeks_ago") == 0))
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.measures import ratio, sums
+from epitally.functions.names import unit_of
 from epitally.operators.joins import broadcast_if_small
 from epitally.schemas import CATEGORIES
 from epitally.storage import checkpoint
@@ -10,6 +12,8 @@ from epitally.storage import checkpoint
 # Well above what real movements vary by, and well below the effect of two zeros too many.
 SUSPECT_FACTOR = 10**1.5
 
+_PEERS = ("name", "unit", "category")
+
 
 def recounts(ledger: DataFrame) -> DataFrame:
     """The items whose stock is not what their movements add up to, and the `adjustment`."""
@@ -19,24 +23,23 @@ def recounts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def suspect_movements(
-    movements: DataFrame, factor: float = SUSPECT_FACTOR, min_others: int = 5
-) -> DataFrame:
+def suspect_movements(movements: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
     """The movements more than `factor` times as large as is `typical` of their item.
 
-    The typical size is the geometric mean of the item's other non-zero movements, of which there
-    must be `min_others`. A few gross mistakes hardly shift it, and it can be summed in parts.
+    The typical size is the geometric mean of the item's other non-zero movements. A few gross
+    mistakes hardly shift it, and it can be summed in parts. An item's only movement is judged by
+    the others of its unit of measure or, failing those, of its category.
     """
     size = F.abs(F.col("count").cast("long"))
-    sized = checkpoint(movements.where(size > 0).select("partition", "offset", "name", "count"))
-    items = checkpoint(
-        sized.groupBy("name")
-        .agg((F.count("*") - 1).alias("others"), F.sum(F.log(size)).alias("log_total"))
-        .where(F.col("others") >= min_others)
-    )
-    typical = F.exp((F.col("log_total") - F.log(size)) / F.col("others"))
-    return (
-        sized.join(broadcast_if_small(items), "name")
-        .select(*sized.columns, typical.alias("typical"))
-        .where(size > factor * F.col("typical"))
+    columns = ["partition", "offset", "name", "count"]
+    unit = unit_of(F.col("name")).alias("unit")
+    judged = checkpoint(movements.where(size > 0).select(*columns, unit, "category"))
+    tallies = checkpoint(
+        judged.groupBy(*_PEERS).agg(F.count("*").alias("moves"), F.sum(F.log(size)).alias("logs"))
     )
+    for peers in _PEERS:
+        tally = broadcast_if_small(checkpoint(tallies.groupBy(peers).agg(*sums(["moves", "logs"]))))
+        of_others = F.exp(ratio(F.col("logs") - F.log(size), F.col("moves") - 1))
+        judged = judged.join(tally, peers).select(*judged.columns, of_others.alias(f"by_{peers}"))
+    typical = F.coalesce(*(f"by_{peers}" for peers in _PEERS))
+    return judged.where(size > factor * typical).select(*columns, typical.alias("typical"))

@@ -115,7 +115,21 @@ def test_a_movement_is_suspect_by_the_standard_of_its_own_item(moves):
     counts = {"small": [0, 2, -3, 4, 2, 3, 300], "large": [300] * 6, "rare": [1, 1, INT_MIN]}
     movements = moves(*((name, USED, count) for name in counts for count in counts[name]))
     assert rows(supply_audit.suspect_movements(movements), "name", "count", "typical") == [
-        ("small", 300, pytest.approx(144**0.2))
+        ("rare", INT_MIN, pytest.approx(1)),
+        ("small", 300, pytest.approx(144**0.2)),
+    ]
+
+
+def test_an_only_movement_is_judged_by_its_unit_or_else_its_category(moves):
+    movements = moves(
+        *[("gauze/box", BOUGHT, 10), ("fuel/litre", BOUGHT, 9000), ("gown", USED, 2)] * 2,
+        ("masks/box", BOUGHT, 1000),
+        ("spirit/litre", BOUGHT, 8000),
+        ("tent/piece", USED, 200),
+    )
+    assert rows(supply_audit.suspect_movements(movements), "name", "typical") == [
+        ("masks/box", pytest.approx(10)),
+        ("tent/piece", pytest.approx(2)),
     ]
 
 

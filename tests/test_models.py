@@ -69,7 +69,8 @@ def test_transmission_fit_recovers_the_rates_of_a_simulated_outbreak(spark):
     no_cases = [(2, n, {}) for n in range(7)]
 
     fit = curves.transmission_fit(series_frame(spark, entries + no_cases)).toPandas()
-    fit = fit.sort_values("week_start")
+    unfitted, fit = fit[fit.days == 0], fit[fit.days > 0].sort_values("week_start")
+    assert sorted(unfitted.locationId) == [1, 2] and unfitted.iloc[:, 3:].isna().all(axis=None)
     assert list(fit.days) == [7, 5, 7]
     assert list(fit.infection_rate) == pytest.approx(infection, rel=1e-3)
     assert list(fit.recovery_rate) == pytest.approx([recovery] * 3, rel=1e-3)
@@ -80,6 +81,12 @@ def test_transmission_fit_recovers_the_rates_of_a_simulated_outbreak(spark):
     assert all(fit.rmse < 2)
 
 
+def test_a_province_that_reports_three_days_a_week_is_fitted_every_week(spark):
+    days = [7 * week + weekday for week in range(10) for weekday in range(3)]
+    series = series_frame(spark, [(1, n, {"currentConfirmedCount": 2 ** (n % 7)}) for n in days])
+    assert rows(curves.transmission_fit(series), "days", "infection_rate") == [(2, 1.0)] * 10
+
+
 def test_without_removals_there_is_no_reproduction_number(spark):
     fit = curves.transmission_fit(curves_of(spark, "currentConfirmedCount", {1: [1, 2, 4, 8]}))
     assert rows(fit, "infection_rate", "reproduction_number", "rmse") == [(1.0, None, 0.0)]
