@@ -5,6 +5,7 @@ looked at, so bad messages count like any other.
 """
 
 from datetime import datetime
+from heapq import nlargest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ POSITIONS_SCHEMA = "topic STRING, partition BIGINT, offset BIGINT"
 LATEST = "latest"
 EARLIEST = "earliest"
 
+_SEEK_RANGES = 64
+
 
 def group_offsets(stored: DataFrame, group: str, topic: str | None = None) -> DataFrame:
     """The positions of one consumer group, in one topic or in all."""
@@ -33,6 +36,12 @@ def for_group(positions: DataFrame, group: str) -> DataFrame:
     return positions.select(*TOPIC_PARTITION, F.lit(group).alias("groupid"), "offset")
 
 
+def as_dict(positions: DataFrame) -> dict[tuple[str, int], int]:
+    """One group's offsets by topic and partition. They are as few as the partitions it reads."""
+    rows = positions.select(*TOPIC_PARTITION, "offset").collect()
+    return {(topic, partition): offset for topic, partition, offset in rows}
+
+
 def next_offsets(messages: DataFrame) -> DataFrame:
     """The position after the last of `messages` in each partition."""
     return messages.groupBy(*TOPIC_PARTITION).agg((F.max("offset") + 1).alias("offset"))
@@ -74,6 +83,29 @@ def starts_from_earliest(missing: str) -> bool:
     return missing == EARLIEST
 
 
+def skip_consumed(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Leave out messages before `positions` by a literal condition, with which a scan can seek.
+
+    To keep the condition short, neighbouring partitions may share the least of their offsets. So
+    some consumed messages can remain; `with_pending` tells exactly.
+    """
+    known = as_dict(positions)
+    width = len(known) // _SEEK_RANGES + 1
+    ranges = []
+    for (topic, partition), offset in sorted(known.items()):
+        first = partition
+        if ranges and ranges[-1][:2] == (topic, partition - 1) and partition % width:
+            _, _, first, least = ranges.pop()
+            offset = min(offset, least)
+        ranges.append((topic, partition, first, offset))
+
+    unread = F.lit(True)
+    for topic, last, first, offset in nlargest(2 * _SEEK_RANGES, ranges, lambda r: r[1] - r[2]):
+        elsewhere = F.expr(f"partition < {first} OR partition > {last} OR offset >= {offset}")
+        unread &= elsewhere | (F.col("topic") != topic)
+    return messages.where(unread)
+
+
 def with_pending(messages: DataFrame, positions: DataFrame, missing: str = LATEST) -> DataFrame:
     """Add the partition's `start_offset`, and `pending`: whether the message is still to be read.
 
@@ -89,17 +121,29 @@ def with_pending(messages: DataFrame, positions: DataFrame, missing: str = LATES
 
 def resume(messages: DataFrame, positions: DataFrame, missing: str = LATEST) -> DataFrame:
     """The messages at or after `positions`, each with its partition's `start_offset`."""
-    return with_pending(messages, positions, missing).where("pending").drop("pending")
+    unread = with_pending(skip_consumed(messages, positions), positions, missing)
+    return unread.where("pending").drop("pending")
 
 
-def rewind(messages: DataFrame, positions: DataFrame, instant: datetime) -> DataFrame:
-    """Positions moved back, never forward, to `instant`, and how many messages that replays."""
-    moved = (
+def between(messages: DataFrame, start: DataFrame, end: DataFrame) -> DataFrame:
+    """The messages that a group reads on its way from one set of positions to a later one."""
+    since = resume(messages, start.select(*TOPIC_PARTITION, "offset")).drop("start_offset")
+    return with_pending(since, end).where(~F.col("pending")).select(*messages.columns)
+
+
+def rewound_positions(messages: DataFrame, positions: DataFrame, instant: datetime) -> DataFrame:
+    """Positions moved back, never forward, to `instant`, each with its `old_offset`."""
+    return (
         positions.withColumnRenamed("offset", "old_offset")
         .join(offsets_at(messages, instant), TOPIC_PARTITION, "left")
-        .select(*TOPIC_PARTITION, "old_offset", F.least("old_offset", "offset").alias("new_offset"))
+        .withColumn("offset", F.least("old_offset", "offset"))
     )
-    moved = checkpoint(moved)
+
+
+def rewind(messages: DataFrame, positions: DataFrame, instant: datetime) -> DataFrame:
+    """The old and new offsets of `rewound_positions`, and how many messages that replays."""
+    moved = rewound_positions(messages, positions, instant)
+    moved = checkpoint(moved.withColumnRenamed("offset", "new_offset"))
     replayed = (
         messages.join(broadcast_if_small(moved), TOPIC_PARTITION)
         .where((F.col("offset") >= F.col("new_offset")) & (F.col("offset") < F.col("old_offset")))

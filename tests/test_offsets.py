@@ -97,3 +97,15 @@ def test_stopping_points_at_the_edges_of_words(spark, holey):
         bad = sum(offset >= stop for offset in holey)
         expected.append((stop, not bad, stop if bad else None, len(holey) - bad, bad))
     assert rows(log_health.stopping_points(inspected, ["partition"])) == expected
+
+
+@pytest.mark.parametrize("missing", [offsets.EARLIEST, offsets.LATEST])
+def test_resuming_stays_exact_when_partitions_share_a_scan_condition(spark, missing):
+    stored = {number: number % 4 for number in range(900) if number % 7}
+    log = [message(None, offset, number) for number in range(900) for offset in range(3)]
+    known = [("supplies", *pair) for pair in stored.items()]
+    positions = frame(spark, known, offsets.POSITIONS_SCHEMA)
+    start = 0 if missing == offsets.EARLIEST else 3
+    expected = [row[3:5] for row in log if row[4] >= stored.get(row[3], start)]
+    resumed = offsets.resume(log_frame(spark, log), positions, missing)
+    assert rows(resumed, "partition", "offset") == expected

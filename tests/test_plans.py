@@ -46,6 +46,12 @@ def test_the_offset_lookup_is_pushed_into_the_scan(spark, messy_capture):
     assert "EqualTo(groupid,ledger), EqualTo(topic,supplies)" in plan
 
 
+def test_stored_offsets_are_pushed_into_the_scan_of_the_log(spark, messy_capture, capsys):
+    QUERIES["resume_from_offsets"](spark, messy_capture).explain("formatted")
+    scans = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert any("GreaterThanOrEqual(offset,150)" in scan for scan in scans)
+
+
 @pytest.mark.parametrize("name", ["imported_top_provinces", "city_hotspots"])
 def test_top_lists_are_cut_before_their_shuffle(spark, messy_capture, name):
     assert re.search("WindowGroupLimit.*Partial", final_plan(QUERIES[name](spark, messy_capture)))
