@@ -7,15 +7,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from epitally.schemas import Layout
 from epitally.sinks.table import REMOVED, KeyedTable
 
-# By default MySQL ignores case and trailing spaces, and would merge keys that the jobs keep apart.
-_MYSQL_OPTIONS = {
-    "createTableOptions": "CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
-    "rewriteBatchedStatements": "true",
-}
+# By default these databases ignore case and trailing spaces; their collations that do neither.
+_EXACT_COLLATIONS = {"mysql": "utf8mb4_0900_bin", "mariadb": "utf8mb4_nopad_bin"}
 
 
 @dataclass(frozen=True)
@@ -31,16 +29,24 @@ class Database:
     key_length: int = 380
 
     @property
-    def is_mysql(self) -> bool:
-        return self.url.startswith("jdbc:mysql:")
+    def exact_collation(self) -> str | None:
+        return _EXACT_COLLATIONS.get(self.url.split(":")[1])
 
     def quote(self, column: str) -> str:
-        mark = "`" if self.is_mysql else '"'
+        mark = "`" if self.exact_collation else '"'
         return mark + column.replace(mark, mark * 2) + mark
 
+    def same_text(self, left: str, right: str) -> str:
+        """SQL that tells apart texts which `=` may not: standard SQL pads them with spaces."""
+        exact = "CAST({} AS BINARY)" if self.exact_collation else "LENGTH({})"
+        return f"{exact.format(left)} = {exact.format(right)}"
+
     def write_options(self) -> dict[str, str]:
-        vendor = _MYSQL_OPTIONS if self.is_mysql else {}
-        return {"numPartitions": str(self.connections), **vendor, **self.options}
+        options = {"numPartitions": str(self.connections)}
+        if self.exact_collation:
+            options["createTableOptions"] = f"CHARACTER SET utf8mb4 COLLATE {self.exact_collation}"
+            options["rewriteBatchedStatements"] = "true"
+        return {**options, **self.options}
 
     def transaction(self, spark: SparkSession, *statements: str) -> None:
         """Run all statements or none. Spark has no API for this, so it goes through the JVM."""
@@ -63,8 +69,7 @@ class Database:
 class JdbcTable(KeyedTable):
     """Executors load each write into a staging table; one transaction then moves it into place.
 
-    The transaction is a standard DELETE and INSERT, so it needs no vendor's upsert syntax.
-    `column_names` maps columns to what the database table calls them, where that differs. Give a
+    The transaction is a standard DELETE and INSERT, so it needs no vendor's upsert syntax. Give a
     large table `read_splits`: SQL conditions that divide its rows, each read by a task of its own.
     """
 
@@ -74,69 +79,67 @@ class JdbcTable(KeyedTable):
         database: Database,
         name: str,
         layout: Layout,
-        column_names: Mapping[str, str] | None = None,
         read_splits: Sequence[str] = (),
     ):
         super().__init__(spark, layout)
-        self.database = database
-        self.name = name
+        self.database, self.key_length = database, database.key_length
+        self.name = self.location = name
         self._read_splits = list(read_splits) or None
-        self._stored_names = {c: (column_names or {}).get(c, c) for c in self.columns}
+        self._text_keys = [key for key in self.keys if self.schema[key].dataType == StringType()]
 
     def create(self) -> None:
-        """Create the table with a unique index on its keys. Fails if the table exists."""
+        """Create the table with an index on its keys. Fails if the table exists.
+
+        The index is unique only where it cannot mistake two keys for one; writes keep them unique.
+        """
         self._create_like(self._no_rows(), self.name)
+        unique = "UNIQUE " if self.database.exact_collation or not self._text_keys else ""
         index = f"{self.name.rpartition('.')[2]}_key"
-        keys = ", ".join(map(self._quoted, self.keys))
-        self._execute(f"CREATE UNIQUE INDEX {index} ON {self.name} ({keys})")
+        keys = ", ".join(map(self.database.quote, self.keys))
+        self._execute(f"CREATE {unique}INDEX {index} ON {self.name} ({keys})")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        stored = self.spark.read.jdbc(
+        rows = self.spark.read.jdbc(
             self.database.url,
             self.name,
             predicates=self._read_splits,
-            properties=dict(self.database.options),
-        )
-        rows = stored.select(*self._stored_names.values()).toDF(*self.columns)
+            # The database could compare texts more loosely than Spark does.
+            properties={"pushDownPredicate": "false", **self.database.options},
+        ).select(*self._typed_columns())
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return rows.select(*self._typed_columns())
+        return rows.select(*self.columns)
 
     def _write(self, changes: DataFrame, whole: bool) -> None:
         staging = f"{self.name}_stage_{uuid.uuid4().hex[:12]}"
         staged = changes.withColumn(REMOVED, F.col(REMOVED).cast("int"))
         self._create_like(staged, staging)
         try:
-            staged.withColumnsRenamed(self._stored_names).write.jdbc(
-                self.database.url, staging, "append", self.database.write_options()
-            )
+            staged.write.jdbc(self.database.url, staging, "append", self.database.write_options())
             self._execute(*self._statements(staging, whole))
         finally:
             self._execute(f"DROP TABLE {staging}")
 
     def _statements(self, staging: str, whole: bool) -> tuple[str, str]:
+        quote = self.database.quote
         delete = f"DELETE FROM {self.name}"
         if not whole:
-            keys = map(self._quoted, self.keys)
-            same_key = " AND ".join(f"staged.{key} = {self.name}.{key}" for key in keys)
-            delete += f" WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})"
-        columns = ", ".join(map(self._quoted, self.columns))
-        kept = f"SELECT {columns} FROM {staging} WHERE {self.database.quote(REMOVED)} = 0"
+            sides = {k: (f"staged.{quote(k)}", f"{self.name}.{quote(k)}") for k in self.keys}
+            tests = [" = ".join(both) for both in sides.values()]
+            tests += [self.database.same_text(*sides[key]) for key in self._text_keys]
+            delete += f" WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {' AND '.join(tests)})"
+        columns = ", ".join(map(quote, self.columns))
+        kept = f"SELECT {columns} FROM {staging} WHERE {quote(REMOVED)} = 0"
         return delete, f"INSERT INTO {self.name} ({columns}) {kept}"
 
     def _create_like(self, rows: DataFrame, table: str) -> None:
         """Have Spark create `table`, with text keys in a type that databases can compare."""
         options = self.database.write_options()
-        if text_keys := [key for key in self.keys if (key, "string") in rows.dtypes]:
+        if self._text_keys:
             options["createTableColumnTypes"] = ", ".join(
-                f"`{self._stored_names[key]}` VARCHAR({self.database.key_length})"
-                for key in text_keys
+                f"`{key}` VARCHAR({self.key_length})" for key in self._text_keys
             )
-        shape = rows.limit(0).withColumnsRenamed(self._stored_names)
-        shape.write.jdbc(self.database.url, table, "error", options)
+        rows.limit(0).write.jdbc(self.database.url, table, "error", options)
 
     def _execute(self, *statements: str) -> None:
         self.database.transaction(self.spark, *statements)
-
-    def _quoted(self, column: str) -> str:
-        return self.database.quote(self._stored_names[column])

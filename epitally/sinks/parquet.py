@@ -1,10 +1,13 @@
 """A keyed table in plain Parquet folders, for clusters that have no database to serve from."""
 
 import re
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Sequence
+from datetime import UTC, datetime, timedelta
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally import storage
@@ -12,7 +15,10 @@ from epitally.operators.ordered import newest
 from epitally.schemas import Layout
 from epitally.sinks.table import REMOVED, KeyedTable
 
+RETENTION = timedelta(minutes=30)
+
 _VERSION = "_version"
+_SLICE = "table_slice"
 _PART_NAME = re.compile(r"(?P<last>[0-9]{12})-from-(?P<first>[0-9]+)-[0-9a-f]+")
 
 
@@ -29,26 +35,56 @@ class ParquetTable(KeyedTable):
 
     An upsert writes only its own rows, so its cost does not grow with the table; `read` takes the
     latest version of each key. To keep reads short, every `fold_every` folders are folded into one,
-    and those again in turn. Nothing is overwritten, which suits object stores.
+    and those again in turn. Nothing is overwritten, which suits object stores, and a superseded
+    folder stays for `retention`, so that readers can finish.
+
+    `slice_by` is an integer expression of the keys, such as a day's number. It divides each folder,
+    so that a read of some slices does not open the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, fold_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        fold_every: int = 16,
+        retention: timedelta = RETENTION,
+        slice_by: Column | None = None,
+    ):
         super().__init__(spark, layout)
         if fold_every < 2:
             raise ValueError("fold_every must be at least 2")
-        self.path = path
+        self.path = self.location = path
         self._stored_schema = f"{layout.schema}, {REMOVED} BOOLEAN, {_VERSION} BIGINT"
-        self._fold_every = fold_every
+        self._fold_every, self._retention, self._slice_by = fold_every, retention, slice_by
         self._written: dict[str, storage.OwnedFolder] = {}
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now. The result ignores later writes and outlives the next fold."""
-        parts = self._live_parts()
-        if not parts:
-            return self._no_rows()
-        return self._latest(parts, matching).where(~F.col(REMOVED)).select(*self.columns)
+        self._retired: deque[tuple[datetime, storage.OwnedFolder]] = deque()
+
+    def read(
+        self, matching: DataFrame | None = None, slices: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table, or some of its slices, as it is now. That stays readable for `retention`."""
+        changes = self._latest(self._live_parts(), matching, slices)
+        return changes.where(~F.col(REMOVED)).select(*self.columns)
+
+    def expired_folders(self) -> list[str]:
+        """The folders that were superseded more than `retention` ago.
+
+        A run removes only those that it wrote itself. This lists what earlier runs have left too,
+        for whoever looks after the storage.
+        """
+        deadline = datetime.now(UTC) - self._retention
+        settled = self._live_parts(lambda path: storage.completed_at(self.spark, path) <= deadline)
+        return [
+            part.path
+            for part in self._parts()
+            if part not in settled
+            and any(kept.first <= part.first and part.last <= kept.last for kept in settled)
+        ]
 
     def _write(self, changes: DataFrame, whole: bool) -> None:
+        while self._retired and self._retired[0][0] <= datetime.now(UTC) - self._retention:
+            self._retired.popleft()[1].remove()
         version = max((part.last for part in self._live_parts()), default=0) + 1
         numbered = changes.withColumn(_VERSION, F.lit(version).cast("long"))
         self._add_part(numbered, 1 if whole else version, version)
@@ -58,45 +94,67 @@ class ParquetTable(KeyedTable):
             span *= self._fold_every
         if span > 1 and not whole:
             parts = [part for part in self._live_parts() if part.last > version - span]
-            still_needed = ~F.col(REMOVED) | F.lit(parts[0].first > 1)
-            folded = self._latest(parts).where(still_needed).hint("rebalance")
-            self._add_part(folded, parts[0].first, version)
+            folded = self._latest(parts).where(~F.col(REMOVED) | F.lit(parts[0].first > 1))
+            self._add_part(folded.hint("rebalance"), parts[0].first, version)
 
     def _add_part(self, rows: DataFrame, first: int, last: int) -> None:
-        if first < last:
-            # Readers may be busy with the parts about to be superseded, so only older ones go.
-            for path in self._written.keys() - {part.path for part in self._live_parts()}:
-                self._written.pop(path).remove()
         folder = storage.OwnedFolder(self.spark, self.path, f"{last:012d}-from-{first}")
         self._written[folder.path] = folder
-        storage.write_marked(rows, folder.path)
+        if self._slice_by is None:
+            storage.write_marked(rows, folder.path)
+        else:
+            sliced = rows.withColumn(_SLICE, self._slice_by).hint("rebalance", _SLICE)
+            storage.write_marked(sliced, folder.path, [_SLICE])
+        if first < last:
+            for path in self._written.keys() - {part.path for part in self._live_parts()}:
+                self._retired.append((datetime.now(UTC), self._written.pop(path)))
 
-    def _live_parts(self) -> list[_Part]:
-        """The complete parts that no other supersedes, oldest first."""
-        found = [
+    def _parts(self) -> list[_Part]:
+        return [
             _Part(int(name["first"]), int(name["last"]), f"{self.path}/{name[0]}")
             for name in map(_PART_NAME.fullmatch, storage.list_names(self.spark, self.path))
             if name
         ]
+
+    def _live_parts(self, counts: Callable[[str], bool] = bool) -> list[_Part]:
+        """The complete parts whose path `counts` and that no other supersedes, oldest first."""
         live: list[_Part] = []
-        for part in sorted(found, key=lambda part: (-part.last, part.first)):
+        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first)):
             superseded = live and part.last >= live[0].first
-            if not superseded and storage.is_complete(self.spark, part.path):
+            if not superseded and storage.is_complete(self.spark, part.path) and counts(part.path):
                 live.insert(0, part)
         return live
 
-    def _latest(self, parts: Sequence[_Part], matching: DataFrame | None = None) -> DataFrame:
+    def _folders(self, part: _Part, slices: Collection[int] | None) -> list[str]:
+        if self._slice_by is None:
+            return [part.path]
+        if slices is None:
+            names = storage.list_names(self.spark, part.path)
+            return [f"{part.path}/{name}" for name in names if name.startswith(_SLICE)]
+        wanted = (f"{part.path}/{_SLICE}={number}" for number in slices)
+        return [folder for folder in wanted if storage.exists(self.spark, folder)]
+
+    def _latest(
+        self,
+        parts: Sequence[_Part],
+        matching: DataFrame | None = None,
+        slices: Collection[int] | None = None,
+    ) -> DataFrame:
         """Each key's last change. The oldest part, usually most of the rows, is only filtered."""
 
-        def load(some: Sequence[_Part]) -> DataFrame:
-            rows = self.spark.read.schema(self._stored_schema).parquet(*(p.path for p in some))
+        def load(folders: Iterable[str]) -> DataFrame:
+            rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        oldest, *later = parts
+        by_part = [folders for part in parts if (folders := self._folders(part, slices))]
+        if not by_part:
+            marks = {REMOVED: F.lit(False), _VERSION: F.lit(0).cast("long")}
+            return self._no_rows().withColumns(marks)
+        oldest, *later = by_part
         if not later:
-            return load([oldest])
-        changes = load(later)
-        untouched = load([oldest]).join(changes, self.keys, "left_anti")
+            return load(oldest)
+        changes = load(chain.from_iterable(later))
+        untouched = load(oldest).join(changes, self.keys, "left_anti")
         if len(later) > 1:
             values = [name for name in changes.columns if name not in self.keys]
             changes = newest(changes, self.keys, values, order=[_VERSION])

@@ -20,6 +20,10 @@ class KeyedTable(ABC):
     rows and never increments, so repeating one changes nothing.
     """
 
+    # Where a person can find the table, and how long a text key may be, if there is a limit.
+    location: str
+    key_length: int | None = None
+
     def __init__(self, spark: SparkSession, layout: Layout):
         self.spark = spark
         self.schema = StructType.fromDDL(layout.schema)

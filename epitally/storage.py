@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,25 +58,38 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_marked(rows: DataFrame, folder: str) -> None:
+def write_marked(rows: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
     """Write a new Parquet folder and mark it complete, even where the cluster turns markers off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, partitionBy=partition_by)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether `write_marked` finished writing `folder`."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def completed_at(spark: SparkSession, folder: str) -> datetime:
+    """When `write_marked` finished writing `folder`."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    milliseconds = file_system.getFileStatus(marker).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, UTC)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make `is_complete` true of a folder that several writes have filled, or none."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -87,7 +101,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 class OwnedFolder:
-    """A uniquely named folder that this process made, and the only kind it ever removes."""
+    """A uniquely named folder that this run made, and the only kind it ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark

@@ -3,15 +3,18 @@
 import random
 import re
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from epitally.schemas import Layout
 from epitally.sinks import loads
 from epitally.sinks.jdbc import Database, JdbcTable
 from epitally.sinks.parquet import ParquetTable
+from epitally.sinks.views import Renamed
 from tests.support import frame, rows
 
 LAYOUT = Layout("name STRING, partition BIGINT, note STRING, offset BIGINT", ("name", "partition"))
@@ -48,6 +51,13 @@ def test_an_upsert_inserts_replaces_whole_rows_and_can_be_repeated(table, batch)
     assert table.read().dtypes == batch().dtypes
 
 
+def test_keys_that_differ_in_case_or_trailing_spaces_stay_apart(table, batch):
+    for name in ("a ", "A", "a  ", "a "):
+        table.upsert(batch((name, 0, name, 5)))
+    assert rows(table.read().where("partition = 0 AND name = 'a'"), "note") == [("old",)]
+    assert [name for name, _, note, _ in rows(table.read()) if name == note] == ["A", "a ", "a  "]
+
+
 def test_replaced_keys_without_a_new_row_are_removed(table, batch):
     of_a = table.read(matching=batch(STORED[1]).select("name"))
     assert rows(of_a) == STORED[1:]
@@ -99,7 +109,7 @@ def test_folding_keeps_the_content_and_removes_only_own_folders(spark, tmp_path,
     (tmp_path / "notes.txt").write_text("not the table's")
     found = set(tmp_path.iterdir())
 
-    table = ParquetTable(spark, str(tmp_path), LAYOUT, fold_every=3)
+    table = ParquetTable(spark, str(tmp_path), LAYOUT, fold_every=3, retention=timedelta(0))
     expected, rng = {row[:2]: row for row in STORED}, random.Random(0)
     for version in range(2, 22):
         before, expected_before = table.read(), sorted(expected.values())
@@ -115,6 +125,27 @@ def test_folding_keeps_the_content_and_removes_only_own_folders(spark, tmp_path,
     assert len(list(tmp_path.iterdir())) < 10
 
 
+def test_a_read_survives_replacements_until_its_folders_expire(spark, tmp_path, batch):
+    table = ParquetTable(spark, str(tmp_path), LAYOUT)
+    table.upsert(batch(*STORED))
+    early = table.read()
+    for version in range(4):
+        table.replace_all(batch(("z", 0, None, version)))
+    assert rows(early) == sorted(STORED) and table.expired_folders() == []
+
+    next_run = ParquetTable(spark, str(tmp_path), LAYOUT, retention=timedelta(0))
+    assert next_run.expired_folders() == sorted(map(str, tmp_path.iterdir()))[:-1]
+
+
+def test_a_read_of_some_slices_opens_no_others(spark, tmp_path, batch):
+    table = ParquetTable(spark, str(tmp_path), LAYOUT, fold_every=2, slice_by=-F.col("partition"))
+    for row in [*STORED, ("a", 1, "new", 2), ("b", 0, "new", 2)]:
+        table.upsert(batch(row))
+    assert rows(table.read(slices={-1})) == [("a", 1, "new", 2)]
+    assert len(table.read(slices={-1}).inputFiles()) == 1
+    assert rows(table.read(slices=set())) == [] and table.read().count() == 4
+
+
 def test_a_filter_on_a_key_reaches_the_scan_of_every_part(spark, tmp_path, batch, capsys):
     table = ParquetTable(spark, str(tmp_path), LAYOUT)
     for row in STORED:
@@ -128,6 +159,7 @@ def test_a_database_failure_rolls_the_whole_write_back(spark, database, batch):
     table = JdbcTable(spark, database, "things", LAYOUT)
     table.create()
     table.upsert(batch(*STORED))
+    database.transaction(spark, 'CREATE UNIQUE INDEX once ON things ("partition", "name")')
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         table.replace_all(batch(("b", 0, "twice", 1), ("b", 0, "twice", 2)))
     assert rows(table.read()) == sorted(STORED)
@@ -136,8 +168,10 @@ def test_a_database_failure_rolls_the_whole_write_back(spark, database, batch):
 
 
 def test_database_columns_can_have_other_names(spark, database, batch):
-    table = JdbcTable(spark, database, "things", LAYOUT, {"name": "item", "note": "order"})
-    table.create()
+    own = "item STRING, partition BIGINT, order STRING, offset BIGINT"
+    things = JdbcTable(spark, database, "things", Layout(own, ("item", "partition")))
+    things.create()
+    table = Renamed(things, LAYOUT, {"name": "item", "note": "order"})
     table.upsert(batch(*STORED))
     stored = spark.read.jdbc(database.url, "things")
     assert stored.columns == ["item", "partition", "order", "offset"]
@@ -153,9 +187,11 @@ def test_a_database_table_can_be_read_by_several_tasks(spark, database, batch):
     assert rows(tasks) == [("a", 0, 0), ("a", 1, 1), ("口罩", 0, 0)]
 
 
-def test_mysql_gets_its_own_quoting_and_exact_text_comparison():
+@pytest.mark.parametrize("vendor", ["mysql", "mariadb"])
+def test_mysql_gets_its_own_quoting_and_exact_text_comparison(vendor):
     # The address and the password are made up for the test.
-    database = Database("jdbc:mysql://db.invalid/serving", {"password": "made-up"})
+    database = Database(f"jdbc:{vendor}://db.invalid/serving", {"password": "made-up"})
     assert database.quote("offset") == "`offset`"
     assert "_bin" in database.write_options()["createTableOptions"]
+    assert database.same_text("a", "b") == "CAST(a AS BINARY) = CAST(b AS BINARY)"
     assert "made-up" not in repr(database)
