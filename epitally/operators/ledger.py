@@ -1,8 +1,7 @@
 """The supply ledger: signed totals per item in five categories, and the stock that they leave."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,22 +48,28 @@ def totals(movements: DataFrame, categories: Sequence[Category] = CATEGORIES) ->
     return route(movements, categories).groupBy("name").agg(*sums(columns))
 
 
-def totals_without_retries(movements: DataFrame) -> DataFrame:
-    """`totals` in which messages of equal timestamp and payload are booked once.
+def distinct_movements(movements: DataFrame) -> DataFrame:
+    """One row for messages of equal timestamp and payload, with the number of `copies`."""
+    identity = "timestamp", fingerprint("value").alias("fingerprint")
+    return movements.groupBy(*identity, "name", "category", "count").agg(
+        F.count("*").alias("copies")
+    )
+
+
+def totals_without_retries(distinct: DataFrame, is_new: Column) -> DataFrame:
+    """`totals` that book each of the `distinct_movements` once, and only if it `is_new`.
 
-    `movements` counts those booked and `retries` the surplus.
+    `movements` counts those booked and `retries` the surplus messages.
     """
-    candidates = movements.select(
-        "timestamp", fingerprint("value").alias("fingerprint"), "name", "category", "count"
-    )
-    booked = _thinned_out(candidates).dropDuplicates(["timestamp", "fingerprint"])
-    # Every message received adds a line without amounts, by which the retries are counted.
-    lines = route(booked).unionByName(movements.select("name"), allowMissingColumns=True)
-    booked_count, received_count = F.count("stock"), F.count_if(F.isnull("stock"))
-    return lines.groupBy("name").agg(
-        *sums(LEDGER_TOTALS),
-        booked_count.alias("movements"),
-        (received_count - booked_count).alias("retries"),
+    booked = is_new.cast("int")
+    return (
+        route(distinct.withColumn("count", F.col("count") * booked))
+        .groupBy("name")
+        .agg(
+            *sums(LEDGER_TOTALS),
+            F.sum(booked).alias("movements"),
+            F.sum(F.col("copies") - booked).alias("retries"),
+        )
     )
 
 
@@ -104,18 +109,3 @@ def sliding_flows(
         .withColumn("window_start", F.col("window.start"))
         .select("name", "window_start", "movements", "inflow", "outflow")
     )
-
-
-def _thinned_out(rows: DataFrame) -> DataFrame:
-    """`rows` without the copies that lie in the same Arrow batch.
-
-    On a stream, Spark shuffles every duplicate before it drops any, so a storm of retries would
-    all go to one task. This is the reduction before the shuffle that it leaves out.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -4,8 +4,6 @@ The replays look sequential, but each is a running sum followed by another runni
 the movements of a busy item are shared among many tasks.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +32,8 @@ def floor_replay(changes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     The need lost so far is the deepest deficit that the unfloored stock has reached. A movement
     therefore falls short exactly when it takes that stock to a new low below zero.
     """
-    levels = _with_stock(changes, SEND_ORDER, chunk_rows)
+    chunked = sort_into_chunks(changes, ["name", *SEND_ORDER], chunk_rows)
+    levels = with_running(chunked, ["name"], stock=running_sum("change"))
     lows = with_running(levels, ["name"], low=running_min("stock").before_row())
     fell_short = F.col("stock") < F.least("low", F.lit(0))
     unmet = -F.least(F.min("stock"), F.lit(0))
@@ -46,23 +45,34 @@ def floor_replay(changes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     )
 
 
-def shortage_days(
+def replay_steps(
     changes: DataFrame, opening: DataFrame | None = None, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
-    """Replay `changes` into one row per item, day with movements, and `spell` on that day.
-
-    A spell begins with each movement that takes stock below zero and lasts until the next one;
-    spell 0 is the time before the first. A row tells where its spell stands at the end of the day:
-    the `stock`, the movement that opened the shortage, its `lowest_stock` and when it closed.
+    """`changes` sorted into chunks for a replay.
 
-    `opening` has at most one such row per item, from a day before the item's `changes`. The replay
-    goes on from there, without the movements that led up to it.
+    `opening` has at most one row of `closing_states` per item, from before the item's `changes`.
+    The replay goes on from there, without the movements that led up to it.
     """
     steps = changes.withColumns({"step": F.lit(0), "day": utc_date("timestamp")})
     if opening is not None:
-        steps = steps.unionByName(_steps_leading_to(opening))
-    levels = _with_stock(steps, [*SEND_ORDER, "step"], chunk_rows)
+        steps = steps.unionByName(_steps_leading_to(opening), allowMissingColumns=True)
+    return sort_into_chunks(steps, ["name", *SEND_ORDER, "step"], chunk_rows)
+
+
+def shortage_openers(steps: DataFrame) -> DataFrame:
+    """Those of some `replay_steps` that take their item's stock below zero."""
+    levels = with_running(steps, ["name"], stock=running_sum("change"))
+    return levels.where((F.col("stock") < 0) & (F.col("stock") >= F.col("change")))
+
 
+def shortage_days(steps: DataFrame) -> DataFrame:
+    """The `replay_steps` summed up in one row per item, day with movements, and `spell` that day.
+
+    A spell begins with each movement that takes stock below zero and lasts until the next one;
+    spell 0 is the time before the first. A row tells where its spell stands at the end of the day:
+    the `stock`, the movement that opened the shortage, its `lowest_stock` and when it closed.
+    """
+    levels = with_running(steps, ["name"], stock=running_sum("change"))
     stock = F.col("stock")
     was_short = stock - F.col("change") < 0
     opens, closes = ~was_short & (stock < 0), was_short & (stock >= 0)
@@ -102,11 +112,6 @@ def shortage_alerts(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_stock(changes: DataFrame, order: Sequence[str], chunk_rows: int) -> DataFrame:
-    chunked = sort_into_chunks(changes, ["name", *order], chunk_rows)
-    return with_running(chunked, ["name"], stock=running_sum("change"))
-
-
 def _steps_leading_to(opening: DataFrame) -> DataFrame:
     """Two changes that restore an item's state: down to its shortage's low, then to its stock."""
     short = F.col("stock") < 0

@@ -3,9 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from epitally.functions.dates import iso_date
 from epitally.operators import archive, decode, reports, silences, targets
-from epitally.operators.joins import broadcast_if_small
 from epitally.schemas import COUNTS, REPORT_FIELDS, Layout, typed
 from epitally.sinks.parquet import ParquetTable
 from epitally.sinks.table import KeyedTable
@@ -40,6 +41,10 @@ _SNAPSHOTS_LAYOUT = Layout(
     reports.PROVINCE_KEYS,
 )
 
+# A day shares its slice only with days eleven years away. Texts that are no date share a few.
+_DATE_SLICES = 4096
+_ODD_DATE_SLICES = 4
+
 
 def start_decoded_feed(
     log: MessageLog, folder: str, restart_dir: str, refresh: str = AS_FAST_AS_POSSIBLE
@@ -106,15 +111,21 @@ def start_latest_totals(
     """Serve daily totals in which a province's newer snapshot replaces its earlier one.
 
     Spark cannot chain two updating aggregates. The first, the newest snapshot per province and
-    date, is therefore kept in a table, from which each batch sums the dates that it touched.
+    date, is therefore kept in a table that is sliced by date. Each batch reads and sums only the
+    dates that it touched.
     """
-    snapshots = ParquetTable(log.spark, f"{restart_dir}/snapshots", _SNAPSHOTS_LAYOUT)
+    day = F.unix_date(iso_date(F.col("datetime")))
+    date_slice = F.pmod(F.coalesce(day, F.xxhash64("datetime") % _ODD_DATE_SLICES), _DATE_SLICES)
+    snapshots = ParquetTable(
+        log.spark, f"{restart_dir}/snapshots", _SNAPSHOTS_LAYOUT, slice_by=date_slice
+    )
 
     def serve(batch: DataFrame) -> None:
         with cached(batch) as changed:
-            snapshots.upsert(changed)
-            dates = broadcast_if_small(changed.select("datetime").distinct())
-            totals.upsert(reports.latest_daily_totals(snapshots.read(matching=dates)))
+            if slices := set(changed.agg(F.collect_set(date_slice)).first()[0]):
+                snapshots.upsert(changed)
+                dates = changed.select("datetime").distinct()
+                totals.upsert(reports.latest_daily_totals(snapshots.read(dates, slices)))
 
     newest = reports.counted_snapshots(decode.province_reports(log.stream()))
     return start_job(log.spark, restart_dir, refresh, newest=each_batch(newest, serve))

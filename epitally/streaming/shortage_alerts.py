@@ -1,66 +1,122 @@
 """Alerts for the stretches in which an item's running stock is below zero."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import utc_date
 from epitally.operators import decode, shortages
-from epitally.operators.joins import broadcast_if_small
-from epitally.operators.ordered import newest
-from epitally.schemas import Layout
+from epitally.schemas import SEND_ORDER, Layout
 from epitally.sinks.parquet import ParquetTable
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
 from epitally.storage import cached
-from epitally.streaming.runtime import EVERY_FIVE_SECONDS, Job, each_batch, start_job
+from epitally.streaming.runtime import EVERY_FIVE_SECONDS, Job, concurrently, each_batch, start_job
 
-_SHORTAGE = (
-    "partition BIGINT, offset BIGINT, opened_at TIMESTAMP, closed_at TIMESTAMP, lowest_stock BIGINT"
+_OPENER = "partition BIGINT, offset BIGINT, opened_at TIMESTAMP"
+ALERTS_LAYOUT = Layout(
+    f"name STRING, {_OPENER}, closed_at TIMESTAMP, lowest_stock BIGINT", ("partition", "offset")
 )
-ALERTS_LAYOUT = Layout(f"name STRING, {_SHORTAGE}", ("partition", "offset"))
-_CLOSINGS_LAYOUT = Layout(f"name STRING, day DATE, stock BIGINT, {_SHORTAGE}", ("name", "day"))
+
+# An item's stock and, if that is below zero, the shortage it is in.
+_STATE_FIELDS = ("stock", "partition", "offset", "opened_at", "lowest_stock")
+_STATE = f"state STRUCT<stock BIGINT, {_OPENER}, lowest_stock BIGINT>"
+_SENT = "timestamp TIMESTAMP, partition BIGINT, offset BIGINT"
+
+_ITEMS_LAYOUT = Layout(f"name STRING, newest STRUCT<{_SENT}>, {_STATE}", ("name",))
+_MORNINGS_LAYOUT = Layout(f"name STRING, day DATE, {_STATE}", ("name", "day"))
 _JOURNAL_LAYOUT = Layout(
-    "name STRING, day DATE, timestamp TIMESTAMP, partition BIGINT, offset BIGINT, change BIGINT",
-    ("name", "day", "partition", "offset"),
+    f"name STRING, day DATE, {_SENT}, change BIGINT", ("name", "day", "partition", "offset")
 )
 
 
 def start_shortage_alerts(
-    log: MessageLog, alerts: KeyedTable, restart_dir: str, refresh: str = EVERY_FIVE_SECONDS
+    log: MessageLog,
+    alerts: KeyedTable,
+    restart_dir: str,
+    refresh: str = EVERY_FIVE_SECONDS,
+    item_buckets: int = 2,
 ) -> Job:
     """Keep `alerts` equal to a replay of all movements so far in the order that they were sent.
 
-    A late movement can open, move or cancel any later alert of its item. The job therefore keeps a
-    journal of movements and each item's state at the close of each day, as tables rather than as
-    one task's state. A batch replays only the items that it touches, each from the start of the
-    earliest day that it touches.
+    An item whose movements come in order goes on from one row with its current state. A late
+    movement can open, move or cancel any later alert, so its item is replayed from the morning of
+    that day. For that the job keeps a journal of movements and each item's state every morning,
+    sliced by day and into `item_buckets`, which must stay the same for one `restart_dir`. Only the
+    slices of late items and their days are read, however long the history is.
     """
-    journal = ParquetTable(log.spark, f"{restart_dir}/journal", _JOURNAL_LAYOUT)
-    closings = ParquetTable(log.spark, f"{restart_dir}/closings", _CLOSINGS_LAYOUT)
+    keeper = _AlertKeeper(alerts, restart_dir, item_buckets)
+    changes = shortages.stock_changes(decode.named_movements(log.stream()))
+    output = each_batch(changes.withColumn("day", utc_date("timestamp")), keeper.take_in, "append")
+    return start_job(log.spark, restart_dir, refresh, alerts=output)
+
+
+class _AlertKeeper:
+    def __init__(self, alerts: KeyedTable, folder: str, buckets: int):
+        spark, daily = alerts.spark, _slice(F.col("day"), buckets)
+        self._alerts, self._buckets = alerts, buckets
+        self._items = ParquetTable(spark, f"{folder}/items", _ITEMS_LAYOUT)
+        self._journal = ParquetTable(spark, f"{folder}/movements", _JOURNAL_LAYOUT, slice_by=daily)
+        self._mornings = ParquetTable(spark, f"{folder}/mornings", _MORNINGS_LAYOUT, slice_by=daily)
 
-    def take_in(batch: DataFrame) -> None:
-        touched = batch.groupBy("name").agg(F.min("day").alias("from_day"))
+    def take_in(self, batch: DataFrame) -> None:
+        sent = F.struct(*SEND_ORDER)
+        touched = (
+            batch.groupBy("name")
+            .agg(F.min(sent).alias("first"), F.max(sent).alias("last"))
+            .join(self._items.read(), "name", "left")
+            .withColumn("is_late", (F.col("first") <= F.col("newest")).eqNullSafe(True))
+            .withColumn("from_day", utc_date("first.timestamp"))
+        )
+        first = _slice(F.col("from_day"), self._buckets)
+        last = _slice(utc_date("newest.timestamp"), self._buckets)
+        needed = F.when(F.col("is_late"), F.sequence(first, last, F.lit(self._buckets)))
         with cached(batch), cached(touched):
-            first_day = touched.agg(F.min("from_day")).first()[0]
-            if first_day is not None:
-                journal.upsert(batch)
-                # A plain bound on the day lets the scan skip the journal's older files.
-                recent = journal.read().where(F.col("day") >= first_day)
-                _replay(broadcast_if_small(touched), recent, closings, alerts)
+            listed = touched.select(F.explode_outer(needed)).distinct()
+            if slices := {number for (number,) in listed.collect()}:
+                self._replay(batch, touched, slices - {None})
+
+    def _replay(self, batch: DataFrame, touched: DataFrame, late_slices: set[int]) -> None:
+        """The items' own rows are written last: until then, a repeat sees what this call saw."""
+        late = touched.where("is_late").select("name", "from_day")
+
+        def since_then(table: ParquetTable) -> DataFrame:
+            rows = table.read(slices=late_slices).join(late, "name")
+            return rows.where(F.col("day") >= F.col("from_day")).drop("from_day")
+
+        known = since_then(self._journal).join(batch, ["partition", "offset"], "left_anti")
+        arrived = batch.withColumn("is_new", F.lit(True))
+        steps = shortages.replay_steps(
+            arrived.unionByName(known, allowMissingColumns=True),
+            _opening(touched, since_then(self._mornings)),
+        )
+        in_doubt = shortages.shortage_openers(steps.where(F.isnull("is_new")))
+
+        with cached(shortages.shortage_days(steps)) as days:
+            self._alerts.upsert(shortages.shortage_alerts(days), in_doubt if late_slices else None)
+            evenings = shortages.closing_states(days).withColumn("state", F.struct(*_STATE_FIELDS))
+            evening_before = F.lag("state").over(Window.partitionBy("name").orderBy("day"))
+            mornings = evenings.withColumn("state", evening_before).where(F.isnotnull("state"))
+            writes = partial(self._journal.upsert, batch), partial(self._mornings.upsert, mornings)
+            concurrently(self._alerts.spark, writes)
+            states = evenings.groupBy("name").agg(F.max_by("state", "day").alias("state"))
+            reached = touched.select("name", F.greatest("newest", "last").alias("newest"))
+            self._items.upsert(states.join(reached, "name"))
 
-    changes = shortages.stock_changes(decode.named_movements(log.stream()))
-    changes = changes.withColumn("day", utc_date("timestamp"))
-    return start_job(log.spark, restart_dir, refresh, alerts=each_batch(changes, take_in, "append"))
 
+def _slice(day: Column, buckets: int) -> Column:
+    return F.unix_date(day).cast("long") * buckets + F.pmod(F.xxhash64("name"), buckets)
 
-def _replay(items: DataFrame, journal: DataFrame, closings: KeyedTable, alerts: KeyedTable) -> None:
-    """Redo the alerts and closings of each item from its `from_day`. Earlier days are only read."""
-    from_day = F.col("from_day")
-    changes = journal.join(items, "name").where(F.col("day") >= from_day).drop("from_day")
-    settled = closings.read().join(items, "name").where(F.col("day") < from_day)
-    opening = newest(settled, ["name"], closings.columns[1:], order=["day"])
-    in_doubt = alerts.read().join(items, "name").where(utc_date("opened_at") >= from_day)
 
-    with cached(shortages.shortage_days(changes, opening)) as days:
-        alerts.upsert(shortages.shortage_alerts(days), replacing=in_doubt)
-        closings.upsert(shortages.closing_states(days))
+def _opening(touched: DataFrame, mornings: DataFrame) -> DataFrame:
+    """The state from which each item is replayed, dated no later than its first movement there."""
+    earliest = mornings.groupBy("name").agg(F.min_by("state", "day").alias("morning"))
+    eve = F.date_sub("from_day", 1)
+    day = F.when(F.col("is_late"), eve).otherwise(F.coalesce(utc_date("newest.timestamp"), eve))
+    return (
+        touched.join(earliest, "name", "left")
+        .select("name", day.alias("day"), F.coalesce("morning", "state").alias("state"))
+        .select("name", "day", "state.*")
+        .fillna({"stock": 0})
+    )

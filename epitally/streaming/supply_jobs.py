@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.dates import SECONDS_PER_DAY, period_number
 from epitally.operators import decode, ledger, offsets
 from epitally.schemas import LEDGER_LAYOUT, Layout
+from epitally.sinks.parquet import ParquetTable
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
+from epitally.storage import cached
 from epitally.streaming.runtime import (
     EVERY_FIVE_SECONDS,
     Job,
@@ -27,6 +30,10 @@ AUDIT_LAYOUT = Layout(
     "messages BIGINT",
     ("batch_id", "topic", "partition"),
 )
+_SEEN_LAYOUT = Layout(
+    "timestamp TIMESTAMP, fingerprint BINARY, batch_id BIGINT", ("timestamp", "fingerprint")
+)
+_ITEMS_LAYOUT = Layout(f"{COUNTED_LEDGER_LAYOUT.schema}, batch_id BIGINT", LEDGER_LAYOUT.keys)
 
 
 def start_running_ledger(
@@ -40,9 +47,31 @@ def start_running_ledger(
 def start_ledger_without_retries(
     log: MessageLog, table: KeyedTable, restart_dir: str, refresh: str = EVERY_FIVE_SECONDS
 ) -> Job:
-    """Keep each item's totals, booking a retried movement once, also across restarts."""
-    totals = ledger.totals_without_retries(decode.named_movements(log.stream()))
-    return start_job(log.spark, restart_dir, refresh, totals=upserted_into(table, totals))
+    """Keep each item's totals, booking a retried movement once, also across restarts.
+
+    A retry has its original's timestamp, so a batch is checked only against the fingerprints of its
+    own days. Fingerprints and totals note the batch that wrote them, which makes a replay harmless.
+    """
+    day = period_number("timestamp", SECONDS_PER_DAY)
+    seen = ParquetTable(log.spark, f"{restart_dir}/seen", _SEEN_LAYOUT, slice_by=day)
+    totals = ParquetTable(log.spark, f"{restart_dir}/items", _ITEMS_LAYOUT)
+
+    def book(batch: DataFrame, batch_id: int) -> None:
+        with cached(ledger.distinct_movements(batch)) as distinct:
+            days = set(distinct.agg(F.collect_set(day)).first()[0])
+            if not days:
+                return
+            earlier = seen.read(slices=days).where(F.col("batch_id") < batch_id)
+            with cached(distinct.join(earlier, seen.keys, "left")) as checked:
+                is_new = F.isnull("batch_id")
+                seen.upsert(checked.where(is_new).withColumn("batch_id", F.lit(batch_id)))
+                increments = ledger.totals_without_retries(checked, is_new)
+                with cached(_added_once(totals, increments, batch_id)) as moved:
+                    totals.upsert(moved)
+                    table.upsert(moved)
+
+    output = decode.named_movements(log.stream()).writeStream.foreachBatch(book)
+    return start_job(log.spark, restart_dir, refresh, movements=output)
 
 
 def start_flow_windows(
@@ -73,3 +102,15 @@ def start_offset_audit(
     positions = log.stream().select(*offsets.TOPIC_PARTITION, "offset")
     output = positions.writeStream.foreachBatch(record)
     return start_job(log.spark, restart_dir, refresh, audit=output)
+
+
+def _added_once(totals: KeyedTable, increments: DataFrame, batch_id: int) -> DataFrame:
+    """The items of `increments` with their stored totals added, unless those include the batch."""
+    stored = totals.read().select("name", F.struct("*").alias("stored"))
+    included = F.col("stored.batch_id").eqNullSafe(batch_id)
+    added = {
+        name: F.coalesce(f"stored.{name}", F.lit(0)) + F.when(included, 0).otherwise(F.col(name))
+        for name in increments.drop("name").columns
+    }
+    joined = increments.join(stored, "name", "left")
+    return joined.withColumns({**added, "batch_id": F.lit(batch_id)}).drop("stored")

@@ -27,6 +27,10 @@ def changes():
     )
 
 
+def days_of(changes, opening=None):
+    return shortages.shortage_days(shortages.replay_steps(changes, opening, chunk_rows=5))
+
+
 def alerts_by_loop(changes):
     stocks, alerts = {}, []
     for name, timestamp, partition, offset, change in changes:
@@ -52,16 +56,16 @@ def test_floor_replay(spark, changes):
 
 
 def test_alerts(spark, changes):
-    days = shortages.shortage_days(frame(spark, changes, SCHEMA), chunk_rows=5)
+    days = days_of(frame(spark, changes, SCHEMA))
     assert rows(shortages.shortage_alerts(days)) == alerts_by_loop(changes)
 
 
 def test_a_replay_from_a_closing_state_finds_all_alerts_not_yet_closed(spark, changes):
     everything, cut = frame(spark, changes, SCHEMA), at(days=5)
-    closings = shortages.closing_states(shortages.shortage_days(everything))
+    closings = shortages.closing_states(days_of(everything))
     opening = newest(closings.where(F.col("day") < day(5)), ["name"], closings.columns[1:], ["day"])
     later = everything.where(F.col("timestamp") >= cut)
-    days = shortages.shortage_days(later, opening, chunk_rows=5)
+    days = days_of(later, opening)
 
     expected = [alert for alert in alerts_by_loop(changes) if (alert[4] or cut) >= cut]
     assert any(alert[3] < cut for alert in expected)
