@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.operators import series
+from epitally.operators import cities, series, surveillance
 from epitally.plans import inputs
 from epitally.plans.workspace import Workspace
 from epitally.schemas import SEND_ORDER
 from epitally.sinks import loads
+from epitally.sources.capture import Capture
 
 
 def province_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +55,21 @@ def province_outbreak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_case_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's runs of consecutive days without new cases."""
     return series.zero_case_streaks(inputs.series(spark, data_dir))
+
+
+def province_rates_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's cases and deaths per 100,000 residents, set against the national level."""
+    register = Capture(spark, data_dir).province_population()
+    return surveillance.rates_per_capita(inputs.series(spark, data_dir), register)
+
+
+def outbreak_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of provinces and cities, flagged where new cases far exceed the recent past."""
+    of_cities = cities.new_cases(inputs.cities(spark, data_dir))
+    days = surveillance.daily_cases(inputs.series(spark, data_dir), of_cities)
+    return surveillance.outbreak_signals(days)
+
+
+def outcome_delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long deaths and recoveries lag behind cases, and their rates corrected for that."""
+    return surveillance.outcome_delays(inputs.series(spark, data_dir))

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.operators import decode, inventory, ledger, offsets, shortages, sketches, supply_audit
+from epitally.operators import (
+    decode,
+    inventory,
+    ledger,
+    lots,
+    offsets,
+    shortages,
+    sketches,
+    supply_audit,
+)
 from epitally.plans import inputs
 from epitally.plans.workspace import Workspace
 from epitally.schemas import LEDGER_GROUP, LEDGER_LAYOUT, OFFSETS_LAYOUT
@@ -95,6 +104,11 @@ def stock_floor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortages.floor_replay(shortages.stock_changes(inputs.named_movements(spark, data_dir)))
 
 
+def stock_lot_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which movements used each lot, first in first out, what is left and what is still owed."""
+    return lots.trace_lots(inputs.named_movements(spark, data_dir))
+
+
 def supply_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much supply was bought, allocated and donated, per week and unit of measure."""
     return inventory.source_mix(inputs.named_movements(spark, data_dir))

@@ -51,6 +51,7 @@ CATEGORIES = (PURCHASED, ALLOCATED, DONATED, CONSUMED, DEMANDED)
 SUPPLY_TOPIC = "supplies"
 LEDGER_GROUP = "ledger"
 
+MOVEMENT_FIELDS = ("name", "from", "count")
 LEDGER_TOTALS = (*(category.column for category in CATEGORIES), "stock")
 
 
@@ -73,3 +74,5 @@ OFFSETS_LAYOUT = Layout(
     "topic STRING, partition BIGINT, groupid STRING, offset BIGINT",
     ("topic", "partition", "groupid"),
 )
+
+POPULATION_LAYOUT = Layout("locationId BIGINT, population BIGINT", ("locationId",))

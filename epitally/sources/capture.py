@@ -5,18 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally import storage
 from epitally.operators.targets import PROVINCES
-from epitally.schemas import LEDGER_LAYOUT, OFFSETS_LAYOUT, Layout
+from epitally.schemas import LEDGER_LAYOUT, OFFSETS_LAYOUT, POPULATION_LAYOUT, Layout
 from epitally.sources.logs import ParquetLog
 
 REPORT_LOG = "report_log"
 SUPPLY_LOG = "supply_log"
 
-# Spark cuts files no finer than this, though so much compressed JSON takes seconds to parse.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 1 << 20
-
 
 @dataclass(frozen=True)
 class Capture:
@@ -27,14 +22,13 @@ class Capture:
 
     @property
     def reports(self) -> ParquetLog:
-        return self._log_to_decode(REPORT_LOG)
+        return self.log(REPORT_LOG)
 
     @property
     def supplies(self) -> ParquetLog:
-        return self._log_to_decode(SUPPLY_LOG)
+        return self.log(SUPPLY_LOG)
 
     def log(self, log_name: str) -> ParquetLog:
-        """A log as it lies in its files, for work that does not parse payloads."""
         return ParquetLog(self.spark, self._path(log_name))
 
     def all_messages(self) -> DataFrame:
@@ -54,17 +48,11 @@ class Capture:
     def stored_provinces(self) -> DataFrame:
         return self._stored("stored_provinces", PROVINCES.layout)
 
+    def province_population(self) -> DataFrame:
+        return self._stored("province_population", POPULATION_LAYOUT)
+
     def _stored(self, table: str, layout: Layout) -> DataFrame:
         return self.spark.read.schema(layout.schema).parquet(self._path(table))
 
-    def _log_to_decode(self, log_name: str) -> ParquetLog:
-        """A log that would leave most cores idle is spread over them. A large one never is."""
-        path = self._path(log_name)
-        cores = self.spark.sparkContext.defaultParallelism
-        size = storage.size_in_bytes(self.spark, path)
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        splits = max(1, size // _SMALLEST_SPLIT_BYTES)
-        return ParquetLog(self.spark, path, spread_over=tasks if tasks > 2 * splits else None)
-
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

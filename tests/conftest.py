@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.extraJavaOptions": " ".join(java_options),
-            # On a local disk the default manager starts several processes for every file.
+            # On a local disk the default manager runs several shell commands for every file.
             "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Results are defined in UTC, so the tests run in a zone that is far from it.
@@ -45,6 +45,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -62,6 +62,7 @@ def write(folder: Path) -> str:
             for date in ("2023-12-01", "2024-01-02", "2024-01-03")
             for location, name in ((100, "P100"), (200, None), (900, "gone"))
         ],
+        province_population=[(100, "P100", 7000), (200, None, 3), (300, "P", 0), (400, "P", None)],
     )
 
 

@@ -46,6 +46,9 @@ _CAPTURE = {
         {"datetime": _TEXT, "locationId": _LONG, "provinceShortName": _TEXT}
         | dict.fromkeys(COUNTS, pa.int32())
     ),
+    "province_population": pa.schema(
+        {"locationId": _LONG, "provinceShortName": _TEXT, "population": _LONG}
+    ),
 }
 
 
@@ -147,6 +150,33 @@ class FailingOnce(ParquetTable):
             raise OSError("storage went away")
 
 
+def state_rows(spark, job) -> int:
+    """The rows that the last query of a job has left in the state of all its aggregates."""
+    query = job.queries[-1]
+    folder = query._jsq.streamingQuery().resolvedCheckpointRoot()
+    operators = range(len(query.lastProgress.stateOperators))
+    return sum(spark.read.load(folder, "statestore", operatorId=one).count() for one in operators)
+
+
+def records_read(spark, action) -> int:
+    """The records that Spark's tasks read while `action` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        defaults = (getattr(store, f"stageList$default${n}")() for n in range(2, 6))
+        stages, found = store.stageList(None, *defaults).take(300).iterator(), {}
+        while stages.hasNext():
+            stage = stages.next()
+            found[stage.stageId()] = stage.inputRecords()
+        return found
+
+    last_before = max(by_stage())
+    action()
+    return sum(records for stage, records in by_stage().items() if stage > last_before)
+
+
 def in_order(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC."""
     return list(zip(*_in_utc(result).to_pydict().values(), strict=True))
