@@ -1,38 +1,31 @@
-"""The command line: run the two services, watch their feeds, or run a named query."""
+"""The command line: run the two services, look after their tables, or run a named query."""
 
 import argparse
 import inspect
 import os
+from collections import defaultdict
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from epitally.operators import offsets, targets
-from epitally.operators.quarantine import REJECTS_LAYOUT
+from epitally.operators import offsets, repairs, targets
 from epitally.plans.catalog import named_queries
-from epitally.schemas import LEDGER_GROUP, LEDGER_LAYOUT, OFFSETS_LAYOUT
+from epitally.schemas import LEDGER_GROUP
 from epitally.session import build_session
-from epitally.sinks.jdbc import Database, JdbcTable
-from epitally.sinks.parquet import ParquetTable
-from epitally.sinks.table import KeyedTable
+from epitally.sinks.installation import LAYOUTS, Installation
+from epitally.sinks.jdbc import Database
+from epitally.sinks.views import Printed
 from epitally.sources.logs import KafkaLog, MessageLog, ParquetLog
-from epitally.streaming import monitor, runtime
+from epitally.streaming import monitor, runtime, supply_upkeep
 from epitally.streaming.report_service import start_report_service
 from epitally.streaming.supply_service import start_supply_service
 
-# Arguments show in process lists, so the database password comes from the environment.
+# Other users can see arguments, so the database password comes from the environment.
 PASSWORD_VARIABLE = "EPITALLY_JDBC_PASSWORD"
 
 _KAFKA = "kafka://"
 _LOG_HELP = f"a folder of Parquet files, or {_KAFKA}HOST:PORT[,...]/TOPIC"
-_TARGETS = {target.name: target for target in (*targets.DASHBOARD, targets.CITIES)}
-_LAYOUTS = {
-    **{name: target.layout for name, target in _TARGETS.items()},
-    "ledger": LEDGER_LAYOUT,
-    "offsets": OFFSETS_LAYOUT,
-    "report_rejects": REJECTS_LAYOUT,
-    "supply_rejects": REJECTS_LAYOUT,
-}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -41,9 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_reports(args: argparse.Namespace) -> None:
-    spark = build_session("epitally reports")
-    tables = {_TARGETS[name]: _table(spark, args, name) for name in args.targets}
-    log, rejects = _log(spark, args, args.source), _table(spark, args, "report_rejects")
+    site = _installation(args)
+    tables = {targets.BY_NAME[role]: site.table(role) for role in args.targets}
+    if args.rows:
+        tables = {target: monitor.printed(target, one, args.rows) for target, one in tables.items()}
+    log, rejects = _log(site.spark, args, args.source), site.table("report_rejects")
     with start_report_service(
         log, tables, rejects, args.restart_dir, args.refresh, args.strict
     ) as job:
@@ -51,13 +46,13 @@ def _run_reports(args: argparse.Namespace) -> None:
 
 
 def _run_supplies(args: argparse.Namespace) -> None:
-    spark = build_session("epitally supplies")
+    site = _installation(args)
     with start_supply_service(
-        _log(spark, args, args.source),
+        _log(site.spark, args, args.source),
         args.group,
-        _table(spark, args, "ledger"),
-        _table(spark, args, "offsets"),
-        _table(spark, args, "supply_rejects"),
+        Printed(site.table("ledger"), args.rows) if args.rows else site.table("ledger"),
+        site.table("offsets"),
+        site.table("supply_rejects"),
         args.restart_dir,
         args.refresh,
         args.missing,
@@ -66,24 +61,46 @@ def _run_supplies(args: argparse.Namespace) -> None:
         job.wait()
 
 
+def _rewind(args: argparse.Namespace) -> None:
+    site = _installation(args)
+    log, tables = _log(site.spark, args, args.source), map(site.table, ("ledger", "offsets"))
+    supply_upkeep.rewind_ledger(log, args.group, args.to, *tables, args.restart_dir)
+
+
+def _redrive(args: argparse.Namespace) -> None:
+    tables = map(_installation(args).table, ("supply_rejects", "ledger", "redriven"))
+    corrections = {**repairs.CATEGORY_CORRECTIONS, **dict(args.correction)}
+    supply_upkeep.redrive(*tables, args.restart_dir, corrections)
+
+
 def _run_monitor(args: argparse.Namespace) -> None:
     spark = build_session("epitally monitor")
     reports, supplies = _log(spark, args, args.reports), _log(spark, args, args.supplies)
-    activity = ParquetTable(spark, f"{args.restart_dir}/activity", monitor.ACTIVITY_LAYOUT)
     with monitor.start_console_monitor(
-        reports, supplies, activity, args.restart_dir, args.refresh, args.rows
+        reports, supplies, args.restart_dir, args.refresh, args.rows
     ) as job:
         job.wait()
 
 
 def _create_tables(args: argparse.Namespace) -> None:
-    spark = build_session("epitally create-tables")
-    for name in args.names:
-        JdbcTable(spark, _database(args), name, _LAYOUTS[name]).create()
+    site = _installation(args)
+    if not isinstance(site.home, Database):
+        raise SystemExit("tables in a folder are made by their first write")
+    for role in args.roles:
+        site.stored(role).create()
+
+
+def _list_expired(args: argparse.Namespace) -> None:
+    site = _installation(args)
+    if isinstance(site.home, Database):
+        raise SystemExit("tables in a database have no folders")
+    for role in LAYOUTS:
+        for folder in site.stored(role).expired_folders():
+            print(folder)
 
 
 def _show_table(args: argparse.Namespace) -> None:
-    table = _table(build_session("epitally show"), args, args.name)
+    table = _installation(args).stored(args.role)
     table.read().orderBy(*table.keys).show(args.rows, truncate=False)
 
 
@@ -108,17 +125,25 @@ def _log(spark: SparkSession, args: argparse.Namespace, address: str) -> Message
     return KafkaLog(spark, servers, topic, options)
 
 
-def _table(spark: SparkSession, args: argparse.Namespace, name: str) -> KeyedTable:
-    if args.tables.startswith("jdbc:"):
-        return JdbcTable(spark, _database(args), name, _LAYOUTS[name])
-    return ParquetTable(spark, f"{args.tables}/{name}", _LAYOUTS[name])
-
-
-def _database(args: argparse.Namespace) -> Database:
-    options = dict(args.jdbc_option)
+def _installation(args: argparse.Namespace) -> Installation:
+    home, options = args.tables, dict(args.jdbc_option)
     if PASSWORD_VARIABLE in os.environ:
         options["password"] = os.environ[PASSWORD_VARIABLE]
-    return Database(args.tables, options)
+    if home.startswith("jdbc:"):
+        home = Database(home, options, args.connections, args.key_length)
+    column_names, read_splits = defaultdict(dict), defaultdict(list)
+    for column, own_name in args.column:
+        role, _, name = column.partition(".")
+        column_names[role][name] = own_name
+    for role, condition in args.read_split:
+        read_splits[role].append(condition)
+    spark = build_session(f"epitally {args.command}")
+    return Installation(spark, home, dict(args.table), column_names, read_splits)
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
 def _option(text: str) -> tuple[str, str]:
@@ -128,34 +153,53 @@ def _option(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _add_pairs(sub: argparse.ArgumentParser, flag: str, shape: str, summary: str) -> None:
+    sub.add_argument(flag, type=_option, action="append", default=[], metavar=shape, help=summary)
+
+
+def _add_table_arguments(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--tables", required=True, help="a folder, or a JDBC address")
+    _add_pairs(sub, "--table", "ROLE=NAME", f"a table's own name; roles: {', '.join(LAYOUTS)}")
+    _add_pairs(sub, "--column", "ROLE.COLUMN=NAME", "a table's own name for a column")
+    _add_pairs(sub, "--jdbc-option", "NAME=VALUE", f"for the password, set {PASSWORD_VARIABLE}")
+    _add_pairs(sub, "--read-split", "ROLE=SQL", "conditions that divide a table among read tasks")
+    sub.add_argument("--connections", type=int, default=Database.connections, help="write tasks")
+    sub.add_argument("--key-length", type=int, default=Database.key_length, help="of a text key")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="epitally", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    options = {"type": _option, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    commands = parser.add_subparsers(required=True, dest="command", metavar="COMMAND")
 
-    def command(name, run, summary, *, tables=False, refresh=None, rows=False):
+    def command(name, run, summary, *, tables=False, logs=(), refresh=None, rows=None):
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
+        for log in logs:
+            sub.add_argument(log, help=_LOG_HELP)
+        if logs:
+            _add_pairs(sub, "--source-option", "NAME=VALUE", "passed to Spark's source")
         if tables:
-            sub.add_argument("--tables", required=True, help="a folder, or a JDBC address")
-            sub.add_argument("--jdbc-option", **options, help=f"password: set {PASSWORD_VARIABLE}")
+            _add_table_arguments(sub)
         if refresh:
             sub.add_argument("--restart-dir", required=True, help="keeps progress and state")
             sub.add_argument("--refresh", default=refresh, help=f"an interval, or {runtime.DRAIN}")
-            sub.add_argument("--source-option", **options, help="passed to Spark's source")
-        if rows:
-            sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
+        if rows is not None:
+            sub.add_argument("--rows", type=int, default=rows, help="how many rows to print")
         return sub
 
     def service(name, run, summary, refresh):
-        sub = command(name, run, summary, tables=True, refresh=refresh)
-        sub.add_argument("source", help=_LOG_HELP)
+        sub = command(name, run, summary, tables=True, logs=["source"], refresh=refresh, rows=0)
         sub.add_argument("--strict", action="store_true", help="fail on a bad message")
         return sub
 
+    def upkeep(name, run, summary, logs=()):
+        sub = command(name, run, summary, tables=True, logs=logs)
+        sub.add_argument("--restart-dir", required=True, help="that of the stopped supply service")
+        return sub
+
     sub = service("reports", _run_reports, "serve case reports", runtime.AS_FAST_AS_POSSIBLE)
     dashboard = [target.name for target in targets.DASHBOARD]
-    sub.add_argument("--targets", nargs="+", choices=_TARGETS, default=dashboard)
+    sub.add_argument("--targets", nargs="+", choices=targets.BY_NAME, default=dashboard)
 
     sub = service("supplies", _run_supplies, "keep the supply ledger", runtime.EVERY_FIVE_SECONDS)
     sub.add_argument("--group", default=LEDGER_GROUP, help="the consumer group")
@@ -166,19 +210,25 @@ def _parser() -> argparse.ArgumentParser:
         help="where a partition without a stored offset starts",
     )
 
-    sub = command(
-        "monitor", _run_monitor, "watch both feeds", refresh=runtime.EVERY_FIVE_SECONDS, rows=True
-    )
-    sub.add_argument("reports", help=_LOG_HELP)
-    sub.add_argument("supplies", help=_LOG_HELP)
+    sub = upkeep("rewind", _rewind, "move the ledger and its offsets back", logs=["source"])
+    sub.add_argument("--group", default=LEDGER_GROUP, help="the consumer group")
+    sub.add_argument("--to", type=_instant, required=True, help="an ISO time, by default in UTC")
+
+    sub = upkeep("redrive", _redrive, "repair and book rejected movements")
+    _add_pairs(sub, "--correction", "WRONG=RIGHT", "a further label for a category")
+
+    feeds, often = ["reports", "supplies"], runtime.EVERY_FIVE_SECONDS
+    command("monitor", _run_monitor, "watch both feeds", logs=feeds, refresh=often, rows=20)
 
     sub = command("create-tables", _create_tables, "create tables in a database", tables=True)
-    sub.add_argument("names", nargs="+", choices=_LAYOUTS)
+    sub.add_argument("roles", nargs="+", choices=LAYOUTS)
+
+    command("expired", _list_expired, "list the folders that no table needs", tables=True)
 
-    sub = command("show", _show_table, "print a serving table", tables=True, rows=True)
-    sub.add_argument("name", choices=_LAYOUTS)
+    sub = command("show", _show_table, "print a serving table", tables=True, rows=20)
+    sub.add_argument("role", choices=LAYOUTS)
 
-    sub = command("query", _run_query, "run a named query over a capture", rows=True)
+    sub = command("query", _run_query, "run a named query over a capture", rows=20)
     sub.add_argument("name", choices=named_queries(), metavar="NAME")
     sub.add_argument("data_dir", help="the capture's folder")
     sub.add_argument("--output", help="a new folder for the result as Parquet")

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions import payload
+from epitally.operators.merge import is_too_long
 from epitally.schemas import (
     CATEGORIES,
     COUNTS,
     ENVELOPE,
     IMPORTED_LABEL,
     INCREMENTS,
+    MOVEMENT_FIELDS,
     PLACE_IDS,
     PLACE_NAMES,
     REPORT_DETAILS,
@@ -77,6 +79,13 @@ def inspect_movements(log: DataFrame, categories: Sequence[Category] = CATEGORIE
 
     The reason is empty, malformed, bad_count, bad_category or null.
     """
+    return inspect_sent_movements(_parse(log, MOVEMENT_FIELDS), categories)
+
+
+def inspect_sent_movements(
+    parsed: DataFrame, categories: Sequence[Category] = CATEGORIES
+) -> DataFrame:
+    """`inspect_movements` for messages whose `payload.object_fields` are already in `sent`."""
     category = F.col("sent.from")
     known = category.isNotNull() & category.isin([c.label for c in categories])
     reason = (
@@ -84,8 +93,8 @@ def inspect_movements(log: DataFrame, categories: Sequence[Category] = CATEGORIE
         .when(~payload.is_number("sent.count"), "bad_count")
         .when(~known, "bad_category")
     )
-    return _parse(log, ("name", "from", "count")).select(
-        *log.columns,
+    return parsed.select(
+        *parsed.drop("sent").columns,
         "sent.name",
         category.alias("category"),
         F.col("sent.count").try_cast("int").alias("count"),
@@ -93,9 +102,10 @@ def inspect_movements(log: DataFrame, categories: Sequence[Category] = CATEGORIE
     )
 
 
-def inspect_names(inspected_movements: DataFrame) -> DataFrame:
-    """Give the reason null_key to valid movements that name no item."""
-    return with_reason(inspected_movements, F.isnull("name"), "null_key")
+def inspect_names(inspected_movements: DataFrame, key_length: int | None = None) -> DataFrame:
+    """Give valid movements the reason null_key or long_key if a ledger cannot hold their name."""
+    named = with_reason(inspected_movements, F.isnull("name"), "null_key")
+    return with_reason(named, is_too_long(F.col("name"), key_length), "long_key")
 
 
 def with_reason(inspected: DataFrame, condition: Column, reason: str) -> DataFrame:

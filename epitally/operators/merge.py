@@ -14,6 +14,13 @@ def has_null(names: Sequence[str]) -> Column:
     return missing
 
 
+def is_too_long(key: Column, key_length: int | None) -> Column:
+    """Whether a text exceeds a database column, where some count a rare character as two."""
+    if key_length is None:
+        return F.lit(False)
+    return F.octet_length(F.encode(key, "UTF-16BE")) > 2 * key_length
+
+
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`rows` unchanged, except that reading a null key fails the job.
 

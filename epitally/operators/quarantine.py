@@ -1,10 +1,4 @@
-"""Carrying rejected messages through a service's aggregate, as groups of their own.
-
-A stream cannot be split without reading and parsing it once per branch, and a second query would
-advance at its own pace. This way each message is parsed once, and no progress is saved before the
-rejects that it passes over are stored. The price is that they stay in the aggregate's state. Where
-much of a feed is bad, run the service without a rejects table, beside a `start_quarantine` job.
-"""
+"""Rejected messages, which travel beside decoded rows in a column of their own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +8,12 @@ from epitally.schemas import ENVELOPE, ENVELOPE_SCHEMA, Layout
 REJECTED = "rejected"
 REJECTS_LAYOUT = Layout(f"{ENVELOPE_SCHEMA}, reason STRING", ("topic", "partition", "offset"))
 
+# The supply rejects that have since been repaired and booked, and what they were booked as.
+REDRIVEN_LAYOUT = Layout(
+    "topic STRING, partition BIGINT, offset BIGINT, name STRING, category STRING, count INT",
+    REJECTS_LAYOUT.keys,
+)
+
 
 def pack(inspected: DataFrame) -> DataFrame:
     """Add `REJECTED`: the envelope, bytes and reason of a message that has a reason, else null."""

@@ -20,9 +20,9 @@ def report_level() -> Column:
 def message_records(inspected: DataFrame) -> DataFrame:
     """A row for each valid report and one for each message with a reason, told apart by `level`.
 
-    A report with a bad history or a null key is valid, so it gets both.
+    A report with a bad history or an unusable key is valid, so it gets both.
     """
-    is_valid = F.isnull("reason") | F.col("reason").isin("bad_history", "null_key")
+    is_valid = F.isnull("reason") | F.col("reason").isin("bad_history", "null_key", "long_key")
     levels = F.array(F.when(is_valid, report_level()), F.when(F.isnotnull("reason"), REJECTED))
     return (
         quarantine.pack(inspected)

@@ -1,18 +1,19 @@
-"""The serving tables of the report feed, computed together in one pass.
+"""The serving tables of the report feed.
 
-Separate streaming queries would each read and parse the whole feed. Here every record is labelled
-with the targets that it feeds, and a single aggregate, grouped by that label, keeps them all.
+`target_records` decodes each message once into the typed records that some tables need, and
+`target_results` computes all those tables from the records, labelling each row with its table.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from epitally.functions.measures import sums
 from epitally.operators import decode
-from epitally.operators.merge import has_null
+from epitally.operators.merge import has_null, is_too_long
 from epitally.operators.quarantine import REJECTED
 from epitally.operators.records import (
     CITY,
@@ -30,7 +31,8 @@ from epitally.schemas import COUNTS, IMPORTED_LABEL, PLACE_IDS, SEND_ORDER, TREN
 class Target:
     """A serving table over the records of one `level`, or over those of one `city_name`.
 
-    Per value of `keys` it holds the sums of `summed` and the newest record's `latest` columns.
+    Per value of `keys` it holds one of three things: the sums of `summed`, the newest record's
+    `latest` columns, or the `copied` columns of records that their keys identify.
     """
 
     name: str
@@ -38,17 +40,21 @@ class Target:
     keys: tuple[str, ...]
     summed: tuple[str, ...] = ()
     latest: tuple[str, ...] = ()
+    copied: tuple[str, ...] = ()
     city_name: str | None = None
 
     @property
-    def layout(self) -> Layout:
-        def sql_type(column: str) -> str:
-            if column in self.summed or column in PLACE_IDS:
-                return "BIGINT"
-            return "INT" if column in decode.ENTRY_MEASURES else "STRING"
+    def values(self) -> tuple[str, ...]:
+        return self.summed or self.latest or self.copied
+
+    @property
+    def text_keys(self) -> list[str]:
+        return [key for key in self.keys if self._sql_type(key) == "STRING"]
 
-        columns = (*self.keys, *self.latest, *self.summed)
-        return Layout(", ".join(f"{name} {sql_type(name)}" for name in columns), self.keys)
+    @property
+    def layout(self) -> Layout:
+        columns = (f"{name} {self._sql_type(name)}" for name in (*self.keys, *self.values))
+        return Layout(", ".join(columns), self.keys)
 
     def takes(self, level: Column) -> Column:
         """Whether a record of that level feeds this target."""
@@ -56,11 +62,19 @@ class Target:
             return level == self.level
         return (level == self.level) & (F.col("cityName") == self.city_name)
 
-    def rows(self, results: DataFrame) -> DataFrame:
-        """This target's part of `target_results`."""
-        return results.where(F.col("target") == self.name).select(
-            *self.keys, *(f"latest.{name}" for name in self.latest), *self.summed
-        )
+    def rows(self, results: DataFrame, key_length: int | None = None) -> DataFrame:
+        """This target's part of `target_results`, without keys that are null or too long."""
+        kind = "summed" if self.summed else "latest" if self.latest else "copied"
+        own = results.where((F.col("target") == self.name) & ~has_null(self.keys))
+        for key in self.text_keys:
+            own = own.where(~is_too_long(F.col(key), key_length))
+        own = own.select(*self.keys, *(f"{kind}.{name}" for name in self.values))
+        return own.distinct() if self.copied else own
+
+    def _sql_type(self, column: str) -> str:
+        if column in (*self.summed, *PLACE_IDS, "partition", "offset"):
+            return "BIGINT"
+        return "INT" if column in decode.ENTRY_MEASURES else "STRING"
 
 
 TOTALS = Target("totals", PROVINCE, ("datetime",), summed=COUNTS)
@@ -75,45 +89,58 @@ CITIES = Target(
     ("datetime", "pid", "cityName"),
     latest=("provinceShortName", "locationId", *COUNTS),
 )
+SNAPSHOTS = Target(
+    "snapshots", PROVINCE, ("partition", "offset"), copied=(*PROVINCE_KEYS, *PROVINCE_VALUES)
+)
 
 DASHBOARD = (TOTALS, PROVINCES, TREND, IMPORTED)
+BY_NAME = {target.name: target for target in (*DASHBOARD, CITIES, SNAPSHOTS)}
 
 
-def target_results(
-    log: DataFrame, targets: Sequence[Target], strict: bool = False, keep_rejects: bool = False
+def target_records(
+    log: DataFrame,
+    targets: Sequence[Target],
+    strict: bool = False,
+    keep_rejects: bool = True,
+    key_length: int | None = None,
 ) -> DataFrame:
-    """The rows of all `targets` over a log or stream, labelled by `target`; see `Target.rows`.
-
-    Groups with a null key are included. With `keep_rejects`, so are the `report_rejects`, each once
-    and labelled `REJECTED`; see `quarantine.unpack`.
-    """
-    records = message_records(_inspect(log, targets, strict))
+    """The records that feed `targets`, with only the columns they use, and the `report_rejects`."""
+    records = message_records(_inspect(log, targets, strict, key_length))
     if any(target.level == HISTORY for target in targets):
         records = with_entry_records(records)
+    wanted = (F.col("level") == REJECTED) & F.lit(keep_rejects)
+    for target in targets:
+        wanted |= target.takes(F.col("level"))
+    columns = _union((*t.keys, *t.values, *(SEND_ORDER if t.latest else ())) for t in targets)
+    return records.where(wanted).select(*_union([("level", "cityName", REJECTED), columns]))
+
+
+def target_results(records: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """The rows of all `targets` over `target_records`, labelled by `target`; see `Target.rows`.
+
+    Sums are one hash aggregate and newest records another aggregate. Copied records and rejects,
+    which are labelled `REJECTED`, pass by both: on a stream they leave nothing in the state.
+    """
 
-    def only_for(users: Iterable[Target], value: Column) -> Column:
-        return F.when(F.col("target").isin([target.name for target in users]), value)
-
-    level = F.col("level")
-    labels = [F.when(target.takes(level), target.name) for target in targets]
-    keys = [
-        only_for((t for t in targets if key in t.keys), F.col(key)).alias(key)
-        for key in _union(target.keys for target in targets)
-    ]
-    if keep_rejects:
-        labels.append(F.when(level == REJECTED, REJECTED))
-        keys.append(F.col(REJECTED))
-
-    measures = sums(_union(target.summed for target in targets))
-    if latest := _union(target.latest for target in targets):
-        sent = only_for((t for t in targets if t.latest), F.struct(*SEND_ORDER))
-        measures.append(F.max_by(F.struct(*latest), sent).alias("latest"))
-    return (
-        records.withColumn("target", F.explode(F.array(*labels)))
-        .where(F.isnotnull("target"))
-        .groupBy("target", *keys)
-        .agg(*measures)
-    )
+    def grouped(some: Sequence[Target]) -> GroupedData:
+        keys = []
+        for key in _union(target.keys for target in some):
+            users = [target.name for target in some if key in target.keys]
+            keys.append(F.when(F.col("target").isin(users), F.col(key)).alias(key))
+        return _labelled(records, some).groupBy("target", *keys)
+
+    rejects = records.where(F.col("level") == REJECTED)
+    parts = [rejects.select(F.col("level").alias("target"), REJECTED)]
+    if summing := [target for target in targets if target.summed]:
+        totals = grouped(summing).agg(F.struct(*sums(_values(summing))).alias("summed"))
+        parts.append(totals)
+    if replacing := [target for target in targets if target.latest]:
+        newest = F.max_by(F.struct(*_values(replacing)), F.struct(*SEND_ORDER))
+        parts.append(grouped(replacing).agg(newest.alias("latest")))
+    if copying := [target for target in targets if target.copied]:
+        keys, values = _union(target.keys for target in copying), F.struct(*_values(copying))
+        parts.append(_labelled(records, copying).select("target", *keys, values.alias("copied")))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def report_rejects(log: DataFrame, targets: Sequence[Target] = DASHBOARD) -> DataFrame:
@@ -124,20 +151,39 @@ def report_rejects(log: DataFrame, targets: Sequence[Target] = DASHBOARD) -> Dat
     return decode.rejects(_inspect(log, targets))
 
 
-def _inspect(log: DataFrame, targets: Sequence[Target], strict: bool = False) -> DataFrame:
+def _labelled(records: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    labels = [F.when(target.takes(F.col("level")), target.name) for target in targets]
+    return records.withColumn("target", F.explode(F.array(*labels))).where(F.isnotnull("target"))
+
+
+def _inspect(
+    log: DataFrame, targets: Sequence[Target], strict: bool = False, key_length: int | None = None
+) -> DataFrame:
     inspected = decode.inspect_reports(log)
     if strict or any(target.level == HISTORY for target in targets):
         inspected = decode.inspect_histories(inspected)
     if strict:
         inspected = decode.fail_on_bad(inspected)
 
-    unservable = F.lit(False)
-    for target in targets:
-        if target.level == HISTORY:
-            unservable |= F.exists("history.dateId", F.isnull)
-        else:
-            unservable |= target.takes(report_level()) & has_null(target.keys)
-    return decode.with_reason(inspected, unservable, "null_key")
+    def any_key(test: Callable[[Column], Column]) -> Column:
+        found = F.lit(False)
+        for target in targets:
+            for key in target.text_keys:
+                if target.level == HISTORY:
+                    found |= F.exists(f"history.{key}", lambda value: test(value))
+                else:
+                    found |= target.takes(report_level()) & test(F.col(key))
+        return found
+
+    inspected = decode.with_reason(inspected, any_key(F.isnull), "null_key")
+    if key_length is None:
+        return inspected
+    too_long = any_key(partial(is_too_long, key_length=key_length))
+    return decode.with_reason(inspected, too_long, "long_key")
+
+
+def _values(targets: Iterable[Target]) -> list[str]:
+    return _union(target.values for target in targets)
 
 
 def _union(groups: Iterable[Sequence[str]]) -> list[str]:

@@ -14,16 +14,19 @@ from epitally.plans import (
     modelling,
     provinces,
     supplies,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (feeds, dashboard, provinces, cities, supplies, consumers, modelling, drills, upkeep)
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function of a session and a capture folder, by its name."""
     return {
         name: function
-        for module in (feeds, dashboard, provinces, cities, supplies, consumers, modelling, drills)
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -19,9 +19,10 @@ from epitally.sinks.table import KeyedTable
 from epitally.sources.capture import SUPPLY_LOG, Capture
 from epitally.sources.logs import MessageLog, ParquetLog
 from epitally.storage import checkpoint
+from epitally.streaming.membership import Membership
 from epitally.streaming.runtime import DRAIN
 from epitally.streaming.supply_jobs import start_running_ledger
-from epitally.streaming.supply_service import join_group, start_supply_service
+from epitally.streaming.supply_service import start_supply_service
 
 DRILL_TIME = datetime(2024, 2, 1, tzinfo=UTC)
 
@@ -64,6 +65,7 @@ def supply_crash_recovery(
     ledger = work.table("ledger", LEDGER_LAYOUT, copy_of=capture.stored_ledger())
     positions = work.table("offsets", OFFSETS_LAYOUT, copy_of=capture.stored_offsets())
 
+    Membership(capture.supplies, group, ledger, positions, work.restart_dir)
     try:
         unreachable = _UnwritableTable(spark, positions.path, OFFSETS_LAYOUT)
         _drain_supplies(capture.supplies, group, ledger, unreachable, work)
@@ -96,7 +98,7 @@ def supply_start_from_latest(
     messages = offsets.with_pending(capture.supplies.read(), checkpoint(first_new))
 
     _deliver(messages.where(~F.col("pending")), inbox)
-    join_group(inbox, group, ledger, positions, work.restart_dir)
+    Membership(inbox, group, ledger, positions, work.restart_dir)
     _deliver(messages.where("pending"), inbox)
     _drain_supplies(inbox, group, ledger, positions, work)
     return ledger.read()

@@ -1,12 +1,14 @@
 """Decoding both feeds, passing them on, and setting aside what cannot be used."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators import archive, decode, ledger, log_health, reports
+from epitally.operators import archive, decode, drift, ledger, log_health, reports
 from epitally.plans import inputs
 from epitally.plans.workspace import Workspace
-from epitally.schemas import COUNTS, LEDGER_TOTALS, PLACE_IDS, REPORT_FIELDS
+from epitally.schemas import COUNTS, LEDGER_TOTALS, MOVEMENT_FIELDS, PLACE_IDS, REPORT_FIELDS
 from epitally.sources.capture import REPORT_LOG, SUPPLY_LOG, Capture
 from epitally.streaming import monitor, report_jobs, supply_jobs
 from epitally.streaming.runtime import DRAIN
@@ -65,9 +67,7 @@ def stream_province_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reports into dated province, city and history folders, and summarise those."""
     log, work = Capture(spark, data_dir).reports, Workspace(spark, "archive")
-    # Spreading a small log gives every task all the days; a large one stays in order of arrival.
-    compact = log.spread_over is not None
-    report_jobs.start_archive(log, work.path("archive"), work.restart_dir, DRAIN, compact).wait()
+    report_jobs.start_archive(log, work.path("archive"), work.restart_dir, DRAIN).wait()
     columns = "archive STRING, sent_date DATE, locationId BIGINT, confirmedCount INT"
     return archive.summarise(spark.read.schema(columns).parquet(work.path("archive")))
 
@@ -99,14 +99,30 @@ def strict_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.stopping_points(both, ["log_name", "partition"])
 
 
-def console_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the report results and the head of each supply batch; return how large each was."""
-    capture, work = Capture(spark, data_dir), Workspace(spark, "monitor")
-    activity = work.table("activity", monitor.ACTIVITY_LAYOUT)
-    monitor.start_console_monitor(
-        capture.reports, capture.supplies, activity, work.restart_dir, DRAIN
-    ).wait()
-    return activity.read()
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, which fields the messages of both feeds have or lack, and of which JSON kind."""
+    capture = Capture(spark, data_dir)
+    of_reports, of_supplies = (
+        drift.field_usage(capture.log(name).read(), declared).select(
+            F.lit(name).alias("log_name"), "*"
+        )
+        for name, declared in ((REPORT_LOG, REPORT_FIELDS), (SUPPLY_LOG, MOVEMENT_FIELDS))
+    )
+    return of_reports.unionByName(of_supplies)
+
+
+def console_monitor(
+    spark: SparkSession, data_dir: str, rows: int = monitor.PRINTED_ROWS
+) -> DataFrame:
+    """Print the head of the report results and of the ledger lines; return all rows, as JSON."""
+    capture, folder = Capture(spark, data_dir), Workspace(spark, "monitor").restart_dir
+    monitor.start_console_monitor(capture.reports, capture.supplies, folder, DRAIN, rows).wait()
+    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("row")
+    views = [
+        table.read().select(F.lit(name).alias("view"), as_json)
+        for name, table in monitor.view_tables(spark, folder).items()
+    ]
+    return reduce(DataFrame.unionByName, views)
 
 
 def _listed_rejects(work: Workspace) -> DataFrame:

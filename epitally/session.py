@@ -4,10 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from epitally.storage import is_local
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs that checkpoint in every batch would otherwise fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark cuts files no finer than this, and its default is seconds' worth of compressed JSON.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column makes a plan several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -16,4 +22,8 @@ SETTINGS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from `settings` or spark-submit."""
     chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        # Every partition commits a state store per batch, so Spark's 200 are slow on one machine.
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

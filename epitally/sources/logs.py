@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally import storage
-from epitally.operators.offsets import POSITIONS_SCHEMA, next_offsets
+from epitally.operators.offsets import POSITIONS_SCHEMA, next_offsets, skip_consumed
 from epitally.schemas import ENVELOPE, ENVELOPE_SCHEMA
 
 # How Kafka's offset options spell the first retained message of a partition.
@@ -25,7 +25,7 @@ class MessageLog(Protocol):
         """All retained messages, as a batch."""
 
     def stream(self, start: DataFrame | None = None) -> DataFrame:
-        """The messages as they arrive. A log that can seek leaves out those before `start`."""
+        """The messages as they arrive. Those before `start` may be left out."""
 
     def end_offsets(self) -> DataFrame:
         """Where each partition ends at the moment."""
@@ -54,7 +54,8 @@ class ParquetLog:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).options(**self.options)
-        return self._spread(reader.parquet(path))
+        messages = reader.parquet(path)
+        return self._spread(messages if start is None else skip_consumed(messages, start))
 
     def end_offsets(self) -> DataFrame:
         return next_offsets(self._files())

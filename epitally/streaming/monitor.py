@@ -1,77 +1,65 @@
-"""Watching both feeds on the console.
+"""Watching both feeds on the console, without touching the tables of the services."""
 
-Spark's console sink gathers a whole batch in one process before it prints the first rows. This
-monitor fetches only the rows that it prints, so it is safe to run against a feed of any size.
-"""
-
-import threading
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from epitally.operators import decode, ledger
-from epitally.operators.targets import DASHBOARD, IMPORTED, target_results
-from epitally.schemas import LEDGER_TOTALS, SEND_ORDER, Layout
+from epitally.operators.quarantine import REJECTS_LAYOUT
+from epitally.operators.targets import IMPORTED, SNAPSHOTS, TOTALS, TREND, Target
+from epitally.schemas import LEDGER_LAYOUT, SEND_ORDER, Layout
+from epitally.sinks.parquet import ParquetTable
 from epitally.sinks.table import KeyedTable
+from epitally.sinks.views import Printed
 from epitally.sources.logs import MessageLog
-from epitally.storage import cached
-from epitally.streaming.runtime import EVERY_FIVE_SECONDS, Job, start_job
+from epitally.streaming.report_service import served_reports
+from epitally.streaming.runtime import EVERY_FIVE_SECONDS, Job, each_batch, start_job
+
+PRINTED_ROWS = 20
 
-SUPPLIES_VIEW = "supplies"
-ACTIVITY_LAYOUT = Layout(
-    "view STRING, batch_id BIGINT, result_rows BIGINT, printed_rows BIGINT", ("view", "batch_id")
+_REPORT_VIEWS = (TOTALS, SNAPSHOTS, TREND, IMPORTED)
+_LINES_LAYOUT = Layout(
+    f"timestamp TIMESTAMP, partition BIGINT, offset BIGINT, {LEDGER_LAYOUT.schema}",
+    ("partition", "offset"),
 )
 
 
+def view_tables(spark: SparkSession, restart_dir: str) -> dict[str, KeyedTable]:
+    """The tables in which a monitor keeps the whole of each result that it prints the head of."""
+    layouts = {**{view.name: view.layout for view in _REPORT_VIEWS}, "supplies": _LINES_LAYOUT}
+    return {
+        name: ParquetTable(spark, f"{restart_dir}/views/{name}", layout)
+        for name, layout in layouts.items()
+    }
+
+
+def printed(target: Target, table: KeyedTable, rows: int) -> KeyedTable:
+    """A target's table that prints each write, most imported cases or latest dates first."""
+    if target.copied:
+        return Printed(table, rows)
+    first = "confirmedCount" if target is IMPORTED else target.keys[0]
+    return Printed(table, rows, [F.desc(first)])
+
+
 def start_console_monitor(
     reports: MessageLog,
     supplies: MessageLog,
-    activity: KeyedTable,
     restart_dir: str,
     refresh: str = EVERY_FIVE_SECONDS,
-    rows: int = 20,
+    rows: int = PRINTED_ROWS,
 ) -> Job:
-    """After each batch, print the first `rows` of each result with no value cut short.
+    """After each batch, store what it brought in `view_tables` and print the first `rows` of it.
 
-    The four report results are shown as they stand, latest dates or most imported cases first; of
-    supplies, the batch's first ledger lines. `activity` records how large each result was.
+    That is the totals, trend days and imported cases that changed, the new province snapshots, and
+    the new ledger lines.
     """
-    # The two feeds' queries run side by side, but share the console and the activity table.
-    turn = threading.Lock()
-
-    def show(batch: DataFrame, batch_id: int, views: Mapping[str, DataFrame]) -> None:
-        with cached(batch):
-            # Counting also computes the batch, which thus need not wait for its turn.
-            if batch.count() == 0:
-                return
-            sizes = batch.groupBy(F.col("target").alias("view")).agg(
-                F.count("*").alias("result_rows"),
-                F.least(F.count("*"), F.lit(rows)).alias("printed_rows"),
-            )
-            with turn:
-                activity.upsert(sizes.withColumn("batch_id", F.lit(batch_id)))
-                for name, view in views.items():
-                    print(f"{name}, batch {batch_id}")
-                    view.show(rows, truncate=False)
-
-    def show_reports(batch: DataFrame, batch_id: int) -> None:
-        views = {}
-        for target in DASHBOARD:
-            first = F.desc("confirmedCount" if target is IMPORTED else target.keys[0])
-            views[target.name] = target.rows(batch).orderBy(first, *target.keys)
-        show(batch, batch_id, views)
-
-    def show_supplies(batch: DataFrame, batch_id: int) -> None:
-        show(batch, batch_id, {SUPPLIES_VIEW: batch.drop("target").orderBy(*SEND_ORDER)})
-
-    results = target_results(reports.stream(), DASHBOARD)
-    routed = ledger.route(decode.decode_movements(supplies.stream()))
-    lines = routed.select(F.lit(SUPPLIES_VIEW).alias("target"), *SEND_ORDER, "name", *LEDGER_TOTALS)
+    tables = view_tables(reports.spark, restart_dir)
+    views = {view: printed(view, tables[view.name], rows) for view in _REPORT_VIEWS}
+    rejects = ParquetTable(reports.spark, f"{restart_dir}/report_rejects", REJECTS_LAYOUT)
+    lines = ledger.route(decode.decode_movements(supplies.stream()))
     return start_job(
         reports.spark,
         restart_dir,
         refresh,
-        reports=results.writeStream.outputMode("complete").foreachBatch(show_reports),
-        supplies=lines.writeStream.foreachBatch(show_supplies),
+        reports=served_reports(reports, views, rejects, strict=False),
+        supplies=each_batch(lines, Printed(tables["supplies"], rows, SEND_ORDER).upsert, "append"),
     )

@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators import quarantine
-from epitally.operators.merge import has_null
-from epitally.operators.targets import Target, target_results
+from epitally.operators.targets import Target, target_records, target_results
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
 from epitally.storage import cached
-from epitally.streaming.runtime import AS_FAST_AS_POSSIBLE, Job, concurrently, each_batch, start_job
+from epitally.streaming.runtime import (
+    AS_FAST_AS_POSSIBLE,
+    Job,
+    Staged,
+    concurrently,
+    each_batch,
+    start_job,
+)
 
 
 def start_report_service(
@@ -25,25 +31,35 @@ def start_report_service(
 ) -> Job:
     """Keep each target's table current, and upsert into `rejects` what cannot be served.
 
-    The running results live in Spark's state under `restart_dir`, which belongs to this set of
-    tables. A batch upserts only the rows that it changed. Those are totals rather than increments,
-    so a batch that is replayed after a crash counts nothing twice. A failure of any table stops the
-    whole job.
+    Each message is decoded once, into a stage under `restart_dir`. The running results live in
+    Spark's state there, so the folder belongs to this set of tables. A batch upserts only the rows
+    that it changed. Those are totals rather than increments, so a batch that is replayed after a
+    crash counts nothing twice. A failure of any table stops the whole job.
 
     If `strict`, a bad message or history fails its batch instead, and no table moves past it.
     """
-    targets = sorted(tables, key=lambda target: target.name)
+    output = served_reports(log, tables, rejects, strict)
+    return start_job(log.spark, restart_dir, refresh, reports=output)
+
 
-    def serve(target: Target, batch: DataFrame) -> None:
-        tables[target].upsert(target.rows(batch).where(~has_null(target.keys)))
+def served_reports(
+    log: MessageLog, tables: Mapping[Target, KeyedTable], rejects: KeyedTable | None, strict: bool
+) -> Staged:
+    """The service as an output, for a job that has others beside it."""
+    targets = sorted(tables, key=lambda target: target.name)
+    key_length = min((t.key_length for t in tables.values() if t.key_length), default=None)
 
-    def serve_all(batch: DataFrame) -> None:
+    def serve(batch: DataFrame) -> None:
         with cached(batch):
             changed = batch.agg(F.collect_set("target")).first()[0]
-            writes = [partial(serve, target, batch) for target in targets if target.name in changed]
+            writes = [
+                partial(tables[target].upsert, target.rows(batch, key_length))
+                for target in targets
+                if target.name in changed
+            ]
             if quarantine.REJECTED in changed:
-                writes.append(partial(rejects.upsert, quarantine.unpack(batch)))
+                writes.append(partial(rejects.upsert, quarantine.unpack(batch).distinct()))
             concurrently(log.spark, writes)
 
-    results = target_results(log.stream(), targets, strict, keep_rejects=rejects is not None)
-    return start_job(log.spark, restart_dir, refresh, tables=each_batch(results, serve_all))
+    records = target_records(log.stream(), targets, strict, rejects is not None, key_length)
+    return Staged(records, lambda staged: each_batch(target_results(staged, targets), serve))

@@ -3,21 +3,24 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from epitally import storage
 from epitally.sinks.table import KeyedTable
-from epitally.storage import is_local
 
 # Values for `refresh`, which takes any other interval as well.
 AS_FAST_AS_POSSIBLE = "0 seconds"
 EVERY_FIVE_SECONDS = "5 seconds"
 DRAIN = "drain"
 
+_FOLLOW_CLOSELY = "100 milliseconds"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # These apply to a job's queries unless the session has its own value.
@@ -35,15 +38,29 @@ STREAM_SETTINGS = {
 _starting = threading.Lock()
 
 
+class Staged(NamedTuple):
+    """An output in two steps: `rows` are appended to Parquet files, from which `output` streams.
+
+    A stream is read and computed anew for each of its branches. Behind a stage, the costly part is
+    done once, and each branch reads only its own typed columns.
+    """
+
+    rows: DataFrame
+    output: Callable[[DataFrame], DataStreamWriter]
+
+
 class Job:
-    """Running queries that stand or fall together: when one fails, the others are stopped."""
+    """Running queries that stand or fall together: when one fails, the others are stopped.
+
+    `followers` read what `leaders` have staged. They finish that before they stop.
+    """
 
-    def __init__(self, queries: Sequence[StreamingQuery]):
-        self.queries = list(queries)
+    def __init__(self, leaders: Sequence[StreamingQuery], followers: Sequence[StreamingQuery] = ()):
+        self.queries = [*leaders, *followers]
+        self._leaders, self._followers = leaders, followers
         self._failures: list[StreamingQueryException] = []
-        self._watchers = [
-            threading.Thread(target=self._watch, args=[query], daemon=True) for query in queries
-        ]
+        tasks = [*(partial(self._watch, query) for query in self.queries), self._wind_down]
+        self._watchers = [threading.Thread(target=task, daemon=True) for task in tasks]
         for watcher in self._watchers:
             watcher.start()
 
@@ -55,7 +72,7 @@ class Job:
             raise self._failures[0]
 
     def catch_up(self) -> None:
-        """Block until all that has arrived so far is processed, and leave the job running."""
+        """Block until all that has arrived so far is handled, and leave the job running."""
         for query in self.queries:
             query.processAllAvailable()
 
@@ -74,32 +91,56 @@ class Job:
             query.awaitTermination()
         except StreamingQueryException as failure:
             self._failures.append(failure)
-            self.stop()
+            for leader in self._leaders:
+                leader.stop()
+
+    def _wind_down(self) -> None:
+        for watcher in self._watchers[: len(self._leaders)]:
+            watcher.join()
+        for follower in self._followers:
+            # Its own watcher reports a failure.
+            with suppress(StreamingQueryException):
+                follower.processAllAvailable()
+            follower.stop()
 
 
 def start_job(
-    spark: SparkSession, restart_dir: str, refresh: str, **outputs: DataStreamWriter
+    spark: SparkSession, restart_dir: str, refresh: str, **outputs: DataStreamWriter | Staged
 ) -> Job:
-    """Start a query per output, each keeping its progress and state in `restart_dir/<output>`.
+    """Start the queries of each output, which keep their progress and state in `restart_dir`.
 
     Starting again with the same `restart_dir` goes on from the last finished batch. With
-    `refresh=DRAIN` the job processes what has arrived and ends.
+    `refresh=DRAIN` the job handles what has arrived and ends.
     """
-    trigger = {"availableNow": True} if refresh == DRAIN else {"processingTime": refresh}
-    settings = dict(STREAM_SETTINGS)
-    if is_local(spark):
-        # Every partition commits a state store per batch, which makes Spark's default of 200 slow.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    queries = []
+
+    def start(writer: DataStreamWriter, name: str, interval: str) -> StreamingQuery:
+        trigger = {"availableNow": True} if interval == DRAIN else {"processingTime": interval}
+        return writer.trigger(**trigger).start(checkpointLocation=f"{restart_dir}/{name}")
+
+    leaders, followers = [], []
     try:
-        with _starting, _defaults(spark, settings):
-            for name, writer in outputs.items():
-                writer = writer.option("checkpointLocation", f"{restart_dir}/{name}")
-                queries.append(writer.trigger(**trigger).start())
+        with _starting, _defaults(spark, STREAM_SETTINGS):
+            for name, output in outputs.items():
+                if not isinstance(output, Staged):
+                    leaders.append(start(output, name, refresh))
+                    continue
+                folder = f"{restart_dir}/{name}-stage"
+                leaders.append(start(appended_to(folder, output.rows), f"{name}-staging", refresh))
+                staged = spark.readStream.schema(output.rows.schema).parquet(folder)
+                followers.append(start(output.output(staged), name, _FOLLOW_CLOSELY))
     except BaseException:
-        Job(queries).stop()
+        Job(leaders, followers).stop()
         raise
-    return Job(queries)
+    return Job(leaders, followers)
+
+
+def has_unfinished_batch(spark: SparkSession, restart_dir: str, output: str) -> bool:
+    """Whether that output of a stopped job began a batch that a restart would replay."""
+    begun, finished = (
+        set(filter(str.isdigit, storage.list_names(spark, f"{restart_dir}/{output}/{log}")))
+        for log in ("offsets", "commits")
+    )
+    return bool(begun) and max(begun, key=int) not in finished
 
 
 def each_batch(

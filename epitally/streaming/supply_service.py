@@ -4,27 +4,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from epitally import storage
 from epitally.functions.measures import sums
 from epitally.operators import decode, quarantine
 from epitally.operators.ledger import route
-from epitally.operators.offsets import (
-    EARLIEST,
-    LATEST,
-    POSITIONS_SCHEMA,
-    TOPIC_PARTITION,
-    for_group,
-    group_offsets,
-    start_positions,
-    starts_from_earliest,
-    with_pending,
-)
+from epitally.operators.offsets import EARLIEST, LATEST, TOPIC_PARTITION, as_dict, with_pending
 from epitally.operators.quarantine import REJECTED
-from epitally.schemas import LEDGER_LAYOUT, LEDGER_TOTALS
+from epitally.schemas import LEDGER_TOTALS
 from epitally.sinks.table import KeyedTable
 from epitally.sources.logs import MessageLog
-from epitally.streaming.runtime import EVERY_FIVE_SECONDS, Job, concurrently, each_batch, start_job
+from epitally.streaming.membership import OUTPUT, Membership
+from epitally.streaming.runtime import (
+    EVERY_FIVE_SECONDS,
+    Job,
+    Staged,
+    concurrently,
+    each_batch,
+    start_job,
+)
 
 
 def start_supply_service(
@@ -41,105 +40,72 @@ def start_supply_service(
     """Book the movements that `group` has not read yet on top of the totals in `ledger`.
 
     A partition starts at the group's row in `offsets`, or without one where `missing` says. Each
-    batch upserts the items that it moved and then commits the offsets after its messages, bad ones
-    included. Both come from one version of the state under `restart_dir`, so after a crash between
-    the two writes the batch is replayed to the same totals and the tables agree again.
+    message is decoded once, into a stage under `restart_dir`. A batch of the stage upserts the
+    items that it moved and then commits the offsets after its messages, bad ones included. Both
+    come from one version of the state, so after a crash between the two writes the batch is
+    replayed to the same totals and the tables agree again.
 
-    Bad and nameless movements go to `rejects`, also before the commit. If `strict`, a bad one fails
-    its batch instead, which then writes and commits nothing.
+    Bad movements, and those whose name the ledger cannot hold, go to `rejects`, also before the
+    commit. If `strict`, a bad one fails its batch instead, which then writes and commits nothing.
+
+    The service refuses to start if its offsets were moved back by anything but a rewind of the
+    ledger, since it could only ignore that or book movements twice.
     """
     spark = log.spark
-    opening = join_group(log, group, ledger, offsets, restart_dir, missing)
-    start = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{opening}/positions")
-    balances = spark.readStream.schema(LEDGER_LAYOUT.schema).parquet(f"{opening}/balances")
-    # A partition that did not exist when the group joined has no backlog to skip.
-    messages = with_pending(log.stream(start), start, EARLIEST)
-
-    def commit(reached: DataFrame, topics: list[str]) -> None:
-        # Idle partitions get a row too, or a start from the tables would skip to their end.
-        known = start.unionByName(group_offsets(offsets.read(), group)).unionByName(reached)
-        partitions = known.where(F.col("topic").isin(topics)).groupBy(*TOPIC_PARTITION)
-        offsets.upsert(for_group(partitions.agg(F.max("offset").alias("offset")), group))
+    member = Membership(log, group, ledger, offsets, restart_dir, missing)
 
     def book_then_commit(batch: DataFrame) -> None:
         with storage.cached(batch):
-            topics, rejected = batch.agg(F.collect_set("topic"), F.count(REJECTED)).first()
-            if not topics:
+            reached = as_dict(batch.where(F.isnotnull("topic")))
+            if not reached:
                 return
             moved = batch.where(F.isnotnull("name") & F.isnotnull("offset"))
-            writes = [partial(ledger.upsert, moved)]
-            if rejected:
-                writes.append(partial(rejects.upsert, quarantine.unpack(batch)))
-            concurrently(spark, writes)
-            commit(batch.select(*start.columns), topics)
+            concurrently(spark, [partial(ledger.upsert, moved), partial(set_aside, batch)])
+            member.commit(reached)
 
-    lines = _ledger_lines(messages, strict, keep_rejects=rejects is not None)
-    changes = _totals_and_positions(lines, balances)
-    return start_job(spark, restart_dir, refresh, ledger=each_batch(changes, book_then_commit))
+    def set_aside(batch: DataFrame) -> None:
+        if rejects is not None and not quarantine.unpack(batch).isEmpty():
+            rejects.upsert(quarantine.unpack(batch))
 
+    def booked(staged: DataFrame) -> DataStreamWriter:
+        return each_batch(_changes(staged, member.balances), book_then_commit)
 
-def join_group(
-    log: MessageLog,
-    group: str,
-    ledger: KeyedTable,
-    offsets: KeyedTable,
-    restart_dir: str,
-    missing: str = LATEST,
-) -> str:
-    """Fix the `balances` and `positions` that the service starts from; return their folder.
-
-    They are copied once per `restart_dir`. The live tables move on with every batch, so a restart
-    that read them again would book the same movements twice.
-    """
-    spark, parent = log.spark, f"{restart_dir}/opening"
-    parts = ("balances", "positions")
-    for name in storage.list_names(spark, parent):
-        if all(storage.is_complete(spark, f"{parent}/{name}/{part}") for part in parts):
-            return f"{parent}/{name}"
-
-    positions = group_offsets(offsets.read(), group)
-    if not starts_from_earliest(missing):
-        positions = start_positions(positions, log.end_offsets())
-    folder = storage.OwnedFolder(spark, parent, "copy").path
-    concurrently(
-        spark,
-        [
-            lambda: storage.write_marked(ledger.read(), f"{folder}/balances"),
-            lambda: storage.write_marked(positions, f"{folder}/positions"),
-        ],
-    )
-    return folder
+    # A partition that did not exist when the group joined has no backlog to skip.
+    unread = with_pending(log.stream(member.start), member.start, EARLIEST).where("pending")
+    movements = _checked(unread, strict, rejects is not None, ledger.key_length)
+    return start_job(spark, member.run_dir, refresh, **{OUTPUT: Staged(movements, booked)})
 
 
-def _ledger_lines(messages: DataFrame, strict: bool, keep_rejects: bool) -> DataFrame:
-    """Each message's ledger line and the position after it.
+def _checked(
+    messages: DataFrame, strict: bool, keep_rejects: bool, key_length: int | None
+) -> DataFrame:
+    """Each message's movement and the position after it.
 
-    A message that is bad or was read before has no name: it books nothing, but moves its partition
-    on. Those read before are not parsed, and are never rejected.
+    A rejected message has no name: it books nothing, but moves its partition on.
     """
-    pending = F.col("pending")
-    unread = messages.withColumn("value", F.when(pending, F.col("value")))
-    inspected = decode.inspect_movements(unread)
+    inspected = decode.inspect_movements(messages)
     if strict:
-        fatal = F.when(pending, F.col("reason"))
-        inspected = decode.fail_on_bad(inspected.withColumn("reason", fatal))
-    return route(quarantine.pack(decode.inspect_names(inspected))).select(
+        inspected = decode.fail_on_bad(inspected)
+    return quarantine.pack(decode.inspect_names(inspected, key_length)).select(
         F.when(F.isnull("reason"), F.col("name")).alias("name"),
-        F.when(pending & F.lit(keep_rejects), F.col(REJECTED)).alias(REJECTED),
-        *LEDGER_TOTALS,
+        "category",
+        "count",
+        F.when(F.lit(keep_rejects), F.col(REJECTED)).alias(REJECTED),
         *TOPIC_PARTITION,
         (F.col("offset") + 1).alias("offset"),
     )
 
 
-def _totals_and_positions(lines: DataFrame, balances: DataFrame) -> DataFrame:
-    """One aggregate with a row per item, per rejected message and per partition.
+def _changes(staged: DataFrame, balances: DataFrame) -> DataFrame:
+    """One aggregate with a row per item and per partition, and the rejects, which pass by it.
 
-    The opening balances enter it once, so an item that has not moved since has no offset.
+    The opening balances enter the aggregate once, so an item that has not moved has no offset.
     """
-    item = ["name", REJECTED]
-    return (
-        lines.unionByName(balances, allowMissingColumns=True)
-        .groupingSets([item, TOPIC_PARTITION], *item, *TOPIC_PARTITION)
+    totals = (
+        route(staged)
+        .unionByName(balances, allowMissingColumns=True)
+        .groupingSets([["name"], TOPIC_PARTITION], "name", *TOPIC_PARTITION)
         .agg(*sums(LEDGER_TOTALS), F.max("offset").alias("offset"))
     )
+    rejected = staged.select(REJECTED).where(F.isnotnull(f"{REJECTED}.reason"))
+    return totals.unionByName(rejected, allowMissingColumns=True)

@@ -24,6 +24,7 @@ def test_the_report_service_serves_into_a_folder(run, inbox, work):
     tables = ["--tables", work.folder]
     run("reports", inbox.folder, *tables, "--restart-dir", work.restart_dir, "--refresh", "drain")
     assert "|d|0|7|0|0|0|" in run("show", "totals", *tables)
+    assert run("expired", *tables) == ""
 
 
 def test_the_supply_service_serves_into_a_database(run, inbox, work):
@@ -38,6 +39,25 @@ def test_the_supply_service_serves_into_a_database(run, inbox, work):
     assert run("show", "supply_rejects", *tables).count("|empty|") == 2
 
 
+def test_a_service_takes_over_tables_with_their_own_names(run, inbox, work):
+    tables = ["--tables", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "--key-length", 9]
+    tables += ["--table", "ledger=depot", "--column", "ledger.stock=kc"]
+    tables += ["--column", "ledger.name=item"]
+    tables += ["--read-split", 'ledger="kc" < 7', "--read-split", 'ledger="kc" >= 7']
+    state = ["--restart-dir", work.restart_dir]
+    run("create-tables", "ledger", "offsets", "supply_rejects", "redriven", *tables)
+    sent = [("mask", BOUGHT, 5), ("a name that is too long", BOUGHT, 1), ("mask", "bought", 30)]
+    inbox.deliver(messages(movement(*fields) for fields in sent))
+
+    options = ["--refresh", "drain", "--missing", "earliest", "--rows", 5]
+    assert "|mask|5|" in run("supplies", inbox.folder, *tables, *state, *options)
+    assert "|long_key|" in run("show", "supply_rejects", *tables)
+    run("redrive", *tables, *state, "--correction", f"bought={BOUGHT}")
+    run("rewind", inbox.folder, *tables, *state, "--to", "2024-01-01")
+    shown = run("show", "ledger", *tables)
+    assert "|item|purchased|" in shown and "|kc|" in shown and "|mask|30|0|0|0|0|30|" in shown
+
+
 def test_the_monitor_prints_the_feeds(run, inbox, work):
     inbox.deliver(messages([movement("mask", BOUGHT, 5)]))
     options = ["--restart-dir", work.restart_dir, "--refresh", "drain"]

@@ -5,7 +5,7 @@ from epitally.operators.targets import DASHBOARD, IMPORTED, PROVINCES, TOTALS, T
 from epitally.schemas import COUNTS, IMPORTED_LABEL
 from epitally.streaming.report_service import start_report_service
 from epitally.streaming.runtime import DRAIN
-from tests.support import FailingOnce, at, city, message, messages, province, rows
+from tests.support import FailingOnce, at, city, message, messages, province, rows, state_rows
 
 
 def counts(*values):
@@ -119,7 +119,31 @@ def test_all_tables_are_fed_by_one_read_of_each_message(inbox, start):
     inbox.deliver(FEED)
     job = start(refresh=DRAIN)
     job.wait()
-    assert [query.lastProgress.numInputRows for query in job.queries] == [len(FEED)]
+    decoding, serving = job.queries
+    assert decoding.lastProgress.numInputRows == len(FEED)
+    plan = serving._jsq.explainInternal(False)
+    sums = [line for line in plan.splitlines() if "sum(" in line]
+    assert "from_json" not in plan and sums and all("HashAggregate" in line for line in sums)
+
+
+def test_bad_messages_leave_nothing_in_the_state(spark, inbox, work, start):
+    sizes = []
+    # The broken payloads are made up for the test.
+    for delivery in (FEED, messages((f"broken {n}" for n in range(10_000)), len(FEED))):
+        inbox.deliver(delivery)
+        (job := start(refresh=DRAIN)).wait()
+        sizes.append(state_rows(spark, job))
+    assert sizes == [sum(map(len, WORKED_BY_HAND.values()))] * 2
+    assert work.rejects().read().count() == 10_000
+
+
+def test_a_key_too_long_for_a_table_is_quarantined(inbox, work, tables, start):
+    tables[TREND].key_length = len(DAY_1)
+    reports = [province(DAY_1 + "!", 1), province(DAY_1, 2, history=[{"dateId": "😀" * 6}])]
+    inbox.deliver(messages(reports))
+    start(refresh=DRAIN).wait()
+    assert rows(work.rejects().read(), "reason") == [("long_key",)] * 2
+    assert [len(table) for table in contents(tables).values()] == [1, 1, 0, 0]
 
 
 def test_under_the_strict_policy_a_bad_batch_makes_no_progress(inbox, tables, start):

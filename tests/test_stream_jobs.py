@@ -1,5 +1,6 @@
 """Streaming jobs end with the same tables however their input is cut into batches and runs."""
 
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,13 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from epitally.operators import archive, offsets
 from epitally.schemas import IMPORTED_LABEL, LEDGER_LAYOUT
-from epitally.sources.capture import Capture
 from epitally.streaming import monitor, report_jobs, supply_jobs
 from epitally.streaming.runtime import DRAIN
 from epitally.streaming.shortage_alerts import ALERTS_LAYOUT, start_shortage_alerts
 from tests.messy import report_log, supply_log
 from tests.support import (
+    ALLOCATED,
     BOUGHT,
+    DONATED,
+    NEEDED,
     USED,
     FailingOnce,
     assert_matches_sql,
@@ -25,8 +28,8 @@ from tests.support import (
     messages,
     movement,
     province,
+    records_read,
     rows,
-    write_capture,
 )
 
 REPORT_JOBS = {
@@ -185,23 +188,95 @@ def test_a_retry_is_recognised_in_another_partition_after_a_restart(inbox, work)
     assert rows(ledger.read(), "stock", "movements", "retries") == [(10, 2, 3000)]
 
 
-def test_the_monitor_prints_the_head_of_each_result_uncut(spark, tmp_path, work, capfd):
+@pytest.mark.parametrize("name", ["stream_ledger_without_retries", "stream_shortage_alerts"])
+def test_a_finished_batch_can_be_replayed(inbox, work, messy_capture, name):
+    start, layout = SUPPLY_JOBS[name]
+    table = work.table("table", layout)
+    for delivery in thirds(supply_log()):
+        inbox.deliver(delivery)
+        start(inbox.log, table, work.restart_dir, DRAIN).wait()
+        forget_last_commit(work)
+    assert_matches_sql(table.read(), name, messy_capture)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_daily_totals_latest", "stream_ledger_without_retries", "stream_shortage_alerts"],
+)
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, inbox, work, name):
+    start, layout = (REPORT_JOBS | SUPPLY_JOBS)[name]
+    table, numbers = work.table("table", layout), count()
+
+    def run(days):
+        sent = []
+        for when, n in ((at(days=d, minutes=n), n) for d in days for n in range(100)):
+            supply = movement(f"item {n % 20}", [BOUGHT, USED, USED][n % 3], n)
+            payload = province(str(when.date()), n) if name in REPORT_JOBS else supply
+            sent.append(message(payload, next(numbers), sent=when))
+        inbox.deliver(sent)
+        start(inbox.log, table, work.restart_dir, DRAIN).wait()
+
+    run(range(3))
+    early = records_read(spark, lambda: run([3]))
+    run(range(4, 40))
+    assert 100 <= records_read(spark, lambda: run([40])) < early + 200
+
+
+def test_the_monitor_prints_the_head_of_each_result_and_stores_it_whole(spark, inbox, work, capfd):
     long_name = "a name that is much longer than twenty characters"
     reports = [province("d", 1, long_name, [{"dateId": 1}]), city("d", 1, IMPORTED_LABEL)]
-    supplies = [movement(f"item-{n}", BOUGHT, 1) for n in range(3)]
-    folder = write_capture(tmp_path, report_log=messages(reports), supply_log=messages(supplies))
-    capture, activity = Capture(spark, folder), work.table("activity", monitor.ACTIVITY_LAYOUT)
-    monitor.start_console_monitor(
-        capture.reports, capture.supplies, activity, work.restart_dir, DRAIN, rows=2
-    ).wait()
-
-    printed = capfd.readouterr().out
-    assert long_name in printed and "item-1" in printed and "item-2" not in printed
-    assert rows(activity.read(), "view", "result_rows", "printed_rows") == [
-        ("imported", 1, 1),
-        ("provinces", 1, 1),
-        ("supplies", 3, 2),
-        ("totals", 1, 1),
-        ("trend", 1, 1),
-    ]
-    assert all(f"{view}, batch 0" in printed for (view,) in rows(activity.read(), "view"))
+    inbox.deliver(messages(reports + [movement(f"item-{n}", BOUGHT, 1) for n in range(3)]))
+    inbox.deliver(messages([province("d", 1, "resent")], first_offset=5))
+    monitor.start_console_monitor(inbox.log, inbox.log, work.restart_dir, DRAIN, rows=2).wait()
+
+    printed, tables = capfd.readouterr().out, monitor.view_tables(spark, work.restart_dir)
+    assert printed.count(long_name) == printed.count("resent") == 1
+    assert "item-1" in printed and "item-2" not in printed
+    sizes = {name: table.read().count() for name, table in tables.items()}
+    assert sizes == {"totals": 1, "snapshots": 2, "trend": 1, "imported": 1, "supplies": 3}
+    assert all(f"rows written to {table.location}" in printed for table in tables.values())
+
+
+def test_the_worked_ledger_holds_across_restarts_and_idle_items_stay(inbox, work):
+    # Per item: the movements of two batches, and the six totals after each.
+    worked = {
+        "一次性橡胶手套/副": (
+            ([(DONATED, 386)], (0, 0, 386, 0, 0, 386)),
+            ([(USED, 923)], (0, 0, 386, -923, 0, -537)),
+        ),
+        "N95口罩/个": (
+            ([(NEEDED, 937), (BOUGHT, 494)], (494, 0, 0, 0, -937, -443)),
+            ([(ALLOCATED, 895), (NEEDED, 828)], (494, 895, 0, 0, -1765, -376)),
+        ),
+        "医用防护服/套": (
+            ([(USED, 848), (USED, 518), (USED, 689)], (0, 0, 0, -2055, 0, -2055)),
+            ([(DONATED, 321)], (0, 0, 321, -2055, 0, -1734)),
+        ),
+        "电子体温计/个": (
+            ([(USED, 931)], (0, 0, 0, -931, 0, -931)),
+            ([(NEEDED, 821)], (0, 0, 0, -931, -821, -1752)),
+        ),
+        "84消毒液/瓶": (
+            ([(DONATED, 590), (NEEDED, 544)], (0, 0, 590, 0, -544, 46)),
+            ([(ALLOCATED, 574)], (0, 574, 590, 0, -544, 620)),
+        ),
+        "医用外科口罩/个": (
+            ([(ALLOCATED, 876)], (0, 876, 0, 0, 0, 876)),
+            ([(ALLOCATED, 140), (BOUGHT, 155)], (155, 1016, 0, 0, 0, 1171)),
+        ),
+        "防护目镜/副": (([], None), ([(USED, 19), (DONATED, 928)], (0, 0, 928, -19, 0, 909))),
+    }
+    ledger = work.table("ledger", LEDGER_LAYOUT)
+
+    def after(moves) -> dict:
+        inbox.deliver(messages(moves))
+        supply_jobs.start_running_ledger(inbox.log, ledger, work.restart_dir, DRAIN).wait()
+        return {row[0]: row[1:] for row in rows(ledger.read())}
+
+    for number in range(2):
+        batch = {name: batches[number] for name, batches in worked.items()}
+        moves = [movement(name, *move) for name, (own, _) in batch.items() for move in own]
+        expected = {name: totals for name, (_, totals) in batch.items() if totals}
+        assert after(moves) == expected
+    expected["防护目镜/副"] = (1, 0, 928, -19, 0, 910)
+    assert after([movement("防护目镜/副", BOUGHT, 1)]) == expected

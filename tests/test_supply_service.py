@@ -3,11 +3,12 @@ from pyspark.errors import StreamingQueryException
 
 from epitally import storage
 from epitally.operators.offsets import EARLIEST
-from epitally.operators.quarantine import REJECTS_LAYOUT
+from epitally.operators.quarantine import REDRIVEN_LAYOUT, REJECTS_LAYOUT
 from epitally.schemas import LEDGER_LAYOUT, OFFSETS_LAYOUT
 from epitally.streaming.runtime import DRAIN
 from epitally.streaming.supply_service import start_supply_service
-from tests.support import BOUGHT, USED, FailingOnce, frame, messages, movement, rows
+from epitally.streaming.supply_upkeep import redrive, rewind_ledger
+from tests.support import BOUGHT, USED, FailingOnce, at, frame, messages, movement, rows, state_rows
 
 FAR = 3_000_000_000
 STORED_LEDGER = [("idle", 5, 0, 0, 0, 0, 5), ("mask", 100, 0, 0, 0, 0, 90)]
@@ -36,6 +37,11 @@ class Service:
         restart_dir = self.work.restart_dir + run
         job = start_supply_service(self.inbox.log, "ledger", *tables, restart_dir, DRAIN, **options)
         job.wait()
+        return job
+
+    def rewind(self, instant):
+        tables = self.ledger, self.offsets
+        rewind_ledger(self.inbox.log, "ledger", instant, *tables, self.work.restart_dir)
 
     def stock(self):
         return dict(rows(self.ledger.read(), "name", "stock"))
@@ -94,13 +100,15 @@ def test_an_empty_batch_writes_to_neither_table(spark, inbox, service):
 
 @pytest.mark.parametrize(("batch", "stock", "offset"), [(1, 91, FAR + 2), (2, 101, FAR + 3)])
 def test_a_crash_before_the_commit_doubles_nothing(inbox, work, service, batch, stock, offset):
-    for number, amount in enumerate([1, 10, 100]):
-        inbox.deliver(messages(buying(amount), FAR + 2 + number))
+    sent = messages(buying(1, 10, 100), FAR + 2)
     service.offsets = FailingOnce(work, "offsets", OFFSETS_LAYOUT, nth=batch)
     with pytest.raises(StreamingQueryException, match="storage went away"):
-        service.drain()
+        for one in sent[:batch]:
+            inbox.deliver([one])
+            service.drain()
     assert (service.stock()["mask"], service.committed()) == (stock, {0: offset})
 
+    inbox.deliver(sent[batch:])
     service.drain()
     assert (service.stock(), service.committed()) == ({"idle": 5, "mask": 201}, {0: FAR + 5})
 
@@ -150,3 +158,66 @@ def test_under_the_strict_policy_a_bad_batch_commits_nothing(inbox, service):
     with pytest.raises(StreamingQueryException, match=f"bad_count .* offset {FAR + 5}"):
         service.drain(strict=True)
     assert (service.stock()["mask"], service.committed()) == (91, {0: FAR + 4})
+
+
+def test_bad_messages_leave_nothing_in_the_state(spark, inbox, service):
+    inbox.deliver(messages([*buying(1), None], FAR + 2))
+    before = state_rows(spark, service.drain())
+    # The broken payloads are made up for the test.
+    inbox.deliver(messages((f"broken {n}" for n in range(10_000)), FAR + 4))
+    assert state_rows(spark, service.drain()) == before
+    assert service.rejects.read().count() == 10_001
+
+
+def test_offsets_moved_back_by_hand_keep_the_service_from_starting(spark, inbox, service):
+    inbox.deliver(messages(buying(1, 10), FAR + 2))
+    service.drain()
+    moved = frame(spark, [("supplies", 0, "ledger", FAR + 3)], OFFSETS_LAYOUT.schema)
+    service.offsets.upsert(moved)
+    with pytest.raises(RuntimeError, match=f"moved back from offset {FAR + 4}"):
+        service.drain()
+
+
+def test_an_interrupted_and_repeated_rewind_undoes_each_movement_once(inbox, work, service):
+    recent = messages(buying(10, 100), FAR + 3, sent=at(days=9))
+    inbox.deliver(messages(buying(1), FAR + 2) + recent)
+    service.drain()
+    service.offsets = FailingOnce(work, "offsets", OFFSETS_LAYOUT)
+    with pytest.raises(OSError):
+        service.rewind(at(days=5))
+    for _ in range(2):
+        service.rewind(at(days=5))
+        assert (service.stock()["mask"], service.committed()) == (91, {0: FAR + 3})
+    service.drain()
+    assert (service.stock()["mask"], service.committed()) == (201, {0: FAR + 5})
+
+
+def test_a_service_that_crashed_between_its_writes_is_not_rewound(inbox, work, service):
+    inbox.deliver(messages(buying(1), FAR + 2))
+    service.offsets = FailingOnce(work, "offsets", OFFSETS_LAYOUT)
+    with pytest.raises(StreamingQueryException):
+        service.drain()
+    with pytest.raises(RuntimeError, match="stopped within a batch"):
+        service.rewind(at())
+
+
+def test_a_redrive_books_each_repaired_message_once(inbox, work, service):
+    slips = [{"NAME": "mask", "From": " 採購 ", "count": "1,000"}, movement("gown", f"{USED} ", 2)]
+    hopeless = [{"Name": "a", "NAME": "a", "from": USED, "count": 1}, movement("a", USED, "1.5")]
+    hopeless += [{"name": None, "Name": "a", "from": USED, "count": 1}]
+    hopeless += [movement("a", f"{USED}\t", 1)]
+    inbox.deliver(messages([*buying(1), *slips, *hopeless], FAR + 2))
+    service.drain()
+    kept = rows(service.rejects.read())
+
+    tables = service.rejects, service.ledger, FailingOnce(work, "redriven", REDRIVEN_LAYOUT)
+    with pytest.raises(OSError):
+        redrive(*tables, work.restart_dir)
+    with pytest.raises(RuntimeError, match="interrupted; run it again"):
+        service.drain()
+    redrive(*tables, work.restart_dir)
+    service.rewind(at())
+    service.drain()
+    redrive(*tables, work.restart_dir)
+    assert service.stock() == {"gown": -2, "idle": 5, "mask": 1091}
+    assert rows(service.rejects.read()) == kept
