@@ -7,7 +7,15 @@ The folder holds the Parquet tables `documents` (`doc_id`, `text`, `source`), `l
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm import decontamination, mixing, near_duplicates, sharding, toxicity, warc
+from epitally.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    sharding,
+    syncmers,
+    toxicity,
+    warc,
+)
 from epitally.llm.frames import stored
 from epitally.llm.language_model import InterpolatedModel
 from epitally.llm.minhash import MinHash
@@ -102,6 +110,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(docs, MinHash(shingle_words=2))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, made of the closed syncmers among its five-word runs."""
+    docs = table(spark, data_dir, "documents")
+    return syncmers.fingerprints(docs).select("doc_id", "fingerprint")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of each page, read back from a dictionary-compressed archive of them all."""
     folder = work_folder(spark, "archive")
