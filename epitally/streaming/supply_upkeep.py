@@ -31,8 +31,9 @@ def rewind_ledger(
     def new_rows() -> dict[str, DataFrame]:
         old = checkpoint(offsets.group_offsets(positions.read(), group))
         new = checkpoint(offsets.rewound_positions(log.read(), old, instant))
-        again = decode.named_movements(offsets.between(log.read(), new, old))
-        undone = again.withColumn("count", -F.col("count").cast("long"))
+        again = decode.inspect_movements(offsets.between(log.read(), new, old))
+        booked = decode.valid(decode.inspect_names(again, ledger.key_length))
+        undone = booked.withColumn("count", -F.col("count").cast("long"))
         return {"ledger": _moved_items(ledger, undone), "offsets": offsets.for_group(new, group)}
 
     amend({"ledger": ledger, "offsets": positions}, restart_dir, new_rows)
