@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import utc_date, utc_midnight
 from epitally.operators.ledger import stock_change
 from epitally.operators.ordered import (
+    CHUNK,
     CHUNK_ROWS,
     PLACE,
     newest,
-    running_min,
     running_sum,
     sort_into_chunks,
     with_running,
@@ -30,12 +30,25 @@ def floor_replay(changes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each item's balance if stock cannot go below zero, and the need that was lost that way.
 
     The need lost so far is the deepest deficit that the unfloored stock has reached. A movement
-    therefore falls short exactly when it takes that stock to a new low below zero.
+    therefore falls short exactly when it takes that stock to a new low below zero. Each chunk is
+    replayed from zero; its sum and its lowest point then tell how the next one opens.
     """
-    chunked = sort_into_chunks(changes, ["name", *SEND_ORDER], chunk_rows)
-    levels = with_running(chunked, ["name"], stock=running_sum("change"))
-    lows = with_running(levels, ["name"], low=running_min("stock").before_row())
-    fell_short = F.col("stock") < F.least("low", F.lit(0))
+    within = Window.partitionBy("name", CHUNK).orderBy(PLACE)
+    earlier = Window.partitionBy("name").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    replayed = (
+        sort_into_chunks(changes, ["name", *SEND_ORDER], chunk_rows)
+        .withColumn("gain", F.sum("change").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("dip", F.min("gain").over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    opening = F.col("opening")
+    chunks = (
+        replayed.groupBy("name", CHUNK)
+        .agg(F.sum("change").alias("total"), F.min("gain").alias("lowest"))
+        .withColumn("opening", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+        .withColumn("low", F.min(opening + F.col("lowest")).over(earlier))
+    )
+    lows = replayed.join(chunks, ["name", CHUNK]).withColumn("stock", opening + F.col("gain"))
+    fell_short = F.col("stock") < F.least("low", opening + F.col("dip"), F.lit(0))
     unmet = -F.least(F.min("stock"), F.lit(0))
     return lows.groupBy("name").agg(
         (F.sum("change") + unmet).alias("on_hand"),
