@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from epitally.llm.arrays import pieces
 from epitally.llm.frames import bounded_sample, lookup, map_rows
+from epitally.storage import full_uri
 
 FILE_BYTES = 1 << 30
 DICTIONARY_BYTES = 110 << 10
@@ -101,7 +102,8 @@ def write_archive(
     sample = bounded_sample(rows, size, sample_bytes)
     dictionary = _build_dictionary([_record(_Page(*row, None, None), date) for row in sample])
 
-    write = partial(_write_files, folder, dictionary, date, level, file_bytes)
+    uri = full_uri(pages.sparkSession, folder)
+    write = partial(_write_files, uri, dictionary, date, level, file_bytes)
     map_rows(_with_originals(rows, min_revisit_bytes), write, _INDEX).write.parquet(_index(folder))
     return pages.sparkSession.read.parquet(_index(folder))
 
@@ -114,7 +116,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     that does not match its digest, or a file with fewer records than the index lists, is an error.
     """
     files = spark.read.parquet(_index(folder)).groupBy("file").count()
-    return map_rows(files.repartition(max(files.count(), 1)), partial(_read_files, folder), _RECORD)
+    read = partial(_read_files, full_uri(spark, folder))
+    return map_rows(files.repartition(max(files.count(), 1)), read, _RECORD)
 
 
 def _index(folder: str) -> str:
@@ -264,5 +267,5 @@ def _read_header(stream: io.BufferedIOBase) -> dict[str, str]:
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's handle on a folder that is named as Spark names it."""
+    """Arrow's handle on a folder, given Spark's full URI for it."""
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))

@@ -27,8 +27,8 @@ def test_odd_pages_come_back_as_they_were_written(spark, tmp_path):
     rows = [(9, "https://example.org/a", tricky), (-3, None, tricky), (None, "x", tricky)]
     rows += [(4, "https://example.org/é \r\nWARC-Type: revisit", None), (5, "", "")]
     rows += [(6, "u", "twice")] * 2 + [(7, "u", "twice"), (8, "u", "long " * 2_000_000)]
-    write_archive(documents(spark, rows, PAGES), str(tmp_path / "archive"))
-    records = read_archive(spark, str(tmp_path / "archive")).collect()
+    write_archive(documents(spark, rows, PAGES), str(tmp_path / "wéb archive"))
+    records = read_archive(spark, str(tmp_path / "wéb archive")).collect()
 
     expected, originals = [], {9: -3, 5: 4, 7: 6}
     for page_id, _, html in rows:
