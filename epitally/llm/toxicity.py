@@ -44,11 +44,11 @@ _SCORED = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "spans": pa.li
 
 
 class ToxicityModel(NamedTuple):
-    """The scorer's inputs stop at `ceilings`, so that sheer length cannot excuse a text."""
+    """No text counts as longer than the `longest` in training, so padding cannot excuse it."""
 
     tagger: crf.Tagger
     scorer: np.ndarray
-    ceilings: np.ndarray
+    longest: float
 
 
 def fit(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
@@ -118,34 +118,45 @@ def _judge(
     model: ToxicityModel, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Pieces of the rows, with the marginals of each text's words and the texts' scores."""
-    weights = model.tagger.dense()
+    for piece, chances in _tag(model.tagger, batches):
+        summaries = _summaries(chances)
+        summaries[:, -1] = np.minimum(summaries[:, -1], model.longest)
+        yield piece, chances, sigmoid(summaries @ model.scorer) * (summaries[:, -1] > 0)
+
+
+def _tag(
+    tagger: crf.Tagger, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    weights = tagger.dense()
     for piece in pieces(batches, _PIECE_BYTES):
         words = split_words(piece["text"], BLANKS_AND_PUNCTUATION)
-        chances = _by_text(words, crf.marginals(crf.Chain.of(words), weights))
-        summaries = np.minimum(_summaries(chances), model.ceilings)
-        yield piece, chances, sigmoid(summaries @ model.scorer) * (words.lengths > 0)
+        yield piece, _by_text(words, crf.marginals(crf.Chain.of(words), weights))
 
 
 def _fit_sample(sample: Sequence[Row], importance: np.ndarray) -> ToxicityModel:
-    texts = pa.record_batch({"text": pa.array([row.text for row in sample], pa.string())})
+    # A tagger is too sure of the texts it has learnt from. The scorer therefore learns from each
+    # half of the sample as a tagger of the other half sees it.
+    summaries = np.zeros((len(sample), len(_SCORER_PRIOR)))
+    for half in (0, 1):
+        tagged = _tag(_train_tagger(sample[1 - half :: 2]), _texts(sample[half::2]))
+        summaries[half::2] = _summaries([of_text for _, chances in tagged for of_text in chances])
+    toxic = np.array([row.toxic for row in sample], np.bool_)
+    importance = importance * len(sample) / max(importance.sum(), 1)
+    scorer = logistic_regression(summaries, toxic, importance, _SCORER_PRIOR, _SCORER_L2)
+    return ToxicityModel(_train_tagger(sample), scorer, summaries[:, -1].max(initial=1))
+
+
+def _train_tagger(sample: Sequence[Row]) -> crf.Tagger:
     parts = [
         split_words(piece["text"], BLANKS_AND_PUNCTUATION)
-        for piece in pieces([texts], _PIECE_BYTES)
+        for piece in pieces(_texts(sample), _PIECE_BYTES)
     ]
     chains = [crf.Chain.of(words) for words in parts]
-    toxic = np.array([row.toxic for row in sample], np.bool_)
-    tagger = crf.train(chains, list(_word_labels(sample, parts, chains)), _TAGGER_L2)
+    return crf.train(chains, list(_word_labels(sample, parts, chains)), _TAGGER_L2)
 
-    weights = tagger.dense()
-    chances = [
-        of_text
-        for words, chain in zip(parts, chains)
-        for of_text in _by_text(words, crf.marginals(chain, weights))
-    ]
-    importance = importance * len(sample) / max(importance.sum(), 1)
-    summaries = _summaries(chances)
-    scorer = logistic_regression(summaries, toxic, importance, _SCORER_PRIOR, _SCORER_L2)
-    return ToxicityModel(tagger, scorer, summaries.max(axis=0, initial=1))
+
+def _texts(sample: Sequence[Row]) -> list[pa.RecordBatch]:
+    return [pa.record_batch({"text": pa.array([row.text for row in sample], pa.string())})]
 
 
 def _word_labels(
