@@ -13,6 +13,8 @@ import pyarrow as pa
 from epitally.llm.arrays import BLANKS, combine_hashes, offsets_of, ranges, split_words
 
 SIGNATURE_VALUE = np.dtype("<u2")
+# How much text a task should turn into shingles at once.
+PIECE_BYTES = 2 << 20
 
 # The chance that a pair at the very threshold is turned down on its signatures.
 _SCREENING_RISK = 1e-6

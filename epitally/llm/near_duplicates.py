@@ -7,47 +7,33 @@ of their signatures agrees, and every pair in a bucket is settled without listin
    of near copies with work in proportion to its size.
 2. What is still open are pairs from different components. The members outside a bucket's largest
    component are compared with all members, in tiles of bounded size.
-
-A comparison looks at the signatures first, and links two documents only on their full sets.
+3. Boilerplate crowds a bucket with documents that are alike but no duplicates. Those are first
+   dealt anew by their rarest shingles, which parts them without losing a link.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.llm import stars
+from epitally.llm import stars, tiles
 from epitally.llm.arrays import pieces
-from epitally.llm.expressions import indexes
 from epitally.llm.frames import id_and_text, lookup, map_rows, stored, with_ids, without_ids
-from epitally.llm.minhash import SIGNATURE_VALUE, MinHash
+from epitally.llm.minhash import PIECE_BYTES, SIGNATURE_VALUE, MinHash
 from epitally.operators.joins import broadcast_if_small
 
 TILE_SIDE = 256
 
-_PIECE_BYTES = 2 << 20
-_TILE = ("bucket", "band", "left_block", "right_block")
+_CROWDED_BLOCKS = 4
+_ROUNDING = 1e-9
 
 _SKETCH = pa.schema(
     {"node": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()}
 )
-_SCREENED = pa.schema(
-    {
-        **dict.fromkeys(_TILE, pa.int64()),
-        "is_right": pa.bool_(),
-        "node": pa.int64(),
-        "component": pa.int64(),
-        "partners": pa.list_(pa.int64()),
-    }
-)
-_LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
 def near_duplicate_groups(
@@ -102,16 +88,19 @@ def _near_links(signatures: DataFrame, texts: DataFrame, scheme: MinHash, side:
     signatures = stored(signatures.join(wanted, "node", "left_semi").distinct(), "signatures")
     texts = texts.withColumnRenamed("doc_id", "node")
     texts = stored(texts.join(wanted, "node", "left_semi").distinct(), "bucketed-texts")
+    compare = partial(tiles.links, signatures=signatures, texts=texts, scheme=scheme)
 
-    def compare(tiles: DataFrame) -> DataFrame:
-        with_signatures = _by_tile(tiles.join(signatures, "node"))
-        screened = map_rows(with_signatures, partial(_screen, scheme), _SCREENED)
-        return map_rows(_by_tile(screened.join(texts, "node")), partial(_confirm, scheme), _LINK)
-
-    connected = stars.components(compare(_pivot_tiles(members, side)))
+    connected = stars.components(compare(tiles.around_pivots(members, side)))
     rest = members.where((F.col("node") != F.col("pivot")) & (F.col("size") > 2))
-    bridges = compare(_open_tiles(_with_component(rest, connected), side))
-    return connected.toDF("a", "b").unionByName(bridges)
+    rest = _with_component(rest.withColumn("is_passive", F.lit(False)), connected)
+    placed, is_crowded = tiles.with_blocks(rest, side), F.col("outer_blocks") > _CROWDED_BLOCKS
+
+    seats = tiles.between_blocks(placed.where(~is_crowded))
+    if not placed.where(is_crowded).isEmpty():
+        crowd = texts.join(placed.where(is_crowded), "node", "left_semi")
+        parted = _with_component(_rare_shingle_members(crowd, scheme), connected)
+        seats = seats.unionByName(tiles.between_blocks(tiles.with_blocks(parted, side)))
+    return connected.toDF("a", "b").unionByName(compare(seats))
 
 
 def _bucket_members(signatures: DataFrame, scheme: MinHash) -> DataFrame:
@@ -126,55 +115,37 @@ def _bucket_members(signatures: DataFrame, scheme: MinHash) -> DataFrame:
     return banded.join(lookup(buckets.where(F.col("size") > 1), "buckets"), "bucket")
 
 
-def _pivot_tiles(members: DataFrame, side: int) -> DataFrame:
-    """Tiles of one pivot and a block of the documents that share any bucket with it."""
-    others = members.where(F.col("node") != F.col("pivot"))
-    pairs = others.groupBy("pivot", "node").agg(F.max("size").alias("size"))
-    seats = pairs.select(
-        F.col("pivot").alias("bucket"),
-        _block(F.ceil(F.col("size") / side)).alias("right_block"),
-        F.posexplode(F.array("pivot", "node")).alias("is_right", "node"),
-    )
-    return seats.distinct().withColumns(
-        {
-            "band": F.lit(0),
-            "left_block": F.lit(-1),
-            "is_right": F.col("is_right") == 1,
-            "component": F.col("node"),
-        }
-    )
+def _rare_shingle_members(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Buckets in which any two near duplicates meet, one of them at least not being passive.
 
+    This is prefix filtering (Xiao et al., 2008). Count a set's shingles from its commonest. Two
+    sets that reach a threshold t share t of the larger and 2t / (1 + t) of the smaller, so their
+    rarest common shingle comes at least that late in each. Shingles with the same holders share a
+    bucket.
+    """
 
-def _open_tiles(members: DataFrame, side: int) -> DataFrame:
-    """Tiles that cover each pair of a bucket unless both are in its largest component.
+    def list_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, PIECE_BYTES):
+            sets = [shingles.view(np.int64) for shingles in scheme.shingle_sets(piece["text"])]
+            yield pa.record_batch({"node": piece["node"], "shingles": sets})
 
-    The outsiders fill a bucket's first blocks, and each of those meets itself and every later one.
-    """
-    shares = members.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("largest"),
-        F.ceil(F.max("count") / side).alias("inner_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / side).alias("outer_blocks"),
+    sets = stored(texts.mapInArrow(list_sets, "node long, shingles array<long>"), "shingle-sets")
+    sizes = {"set": F.xxhash64("shingles"), "size": F.size("shingles")}
+    held = sets.withColumns(sizes).select("node", *sizes, F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node", "set")).alias("bucket")
     )
-    inner, outer, block = F.col("inner_blocks"), F.col("outer_blocks"), F.col("block")
-    is_outsider = F.col("component") != F.col("largest")
-    placed = members.join(lookup(buckets.where(outer > 0), "open-buckets"), "bucket").withColumn(
-        "block", F.when(is_outsider, _block(outer)).otherwise(outer + _block(inner))
+    shared = held.join(lookup(holders.where(F.col("holders") > 1), "shingles"), "shingle")
+
+    commonest = Window.partitionBy("node", "set").orderBy(F.desc("holders"), "bucket", "shingle")
+    lateness, threshold = F.row_number().over(commonest) / F.col("size"), scheme.threshold
+    members = (
+        shared.withColumn("lateness", lateness + _ROUNDING)
+        .where(F.col("lateness") >= threshold)
+        .groupBy("node", "bucket")
+        .agg((F.max("lateness") < 2 * threshold / (1 + threshold)).alias("is_passive"))
     )
-
-    def seat(left: Column, right: Column, is_right: bool) -> Column:
-        blocks = left.cast("long").alias("left_block"), right.cast("long").alias("right_block")
-        return F.struct(*blocks, F.lit(is_right).alias("is_right"))
-
-    later_blocks = indexes(F.when(is_outsider, outer + inner - block))
-    on_the_left = F.transform(later_blocks, lambda step: seat(block, block + step, False))
-    on_the_right = F.transform(indexes(F.least(block + 1, outer)), lambda at: seat(at, block, True))
-    seats = F.inline(F.concat(on_the_left, on_the_right))
-    return placed.distinct().select("bucket", "band", "node", "component", seats)
-
-
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+    return stored(members.withColumn("band", F.lit(0)), "rare-members")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -182,74 +153,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _by_tile(seats: DataFrame) -> DataFrame:
-    return seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_right")
-
-
-def _seats(batch: pa.RecordBatch, last_column: str) -> list[Iterable]:
-    """The columns tile, is_right, node, component and `last_column` as Python values."""
-    tiles = zip(*(batch[name].to_numpy().tolist() for name in _TILE))
-    names = ("is_right", "node", "component", last_column)
-    return [tiles, *(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)]
-
-
 def _sketch(scheme: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for piece in pieces(batches, _PIECE_BYTES):
+    for piece in pieces(batches, PIECE_BYTES):
         for node, shingles in zip(piece["doc_id"].to_pylist(), scheme.shingle_sets(piece["text"])):
             yield node, len(shingles), xxhash.xxh3_128_digest(shingles), scheme.signature(shingles)
-
-
-def _screen(scheme: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The seats of each tile that have a likely partner; those on the right list theirs.
-
-    A pair that shares several bands is left to the first of them.
-    """
-    seats = (seat for batch in batches for seat in zip(*_seats(batch, "signature")))
-    for tile, group in groupby(seats, itemgetter(0)):
-        _, band, left_block, right_block = tile
-        _, is_right, nodes, components, packed = zip(*group)
-        lefts, nodes, components = is_right.count(False), np.array(nodes), np.array(components)
-        signatures = np.frombuffer(b"".join(packed), SIGNATURE_VALUE).reshape(len(nodes), -1)
-
-        equal = signatures[lefts:, None] == signatures[None, :lefts]
-        likely = equal.sum(axis=2, dtype=np.uint16) >= scheme.least_agreement
-        likely &= components[lefts:, None] != components[:lefts]
-        if left_block == right_block:
-            likely &= nodes[lefts:, None] > nodes[:lefts]
-        shared_bands = equal[likely].reshape(-1, scheme.bands, scheme.rows).all(axis=2)
-        likely[likely.nonzero()] = ~shared_bands[:, :band].any(axis=1)
-
-        for left in np.flatnonzero(likely.any(axis=0)):
-            yield *tile, False, nodes[left], components[left], []
-        for right in np.flatnonzero(likely.any(axis=1)):
-            partners = nodes[:lefts][likely[right]].tolist()
-            yield *tile, True, nodes[lefts + right], components[lefts + right], partners
-
-
-def _confirm(scheme: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-    """Links between components, from the full sets of partners that are not yet connected."""
-    seats = (
-        seat
-        for piece in pieces(batches, _PIECE_BYTES)
-        for seat in zip(*_seats(piece, "partners"), scheme.shingle_sets(piece["text"]))
-    )
-    for _, group in groupby(seats, itemgetter(0)):
-        held, merged = defaultdict(list), {}
-        for _, is_right, node, component, partners, shingles in group:
-            if not is_right:
-                held[node].append((component, shingles))
-            for partner in partners.tolist():
-                for other, other_shingles in held[partner]:
-                    root, other_root = _root(merged, component), _root(merged, other)
-                    if root != other_root and scheme.are_similar(shingles, other_shingles):
-                        merged[root] = other_root
-                        yield component, other
-
-
-def _root(merged: dict[int, int], component: int) -> int:
-    """Follow merges to their end, halving the path on the way."""
-    while component in merged:
-        parent = merged[component]
-        merged[component] = merged.get(parent, parent)
-        component = merged[component]
-    return component

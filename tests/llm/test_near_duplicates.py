@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epitally.llm import stars
+from epitally.llm import stars, tiles
 from epitally.llm.minhash import SIGNATURE_VALUE, MinHash
 from epitally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import blank_separated, documents, in_any_order, lower, prose
@@ -64,6 +64,23 @@ def test_groups_equal_those_of_all_pairs(spark, scheme):
     assert in_any_order(found) == in_any_order(all_pairs_groups(rows, scheme.shingle_words))
 
 
+def test_boilerplate_does_not_make_all_its_documents_meet(spark, monkeypatch):
+    boilerplate = " ".join(f"common{n}" for n in range(100))
+    rows = [(n, boilerplate + "".join(f" own{n}x{at}" for at in range(16))) for n in range(400)]
+    rows += [(400, rows[398][1] + " and more"), (401, rows[399][1].rsplit(" ", 3)[0])]
+    seats, links = [], tiles.links
+
+    def counting_links(seated, **tables):
+        seats.append(seated.count())
+        return links(seated, **tables)
+
+    monkeypatch.setattr(tiles, "links", counting_links)
+    scheme = MinHash(shingle_words=2, bands=10, rows=1)
+    found = near_duplicate_groups(documents(spark, rows), scheme, tile_side=8).collect()
+    assert in_any_order(found) == in_any_order(all_pairs_groups(rows, 2))
+    assert {row.doc_id for row in found if not row.kept} == {400, 401} and seats[-1] < 50
+
+
 def odd_rows() -> list[tuple]:
     long = prose(random.Random(6), 60_000, vocabulary=10**6)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Word"), (6, "word\t")]
