@@ -4,10 +4,12 @@ Positions are rows of `topic`, `partition` and `offset`, the next one to read. P
 looked at, so bad messages count like any other.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 from heapq import nlargest
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import broadcast_if_small
@@ -21,6 +23,7 @@ LATEST = "latest"
 EARLIEST = "earliest"
 
 _SEEK_RANGES = 64
+_POSITIONS = pa.schema({"topic": pa.string(), "partition": pa.int64(), "offset": pa.int64()})
 
 
 def group_offsets(stored: DataFrame, group: str, topic: str | None = None) -> DataFrame:
@@ -42,6 +45,13 @@ def as_dict(positions: DataFrame) -> dict[tuple[str, int], int]:
     return {(topic, partition): offset for topic, partition, offset in rows}
 
 
+def from_dict(spark: SparkSession, known: Mapping[tuple[str, int], int]) -> DataFrame:
+    """The reverse of `as_dict`, as a literal table that takes no job to read."""
+    rows = [(*key, offset) for key, offset in known.items()]
+    columns = [[row[at] for row in rows] for at in range(len(_POSITIONS))]
+    return spark.createDataFrame(pa.table(columns, schema=_POSITIONS))
+
+
 def next_offsets(messages: DataFrame) -> DataFrame:
     """The position after the last of `messages` in each partition."""
     return messages.groupBy(*TOPIC_PARTITION).agg((F.max("offset") + 1).alias("offset"))
@@ -121,6 +131,7 @@ def with_pending(messages: DataFrame, positions: DataFrame, missing: str = LATES
 
 def resume(messages: DataFrame, positions: DataFrame, missing: str = LATEST) -> DataFrame:
     """The messages at or after `positions`, each with its partition's `start_offset`."""
+    positions = from_dict(messages.sparkSession, as_dict(positions))
     unread = with_pending(skip_consumed(messages, positions), positions, missing)
     return unread.where("pending").drop("pending")
 

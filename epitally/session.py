@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 from epitally.storage import is_local
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs that checkpoint in every batch would otherwise fill the shared folder.
@@ -23,7 +21,20 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Get or create a session. The master and resources come from `settings` or spark-submit."""
     chosen = {**SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        # Every partition commits a state store per batch, so Spark's 200 are slow on one machine.
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        for setting, value in _single_machine_settings(spark).items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
     return spark
+
+
+def _single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Every partition commits a state store per batch, which makes Spark's 200 slow.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk the default manager runs several shell commands for every file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally import storage
@@ -10,6 +9,8 @@ from epitally.operators.offsets import (
     LATEST,
     POSITIONS_SCHEMA,
     as_dict,
+    for_group,
+    from_dict,
     group_offsets,
     start_positions,
     starts_from_earliest,
@@ -45,7 +46,8 @@ class Membership:
         spark, self._group, self._offsets = log.spark, group, offsets
         self.run_dir = _settled_run_dir(spark, restart_dir, {"ledger": ledger, "offsets": offsets})
         opening = self._earlier_opening(spark) or self._copy_opening(log, ledger, missing)
-        self.start = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{opening}/positions")
+        start = as_dict(spark.read.schema(POSITIONS_SCHEMA).parquet(f"{opening}/positions"))
+        self.start = from_dict(spark, start)
         self.balances = spark.readStream.schema(LEDGER_LAYOUT.schema).parquet(f"{opening}/balances")
 
         # Anyone can write to the offset table; a private copy shows whether someone has.
@@ -57,15 +59,13 @@ class Membership:
                     f"group {group} was moved back from offset {last} in {topic}, partition "
                     f"{partition}, but the ledger was not. Restore the offset and use rewind."
                 )
-        self.commit(as_dict(self.start))
+        self.commit(start)
 
     def commit(self, reached: Mapping[tuple[str, int], int]) -> None:
         """Store those of the positions that are new or further on."""
         ahead = {key: at for key, at in reached.items() if at > self._committed.get(key, -1)}
         if ahead:
-            columns = zip(*((*key, self._group, at) for key, at in ahead.items()))
-            table = pa.table(list(map(list, columns)), self._offsets.columns)
-            rows = self._offsets.spark.createDataFrame(table).coalesce(1)
+            rows = for_group(from_dict(self._offsets.spark, ahead), self._group).coalesce(1)
             self._offsets.upsert(rows)
             self._own_commits.upsert(rows)
             self._committed |= ahead

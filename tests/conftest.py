@@ -8,10 +8,6 @@ from epitally.session import build_session
 from tests import messy
 from tests.support import Inbox
 
-PLAIN_CHECKPOINT_FILES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -32,8 +28,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.driver.extraJavaOptions": " ".join(java_options),
-            # On a local disk the default manager runs several shell commands for every file.
-            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Results are defined in UTC, so the tests run in a zone that is far from it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
