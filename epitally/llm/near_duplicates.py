@@ -112,7 +112,8 @@ def _bucket_members(signatures: DataFrame, scheme: MinHash) -> DataFrame:
     ]
     banded = signatures.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
-    return banded.join(lookup(buckets.where(F.col("size") > 1), "buckets"), "bucket")
+    # Shared buckets can outnumber the documents, so they are not worth measuring for a broadcast.
+    return banded.join(stored(buckets.where(F.col("size") > 1), "buckets"), "bucket")
 
 
 def _rare_shingle_members(texts: DataFrame, scheme: MinHash) -> DataFrame:
