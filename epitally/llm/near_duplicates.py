@@ -90,7 +90,7 @@ def _near_links(signatures: DataFrame, texts: DataFrame, scheme: MinHash, side:
     texts = stored(texts.join(wanted, "node", "left_semi").distinct(), "bucketed-texts")
     compare = partial(tiles.links, signatures=signatures, texts=texts, scheme=scheme)
 
-    connected = stars.components(compare(tiles.around_pivots(members, side)))
+    connected = stars.components(compare(tiles.around_pivots(members)))
     rest = members.where((F.col("node") != F.col("pivot")) & (F.col("size") > 2))
     rest = _with_component(rest.withColumn("is_passive", F.lit(False)), connected)
     placed, is_crowded = tiles.with_blocks(rest, side), F.col("outer_blocks") > _CROWDED_BLOCKS

@@ -21,6 +21,9 @@ from epitally.llm.expressions import indexes
 from epitally.llm.frames import lookup, map_rows
 from epitally.llm.minhash import PIECE_BYTES, SIGNATURE_VALUE, MinHash
 
+# A tile costs only one more copy of its pivot, so these can be small enough to spread evenly.
+_PIVOT_TILE_ROWS = 32
+
 _TILE = ("bucket", "band", "left_block", "right_block")
 _SCREENED = pa.schema(
     {
@@ -34,13 +37,13 @@ _SCREENED = pa.schema(
 _LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
-def around_pivots(members: DataFrame, side: int) -> DataFrame:
+def around_pivots(members: DataFrame) -> DataFrame:
     """Tiles of one pivot and a block of the documents that share any bucket with it."""
     others = members.where(F.col("node") != F.col("pivot"))
     pairs = others.groupBy("pivot", "node").agg(F.max("size").alias("size"))
     seats = pairs.select(
         F.col("pivot").alias("bucket"),
-        _block(F.ceil(F.col("size") / side)).alias("right_block"),
+        _block(F.ceil(F.col("size") / _PIVOT_TILE_ROWS)).alias("right_block"),
         F.posexplode(F.array("pivot", "node")).alias("is_right", "node"),
     )
     return seats.distinct().withColumns(
