@@ -91,14 +91,18 @@ class _AlertKeeper:
             arrived.unionByName(known, allowMissingColumns=True),
             _opening(touched, since_then(self._mornings)),
         )
-        in_doubt = shortages.shortage_openers(steps.where(F.isnull("is_new")))
+        without_batch = steps.where(F.isnull("is_new"))
+        in_doubt = shortages.shortage_openers(without_batch) if late_slices else None
 
         with cached(shortages.shortage_days(steps)) as days:
-            self._alerts.upsert(shortages.shortage_alerts(days), in_doubt if late_slices else None)
             evenings = shortages.closing_states(days).withColumn("state", F.struct(*_STATE_FIELDS))
             evening_before = F.lag("state").over(Window.partitionBy("name").orderBy("day"))
             mornings = evenings.withColumn("state", evening_before).where(F.isnotnull("state"))
-            writes = partial(self._journal.upsert, batch), partial(self._mornings.upsert, mornings)
+            writes = [
+                partial(self._alerts.upsert, shortages.shortage_alerts(days), replacing=in_doubt),
+                partial(self._journal.upsert, batch),
+                partial(self._mornings.upsert, mornings),
+            ]
             concurrently(self._alerts.spark, writes)
             states = evenings.groupBy("name").agg(F.max_by("state", "day").alias("state"))
             reached = touched.select("name", F.greatest("newest", "last").alias("newest"))
