@@ -27,7 +27,7 @@ from epitally.llm.arrays import (
 )
 from epitally.llm.frames import id_and_text
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 
 # Together these columns tell one indexed row from another, even where ids are null or repeated.
 DOCUMENT_KEY = ["segment", "document"]
