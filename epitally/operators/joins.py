@@ -1,21 +1,38 @@
 """Choosing a join strategy by measurement."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
+_SLOT_BYTES = 8
+
 
 def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a flat, cheaply computed join side for broadcast if it measures at most `limit_bytes`.
+    """Mark a cheaply computed join side for broadcast if it measures at most `limit_bytes`.
 
     Spark overestimates a filtered or aggregated side, and has shuffled the other side by the time
     it knows better. A side over the limit is left to a shuffle join, whose skewed partitions
     adaptive execution splits.
     """
-    row_bytes = F.lit(8 * (len(side.columns) + 1)).cast("long")
-    for name, sql_type in side.dtypes:
-        if sql_type in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    size = side.agg(F.sum(row_bytes)).first()[0] or 0
+    size = side.agg(F.sum(_bytes_of(F.struct("*"), side.schema))).first()[0] or 0
     return F.broadcast(side) if size <= limit_bytes else side
+
+
+def _bytes_of(value: Column, sql_type: DataType) -> Column:
+    """A slot for the value, and the bytes of all texts and values nested in it."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    match sql_type:
+        case StringType() | BinaryType():
+            size = slot + F.octet_length(value)
+        case StructType():
+            size = sum((_bytes_of(value[field.name], field.dataType) for field in sql_type), slot)
+        case ArrayType(elementType=element):
+            size = F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, element))
+        case MapType(keyType=key, valueType=element):
+            size = _bytes_of(F.map_keys(value), ArrayType(key))
+            size += _bytes_of(F.map_values(value), ArrayType(element))
+        case _:
+            return slot
+    return F.coalesce(size, slot)

@@ -64,4 +64,7 @@ def test_a_side_is_broadcast_only_within_its_limit(spark):
 
     assert is_hinted(spark.range(10), 1000)
     assert not is_hinted(spark.range(100), 1000)
-    assert not is_hinted(spark.range(1).selectExpr("repeat('x', 2000) AS text"), 1000)
+    for shape in ("text", "struct(text)", "array(struct(text), null)", "map(id, array(text))"):
+        for length, fits in ((20, True), (2000, False)):
+            texts = spark.range(1).selectExpr("id", f"repeat('x', {length}) AS text")
+            assert is_hinted(texts.selectExpr(f"{shape} AS `odd.name`"), 1000) == fits
