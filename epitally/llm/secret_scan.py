@@ -16,8 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm import char_cnn
@@ -63,12 +62,15 @@ _CANDIDATE = _Pattern(
 
 _PIECE_BYTES = 2 << 20
 _CALIBRATION_FOLDS = 4
+# These two bound the histogram of held-out logits to about 8,000 bins for each label.
+_SUREST_LOGIT, _BIN_WIDTH = 64, 1 / 64
 
 _PLACE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
 _CONTEXT = dict.fromkeys(("before", "value", "after"), pa.string())
 _CANDIDATES = pa.schema({"doc_id": pa.int64(), **_PLACE, **_CONTEXT})
 _SPANS = pa.list_(pa.struct({**_PLACE, "probability": pa.float64()}))
 _SCANNED = pa.schema({"doc_id": pa.int64(), "spans": _SPANS})
+_BINNED = pa.schema({"bin": pa.int64(), "is_secret": pa.bool_()})
 
 
 class SecretModel(NamedTuple):
@@ -80,7 +82,7 @@ class SecretModel(NamedTuple):
 
     def probabilities(self, findings: Sequence[tuple[str, str, str]]) -> np.ndarray:
         """How likely the value of each (before, value, after) is to be a secret."""
-        return sigmoid(_logit_features(self.network, findings) @ self.calibration)
+        return sigmoid(_with_intercept(_logits(self.network, findings)) @ self.calibration)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -101,10 +103,11 @@ def candidates(docs: DataFrame) -> DataFrame:
 def fit(
     findings: DataFrame, min_recall: float = 0.98, sample_bytes: int = SAMPLE_BYTES
 ) -> SecretModel:
-    """Learn from at most `sample_bytes` of `findings` (`before`, `value`, `after`, `is_secret`).
+    """Learn from `findings` (`before`, `value`, `after`, `is_secret`).
 
-    A quarter of the values is held out for calibration. The threshold is a probability of one half,
-    or lower if that is needed to find `min_recall` of the held-out secrets.
+    A quarter of the values is held out, and the network is fitted on at most `sample_bytes` of the
+    others. All held-out findings, however many, then calibrate it and set the threshold: a
+    probability of one half, or lower if that is needed to find `min_recall` of their secrets.
 
     A finding without a value or a label is passed over, a null context is empty, and a repeated
     finding counts once. If no secret is held out, recall is unknown and the model adds no spans.
@@ -113,24 +116,16 @@ def fit(
         raise ValueError("min_recall must be within (0, 1]")
     labelled = findings.select(*_CONTEXT, F.col("is_secret").cast("boolean"))
     labelled = labelled.dropna(subset=["value", "is_secret"]).fillna("")
-    sample = bounded_sample(labelled, F.octet_length(F.concat(*_CONTEXT)), sample_bytes)
-    training, held_out = [], []
-    for row in sample:
-        fold = xxhash.xxh3_64_intdigest(row.value.encode()) % _CALIBRATION_FOLDS
-        (training if fold else held_out).append(row)
-
+    size = F.octet_length(F.concat(*_CONTEXT))
+    training = bounded_sample(labelled.where(~is_held_out()), size, sample_bytes)
     windows, owners = char_cnn.encode(row[:3] for row in training)
     network = char_cnn.train(windows, np.array([row.is_secret for row in training])[owners])
+    return _calibrated(network, labelled.where(is_held_out()).distinct(), min_recall)
 
-    features = _logit_features(network, [row[:3] for row in held_out])
-    is_secret = np.array([row.is_secret for row in held_out], np.bool_)
-    unchanged = np.array([0.0, 1.0])
-    calibration = logistic_regression(features, is_secret, np.ones(len(held_out)), unchanged, 1.0)
-    of_secrets = np.sort(sigmoid(features[is_secret] @ calibration))
-    if not len(of_secrets):
-        return SecretModel(network, calibration, np.inf)
-    may_miss = int(len(of_secrets) * (1 - min_recall))
-    return SecretModel(network, calibration, min(0.5, float(of_secrets[may_miss])))
+
+def is_held_out() -> Column:
+    """Whether `fit` keeps a finding from the network. Those with equal values go together."""
+    return F.pmod(F.xxhash64("value"), _CALIBRATION_FOLDS) == 0
 
 
 def scan(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -186,9 +181,38 @@ def _spans(pattern: _Pattern, text: str) -> Iterator[tuple[str, int, int]]:
             yield pattern.kind, start, end
 
 
-def _logit_features(network: char_cnn.Network, findings: Sequence[tuple]) -> np.ndarray:
-    """Per finding, 1 and the logit of its most suspicious window."""
+def _calibrated(network: char_cnn.Network, findings: DataFrame, min_recall: float) -> SecretModel:
+    """Platt scaling and the threshold, from a histogram of the logits of all `findings`."""
+    binned = findings.withColumn("text", F.concat(*_CONTEXT))
+    binned = map_rows(binned, partial(_logit_bins, network), _BINNED)
+    histogram = sorted(binned.groupBy(*_BINNED.names).count().collect())
+    bins, labels, counts = np.array(histogram, np.int64).reshape(-1, 3).T
+    logits, unchanged = bins * _BIN_WIDTH, np.array([0.0, 1.0])
+    calibration = logistic_regression(_with_intercept(logits), labels, counts, unchanged, 1.0)
+    if not labels.any():
+        return SecretModel(network, calibration, np.inf)
+
+    # A bin counts at its less likely edge, so that the threshold lets all of its secrets through.
+    least = sigmoid(_with_intercept(logits) @ calibration - abs(calibration[1]) * _BIN_WIDTH / 2)
+    rising = np.argsort(least)
+    secrets = np.cumsum((counts * labels)[rising])
+    first_needed = rising[np.searchsorted(secrets, secrets[-1] * (1 - min_recall), side="right")]
+    return SecretModel(network, calibration, min(0.5, float(least[first_needed])))
+
+
+def _logit_bins(network: char_cnn.Network, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for piece in pieces(batches, _PIECE_BYTES):
+        logits = _logits(network, list(zip(*(piece[name].to_pylist() for name in _CONTEXT))))
+        yield from zip(np.rint(logits / _BIN_WIDTH).astype(int), piece["is_secret"].to_pylist())
+
+
+def _logits(network: char_cnn.Network, findings: Sequence[tuple]) -> np.ndarray:
+    """Per finding, the logit of its most suspicious window."""
     windows, owners = char_cnn.encode(findings)
     logits = np.full(len(findings), -np.inf)
     np.maximum.at(logits, owners, network.logits(windows))
-    return np.stack([np.ones(len(findings)), logits], axis=1)
+    return logits.clip(-_SUREST_LOGIT, _SUREST_LOGIT)
+
+
+def _with_intercept(logits: np.ndarray) -> np.ndarray:
+    return np.stack([np.ones(len(logits)), logits], axis=1)

@@ -79,6 +79,15 @@ def test_probabilities_are_calibrated_and_the_threshold_keeps_the_recall(spark):
     assert (chances[is_secret] >= model.threshold).mean() == pytest.approx(0.95, abs=0.025)
 
 
+@pytest.mark.parametrize("min_recall", [0.95, 1.0])
+def test_the_threshold_covers_all_held_out_findings_however_small_the_sample(spark, min_recall):
+    labelled = spark.createDataFrame(findings(7, 8000, 0.4), FINDINGS)
+    model = secret_scan.fit(labelled, min_recall, sample_bytes=20_000)
+    secrets = labelled.where(secret_scan.is_held_out()).where("is_secret").collect()
+    found = model.probabilities([row[:3] for row in secrets]) >= model.threshold
+    assert len(secrets) > 700 and min_recall <= found.mean() < min_recall + 0.01
+
+
 def test_odd_rows(spark, model):
     long = "plain words " * 200_000 + "token=" + "Zz9" * 50_000
     rows = [(1, None), (2, ""), (None, "secret: hunter2"), (3, long), (3, long)]
