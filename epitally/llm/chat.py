@@ -12,19 +12,16 @@ being wrong: a call or result lists its `problems`, so that the caller decides w
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.llm.call_order import CALL, longest_chains
 from epitally.llm.frames import lookup, numbered, stored
 from epitally.llm.json_values import canonical_object, violations
 
 PART_MESSAGES = 512
 
-# A conversation's id is wrapped in a struct, under which null equals null in a join.
-_CALL = ["chat", "call_id"]
 _ORDER = ["turn", "step", "call_id", "is_result", "json"]
 _UNORDERED, _MESSAGE = (1 << 31) - 2, (1 << 31) - 1
 _LAST_TURN = (1 << 63) - 1
@@ -50,7 +47,7 @@ def link_tool_calls(
     call_fields = [F.col("turn").cast("long").alias("turn"), "name", "arguments", "depends_on"]
     asked = _one_per_id(calls, "call", call_fields)
     answered = _one_per_id(results, "result", ["content"])
-    joined = asked.join(answered.hint("shuffle_hash"), _CALL, "full")
+    joined = asked.join(answered.hint("shuffle_hash"), CALL, "full")
     joined = stored(joined, "tool-calls")
 
     has_call, has_result = F.col("call").isNotNull(), F.col("result").isNotNull()
@@ -70,7 +67,7 @@ def link_tool_calls(
         applies = (F.col("call.name") == name) & F.col("parsed").isNotNull()
         found.append(F.when(applies, violations(F.col("parsed"), schema)))
 
-    ordered = joined.join(_steps(joined.select(*_CALL, "call.*").where(has_call)), _CALL, "left")
+    ordered = joined.join(_steps(joined.select(*CALL, "call.*").where(has_call)), CALL, "left")
     return ordered.withColumn("parsed", F.try_parse_json("call.arguments")).select(
         "chat.conv_id",
         "call_id",
@@ -123,6 +120,7 @@ def transcripts(
 
 
 def _chat() -> Column:
+    """A conversation's id wrapped in a struct, under which null equals null in a join."""
     return F.struct(F.col("conv_id").alias("conv_id")).alias("chat")
 
 
@@ -131,39 +129,23 @@ def _one_per_id(rows: DataFrame, name: str, fields: list) -> DataFrame:
     call_id = F.coalesce(F.col("call_id").cast("string"), F.lit("")).alias("call_id")
     keyed = rows.select(_chat(), call_id, F.struct(*fields).alias(name))
     conflicts = (F.min(name) != F.max(name)).alias(f"{name}_conflicts")
-    return keyed.groupBy(*_CALL).agg(F.min(name).alias(name), conflicts)
+    return keyed.groupBy(*CALL).agg(F.min(name).alias(name), conflicts)
 
 
 def _steps(calls: DataFrame) -> DataFrame:
-    """The `step` and `unknown_dependency` of calls that wait for others, by Kahn's algorithm.
+    """The `step` and `unknown_dependency` of calls that wait for others.
 
-    Each pass places the calls that wait for no unplaced one, in all conversations at once. Waiting
-    for an earlier turn needs no ordering, so the passes are as many as the longest chain in a turn.
+    Waiting for an earlier turn needs no ordering, so only the chains within a turn count.
     """
-    waits = calls.select(*_CALL, "turn", F.explode("depends_on").alias("awaited"))
+    waits = calls.select(*CALL, "turn", F.explode("depends_on").alias("awaited"))
     known = calls.selectExpr("chat", "call_id AS awaited", "turn AS awaited_turn", "true AS known")
     waits = stored(waits.join(known, ["chat", "awaited"], "left"), "waits")
     same_turn = F.col("known").isNotNull() & F.col("awaited_turn").eqNullSafe(F.col("turn"))
     earlier_turn = (F.col("awaited_turn") < F.col("turn")).eqNullSafe(True)
 
-    def note(rows: DataFrame, step: int, unknown: bool = False) -> DataFrame:
-        return rows.select(*_CALL, F.lit(step).alias("step"), F.lit(unknown).alias("unknown"))
-
-    notes = [note(waits.where(~same_turn & ~earlier_turn), 0, unknown=True)]
-    edges, edges_before = waits.where(same_turn).select(*_CALL, "awaited"), None
-    for step in count(1):
-        edges_left = edges.count()
-        if edges_left in (0, edges_before):
-            break
-        notes.append(note(edges, step))
-        unplaced = edges.select("chat", F.col("call_id").alias("awaited"))
-        edges = stored(edges.join(unplaced, ["chat", "awaited"], "left_semi"), "waits")
-        edges_before = edges_left
-    return (
-        reduce(DataFrame.unionByName, notes, note(edges, _UNORDERED))
-        .groupBy(*_CALL)
-        .agg(F.max("step").alias("step"), F.max("unknown").alias("unknown_dependency"))
-    )
+    unknown = waits.where(~same_turn & ~earlier_turn).select(*CALL).distinct()
+    steps = longest_chains(waits.where(same_turn)).fillna(_UNORDERED, "step")
+    return steps.join(unknown.withColumn("unknown_dependency", F.lit(True)), CALL, "full")
 
 
 def _message_entries(messages: DataFrame) -> DataFrame:
