@@ -16,14 +16,15 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import pieces
@@ -31,6 +32,7 @@ from epitally.llm.frames import bounded_sample, lookup, map_rows
 from epitally.storage import full_uri
 
 FILE_BYTES = 1 << 30
+TASK_BYTES = 32 << 20
 DICTIONARY_BYTES = 110 << 10
 SAMPLE_BYTES = 8 << 20
 
@@ -42,6 +44,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _PIECE_BYTES = 4 << 20
+_READ_AHEAD = 1 << 20
 
 _INDEX = pa.schema(
     {
@@ -108,16 +111,23 @@ def write_archive(
     return pages.sparkSession.read.parquet(_index(folder))
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of an archive, streamed from its files side by side.
+def read_archive(
+    spark: SparkSession, folder: str, where: Column | str = "true", task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """The records of an archive whose index entries meet `where`. No others are decompressed.
 
     A row has `page_id`, `url`, `record_type`, the page that a revisit `refers_to`, `payload_bytes`,
     `payload_digest` (SHA-1 in base 32) and the `payload`, which is null in a revisit. A payload
     that does not match its digest, or a file with fewer records than the index lists, is an error.
+
+    A task reads about `task_bytes` of neighbouring frames, so a large file is shared among many.
     """
-    files = spark.read.parquet(_index(folder)).groupBy("file").count()
-    read = partial(_read_files, full_uri(spark, folder))
-    return map_rows(files.repartition(max(files.count(), 1)), read, _RECORD)
+    entries = spark.read.parquet(_index(folder)).where(where).select("file", "offset", "length")
+    packed_bytes = entries.agg(F.sum("length")).first()[0] or 0
+    tasks = max(packed_bytes // task_bytes, spark.sparkContext.defaultParallelism)
+    runs = entries.repartitionByRange(tasks, "file", "offset")
+    read = partial(_read_frames, full_uri(spark, folder))
+    return map_rows(runs.sortWithinPartitions("file", "offset"), read, _RECORD)
 
 
 def _index(folder: str) -> str:
@@ -223,30 +233,31 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _read_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _read_frames(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     file_system, root = _locate(folder)
-    for listed in (row for batch in batches for row in batch.to_pylist()):
-        with file_system.open_input_stream(f"{root}/{listed['file']}", None) as file:
-            records = _decompressed(file)
-            for _ in range(listed["count"]):
-                yield _read_record(records, listed["file"])
-
-
-def _decompressed(file: pa.NativeFile) -> io.BufferedReader:
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    for name, of_file in groupby(entries, itemgetter("file")):
+        with io.BufferedReader(file_system.open_input_file(f"{root}/{name}"), _READ_AHEAD) as file:
+            decompressor = _decompressor(file)
+            for entry in of_file:
+                file.seek(entry["offset"])
+                frame = file.read(entry["length"])
+                if len(frame) < entry["length"]:
+                    raise ValueError(f"{name} ends before its last record")
+                yield _read_record(io.BytesIO(decompressor.decompress(frame)), name)
+
+
+def _decompressor(file: io.BufferedReader) -> zstandard.ZstdDecompressor:
     magic, length = struct.unpack(_FRAME_HEADER, file.read(struct.calcsize(_FRAME_HEADER)))
     if magic != _DICTIONARY_MAGIC:
         raise ValueError("an archive file does not start with a dictionary frame")
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(file.read(length)))
-    frames = zstandard.ZstdDecompressor(dictionary).stream_reader(file, read_across_frames=True)
-    return io.BufferedReader(frames, _PIECE_BYTES)
+    return zstandard.ZstdDecompressor(dictionary)
 
 
-def _read_record(records: io.BufferedReader, file_name: str) -> tuple:
-    fields = _read_header(records)
-    if not fields:
-        raise ValueError(f"{file_name} ends before its last record")
-    block = io.BytesIO(records.read(int(fields["Content-Length"])))
-    records.read(len(b"\r\n\r\n"))
+def _read_record(record: io.BytesIO, file_name: str) -> tuple:
+    fields = _read_header(record)
+    block = io.BytesIO(record.read(int(fields["Content-Length"])))
     payload_bytes = int(_read_header(block)["Content-Length"])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     payload = block.read() if fields["WARC-Type"] == "response" else None

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from epitally.llm.warc import read_archive, write_archive
 from tests.llm.corpus import documents, in_any_order, prose
@@ -87,6 +88,24 @@ def test_stray_files_are_ignored_and_cut_ones_reported(spark, tmp_path):
         read_archive(spark, str(tmp_path)).collect()
 
 
+def test_one_file_is_shared_among_tasks_and_chosen_records_are_read_alone(spark, tmp_path):
+    pages = site(200)
+    index = write_archive(spark.createDataFrame(pages, PAGES).coalesce(1), str(tmp_path)).collect()
+    (name,) = {entry.file for entry in index}
+    records = read_archive(spark, str(tmp_path), task_bytes=sum(one.length for one in index) // 5)
+    found = records.select("page_id", "payload", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(n, html.encode()) for n, _, html in pages]
+    assert len({row.task for row in found}) == 5
+
+    # All frames but two are wiped on purpose.
+    data = bytearray((tmp_path / name).read_bytes())
+    for entry in (entry for entry in index if entry.page_id not in (7, 150)):
+        data[entry.offset : entry.offset + entry.length] = bytes(entry.length)
+    (tmp_path / name).write_bytes(data)
+    chosen = read_archive(spark, str(tmp_path), "page_id IN (7, 150)").collect()
+    assert [row.payload.decode() for row in chosen] == [pages[7][2], pages[150][2]]
+
+
 def test_no_pages(spark, tmp_path):
     assert write_archive(documents(spark, [], PAGES), str(tmp_path)).collect() == []
     assert read_archive(spark, str(tmp_path)).collect() == [] == list(tmp_path.glob("*.zst"))
