@@ -19,6 +19,7 @@ from epitally.llm.expressions import let
 from epitally.llm.frames import lookup, numbered, uniform_draw
 
 RANGE_ROWS = 1 << 16
+LAPS = 4
 
 _LEAST_RANGE_BITS = 8
 _LEVELS = ("region", "rack", "number")
@@ -71,6 +72,7 @@ def assign_shards(
     seed: int = 0,
     ties: Sequence[str] = ("text",),
     range_rows: int = RANGE_ROWS,
+    laps: int = LAPS,
 ) -> DataFrame:
     """Every row of `docs` with its `shard`, and its `slot` there, which counts from 0 without gaps.
 
@@ -78,10 +80,13 @@ def assign_shards(
     shuffled. They are counted side by side in ranges of that hash, in one shuffle of the rows. A
     range with over `range_rows`, because many share an id, is sorted over several tasks instead.
 
-    Rows with the same id, or none, share a shard and get neighbouring slots, in the order of the
-    columns `ties`. Texts may be null, empty or of any length. Columns named `shard` or `slot` are
-    replaced, others are kept. No rows give no rows.
+    Rows with the same id, or none, share a shard. They are dealt in turn, in the order of the
+    columns `ties`, to its `laps` equal parts, so that training does not meet the copies of a
+    repeated document one after another. Texts may be null, empty or of any length. Columns named
+    `shard` or `slot` are replaced, others are kept. No rows give no rows.
     """
+    if laps < 1:
+        raise ValueError("laps must be positive")
     doc_id, place = F.col("doc_id").cast("long"), ["shard", "range"]
     rank = F.xxhash64(F.lit("slot"), F.lit(seed), doc_id)
     range_bits = max((docs.count() // range_rows).bit_length(), _LEAST_RANGE_BITS)
@@ -91,15 +96,17 @@ def assign_shards(
         F.shiftright(rank, 64 - range_bits).alias("range"),
         rank.alias("rank"),
     )
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("range"))
-    ranges = rows.groupBy(*place).count().withColumn("first_slot", so_far - F.col("count"))
+    in_shard = Window.partitionBy("shard")
+    earlier = F.sum("count").over(in_shard.orderBy("range")) - F.col("count")
+    sums = {"earlier": earlier, "total": F.sum("count").over(in_shard)}
+    ranges = rows.groupBy(*place).count().withColumns(sums)
     placed = rows.join(lookup(ranges, "slot-ranges"), place)
 
     order = ["rank", *(F.col("row")[name] for name in ("doc_id", *ties))]
     number = F.row_number().over(Window.partitionBy(*place).orderBy(*order)) - 1
     usual = placed.where(F.col("count") <= range_rows).withColumn("number", number)
     crowded = numbered(placed.where(F.col("count") > range_rows), place, order)
-    slot = F.col("first_slot") + F.col("number")
+    slot = _dealt(F.col("earlier") + F.col("number"), F.col("total"), laps)
     return usual.unionByName(crowded).select("row.*", "shard", slot.alias("slot"))
 
 
@@ -110,6 +117,13 @@ def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 1 << 16)
     in_order.write.partitionBy("shard", "block").parquet(folder)
 
 
+def _dealt(number: Column, total: Column, piles: int) -> Column:
+    """Where row `number` of `total` lies once they are dealt to `piles` and those are stacked."""
+    pile, divisor = number % piles, F.lit(piles)
+    depth, height = (F.call_function("div", rows, divisor) for rows in (number, total))
+    return pile * height + F.least(pile, total % piles) + depth
+
+
 def _subtrees(shards: Sequence[Shard], path: tuple = ()) -> list[dict] | int:
     """The children of the node at `path`, each as heavy as its shards; at a leaf, its number."""
     if len(path) == len(_LEVELS):

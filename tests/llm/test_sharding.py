@@ -1,9 +1,10 @@
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
+from epitally.llm.sharding import LAPS, Shard, assign_shards, even_layout, shard_of, write_shards
 from tests.llm.corpus import documents, in_any_order, runs_python
 
 KEYS = 20_000
@@ -60,6 +61,16 @@ def test_slots_have_no_gaps_whatever_the_rows_and_ranges(spark, tmp_path):
     assert in_any_order(read_back) == in_any_order(row[:4] for row in placed)
 
 
+def test_copies_of_a_document_lie_a_lap_apart(spark):
+    docs = documents(spark, [(n, "text") for n in range(201) for _ in range(n % 3 + 1)])
+    placed = assign_shards(docs, even_layout(2)).collect()
+    sizes, slots = Counter(row.shard for row in placed), defaultdict(list)
+    for row in placed:
+        slots[row.shard, row.doc_id].append(row.slot)
+    for (shard, _), used in slots.items():
+        assert all(b - a >= sizes[shard] // LAPS - 1 for a, b in pairwise(sorted(used)))
+
+
 def test_no_rows(spark):
     assert assign_shards(documents(spark, []), even_layout(3)).collect() == []
 
