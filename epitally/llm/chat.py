@@ -45,10 +45,10 @@ def link_tool_calls(
     A repeated row counts once, and a null conversation id is an id. Other columns are ignored.
     """
     call_fields = [F.col("turn").cast("long").alias("turn"), "name", "arguments", "depends_on"]
-    asked = _one_per_id(calls, "call", call_fields)
+    asked = stored(_one_per_id(calls, "call", call_fields), "tool-calls")
+    ordered = asked.join(_steps(asked.select(*CALL, "call.*")), CALL, "left")
     answered = _one_per_id(results, "result", ["content"])
-    joined = asked.join(answered.hint("shuffle_hash"), CALL, "full")
-    joined = stored(joined, "tool-calls")
+    joined = ordered.join(answered.hint("shuffle_hash"), CALL, "full")
 
     has_call, has_result = F.col("call").isNotNull(), F.col("result").isNotNull()
     flags = {
@@ -67,8 +67,7 @@ def link_tool_calls(
         applies = (F.col("call.name") == name) & F.col("parsed").isNotNull()
         found.append(F.when(applies, violations(F.col("parsed"), schema)))
 
-    ordered = joined.join(_steps(joined.select(*CALL, "call.*").where(has_call)), CALL, "left")
-    return ordered.withColumn("parsed", F.try_parse_json("call.arguments")).select(
+    linked = joined.withColumn("parsed", F.try_parse_json("call.arguments")).select(
         "chat.conv_id",
         "call_id",
         "call.turn",
@@ -80,6 +79,7 @@ def link_tool_calls(
         F.coalesce("step", F.lit(0)).alias("step"),
         F.flatten(F.array_compact(F.array(*found))).alias("problems"),
     )
+    return stored(linked, "linked-calls")
 
 
 def transcripts(
