@@ -1,30 +1,69 @@
 """Topological order of tool calls, as the length of the longest chain that each one waits for.
 
-Placing one level of calls per pass would take as many passes as an agent made calls in a row. Here
-a path skips ahead over every call that has one way left to go (pointer jumping), so chains, trees
-and forks that rejoin halve in each pass. Only calls that keep several ways open cost a pass each.
+Placing one level of calls per Spark job would take as many jobs as an agent made calls in a row.
+Instead, a turn of bounded size is ordered within one row. The edges of a larger turn stay spread
+over tasks, and a path skips ahead over every call that has one way left to go (pointer jumping).
+Chains, trees and forks that rejoin then halve in each pass. Both ways give the same steps.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.frames import stored
+from epitally.llm.expressions import indexes, let
+from epitally.llm.frames import lookup, stored
 
 CALL = ["chat", "call_id"]
+TURN_EDGES = 512
 
+_TURN = ["chat", "turn"]
 _AWAITED = ["chat", "awaited"]
 
 
-def longest_chains(waits: DataFrame) -> DataFrame:
+def longest_chains(waits: DataFrame, turn_edges: int = TURN_EDGES) -> DataFrame:
     """The `step` of each call in `waits` (`chat`, `turn`, `call_id`, `awaited` in the same turn).
 
     A call that waits for none has step 0 and no row. One that waits, in the end, for a cycle has a
-    null step. Repeated rows count once.
+    null step. Repeated rows count once, and null is a turn. At most `turn_edges` meet in one row.
     """
-    # Only a cycle makes a chain longer than its turn has edges.
-    longest = waits.groupBy("chat", "turn").count().agg(F.max("count")).first()[0] or 0
+    waits = waits.withColumn("turn", F.struct("turn"))
+    large = lookup(waits.groupBy(*_TURN).count().where(F.col("count") > turn_edges), "large-turns")
+    steps = _within_rows(waits.join(large, _TURN, "left_anti"))
+    if most_edges := large.agg(F.max("count")).first()[0]:
+        steps = steps.unionByName(_by_jumping(waits.join(large, _TURN, "left_semi"), most_edges))
+    return steps
+
+
+def _within_rows(waits: DataFrame) -> DataFrame:
+    """Raise each step above those awaited, once more often than a turn has waiting calls."""
+    edges, calls, count = F.col("edges"), F.col("calls"), F.size("calls")
+
+    def awaited_places(call: Column) -> Column:
+        awaited = F.filter(edges, lambda edge: edge["call_id"] == call)["awaited"]
+        return F.transform(awaited, lambda other: F.array_position(calls, other).cast("int") - 1)
+
+    def above(places: Column, steps: Column) -> Column:
+        highest = F.array_max(F.transform(places, lambda place: F.get(steps, place)))
+        return F.coalesce(highest, F.lit(0)) + 1
+
+    def settled(graph: Column) -> Column:
+        def raised(steps: Column, _pass: Column) -> Column:
+            return F.transform(graph, lambda places: above(places, steps))
+
+        return F.aggregate(indexes(count + 1), F.array_repeat(F.lit(0), count), raised)
+
+    turns = waits.groupBy(*_TURN).agg(F.collect_set(F.struct("call_id", "awaited")).alias("edges"))
+    steps = let(F.transform(calls, awaited_places), settled)
+    placed = turns.withColumn("calls", F.array_distinct("edges.call_id")).select(
+        "chat", count.alias("count"), F.inline(F.arrays_zip(calls, steps)).alias("call_id", "step")
+    )
+    step = F.when(F.col("step") <= F.col("count"), F.col("step"))
+    return placed.select(*CALL, step.alias("step"))
+
+
+def _by_jumping(waits: DataFrame, longest: int) -> DataFrame:
+    """The steps in turns where only a cycle makes a chain of over `longest` edges."""
     one = F.lit(1).cast("long")
     paths = waits.select(*CALL, "awaited", one.alias("length"), one.alias("step"))
     passes = []

@@ -143,9 +143,14 @@ def _steps(calls: DataFrame) -> DataFrame:
     same_turn = F.col("known").isNotNull() & F.col("awaited_turn").eqNullSafe(F.col("turn"))
     earlier_turn = (F.col("awaited_turn") < F.col("turn")).eqNullSafe(True)
 
-    unknown = waits.where(~same_turn & ~earlier_turn).select(*CALL).distinct()
-    steps = longest_chains(waits.where(same_turn)).fillna(_UNORDERED, "step")
-    return steps.join(unknown.withColumn("unknown_dependency", F.lit(True)), CALL, "full")
+    unknown = waits.where(~same_turn & ~earlier_turn).select(*CALL, F.lit(True).alias("unknown"))
+    return (
+        longest_chains(waits.where(same_turn))
+        .fillna(_UNORDERED, "step")
+        .unionByName(unknown, allowMissingColumns=True)
+        .groupBy(*CALL)
+        .agg(F.max("step").alias("step"), F.max("unknown").alias("unknown_dependency"))
+    )
 
 
 def _message_entries(messages: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 import random
 from unittest.mock import Mock
 
+import pytest
+
 from epitally.llm import call_order
 
 WAITS = "chat long, turn long, call_id string, awaited string"
 
 
-def steps_of(spark, graphs: list[list[tuple]]) -> dict:
-    rows = [(chat, 0, str(a), str(b)) for chat, edges in enumerate(graphs) for a, b in edges]
-    found = call_order.longest_chains(spark.createDataFrame(rows, WAITS)).collect()
+def steps_of(spark, graphs: list[list[tuple]], turn_edges: int) -> dict:
+    rows = [(chat, None, str(a), str(b)) for chat, edges in enumerate(graphs) for a, b in edges]
+    found = call_order.longest_chains(spark.createDataFrame(rows, WAITS), turn_edges).collect()
     return {(row.chat, int(row.call_id)): row.step for row in found}
 
 
@@ -23,7 +25,8 @@ def placed_level_by_level(graphs: list[list[tuple]]) -> dict:
     return steps
 
 
-def test_random_graphs_with_cycles_and_repeated_edges(spark):
+@pytest.mark.parametrize("turn_edges", [0, call_order.TURN_EDGES])
+def test_random_graphs_with_cycles_and_repeated_edges(spark, turn_edges):
     rng, graphs = random.Random(1), []
     for number in range(300):
         ids = rng.sample(range(10), 10)
@@ -31,7 +34,7 @@ def test_random_graphs_with_cycles_and_repeated_edges(spark):
         stray = [tuple(rng.choices(ids, k=2)) for _ in range(number % 4)]
         graphs.append([(ids[later], ids[earlier]) for earlier, later in pairs] + stray)
     expected = placed_level_by_level(graphs)
-    assert steps_of(spark, graphs) == expected and {None, 5} <= set(expected.values())
+    assert steps_of(spark, graphs, turn_edges) == expected and {None, 5} <= set(expected.values())
 
 
 def test_long_chains_forks_and_rings_take_few_passes(spark, monkeypatch):
@@ -40,7 +43,8 @@ def test_long_chains_forks_and_rings_take_few_passes(spark, monkeypatch):
     diamond = (1, 0), (2, 0), (3, 1), (3, 2)
     diamonds = [(at + a, at + b) for at in range(0, 300, 3) for a, b in diamond]
     ring_with_tail = [*chain[:600], (0, 300)]
-    graphs = [chain, also_on_the_first, diamonds, ring_with_tail]
+    graphs = [chain, also_on_the_first, diamonds, ring_with_tail, chain[:300]]
     counted = Mock(wraps=call_order._skip_ahead)
     monkeypatch.setattr(call_order, "_skip_ahead", counted)
-    assert steps_of(spark, graphs) == placed_level_by_level(graphs) and counted.call_count <= 12
+    assert steps_of(spark, graphs, turn_edges=300) == placed_level_by_level(graphs)
+    assert 0 < counted.call_count <= 12
