@@ -65,7 +65,7 @@ _CALIBRATION_FOLDS = 4
 # These two bound the histogram of held-out logits to about 8,000 bins for each label.
 _SUREST_LOGIT, _BIN_WIDTH = 64, 1 / 64
 
-_PLACE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
+_PLACE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "match_start": pa.int64()}
 _CONTEXT = dict.fromkeys(("before", "value", "after"), pa.string())
 _CANDIDATES = pa.schema({"doc_id": pa.int64(), **_PLACE, **_CONTEXT})
 _SPANS = pa.list_(pa.struct({**_PLACE, "probability": pa.float64()}))
@@ -88,7 +88,8 @@ class SecretModel(NamedTuple):
 def candidates(docs: DataFrame) -> DataFrame:
     """Every string that `scan` would judge, ready to be labelled for `fit`.
 
-    A row has `doc_id`, `kind`, `start`, `end`, the `value`, and the text `before` and `after` it.
+    A row has `doc_id`, `kind`, `start`, `end`, `match_start`, the `value`, and the text `before`
+    and `after` it.
     """
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -135,6 +136,9 @@ def scan(docs: DataFrame, model: SecretModel) -> DataFrame:
     `probability`. Spans of the rules always stay. The model adds those of kind `model`, which reach
     its threshold and overlap no other. They are ordered by start, then as in `RULE_KINDS`.
 
+    `start` is where the secret itself begins, and `match_start` where its rule's whole match does.
+    They differ only for an assignment, whose match begins with the keyword, such as `password`.
+
     Rows are independent, so ids may be null or repeated. A null or empty text has no spans. Other
     columns are ignored, and no rows give no rows.
     """
@@ -146,14 +150,14 @@ def _scan(model: SecretModel, batches: Iterable[pa.RecordBatch]) -> Iterator[tup
         found = list(_find_candidates(piece["text"]))
         chances = model.probabilities([candidate[-3:] for candidate in found])
         spans = [[] for _ in range(len(piece))]
-        for (row, kind, start, end, *_), chance in zip(found, chances):
+        for (row, kind, start, end, match_start, *_), chance in zip(found, chances):
             if kind != MODEL or chance >= model.threshold:
-                spans[row].append((kind, start, end, chance))
+                spans[row].append((kind, start, end, match_start, chance))
         yield from zip(piece["doc_id"].to_pylist(), spans)
 
 
 def _find_candidates(texts: pa.Array) -> Iterator[tuple]:
-    """(row, kind, start, end, before, value, after) for all spans of the rules and candidates."""
+    """(row, kind, start, end, match_start, before, value, after) for rule spans and candidates."""
     hinted = {
         pattern: pc.match_substring_regex(texts, pattern.hint).to_numpy(zero_copy_only=False)
         for pattern in (*_RULES, _CANDIDATE)
@@ -162,23 +166,24 @@ def _find_candidates(texts: pa.Array) -> Iterator[tuple]:
         text = texts[row].as_buffer().to_pybytes().decode(errors="replace")
         ruled = [span for rule in _RULES if hinted[rule][row] for span in _spans(rule, text)]
         ruled.sort(key=lambda span: span[1])
-        starts = [start for _, start, _ in ruled]
-        reach = [0, *accumulate((end for _, _, end in ruled), max)]
+        starts = [start for _, start, _, _ in ruled]
+        reach = [0, *accumulate((end for _, _, end, _ in ruled), max)]
         free = [
-            (kind, start, end)
-            for kind, start, end in _spans(_CANDIDATE, text)
+            (kind, start, end, start)
+            for kind, start, end, _ in _spans(_CANDIDATE, text)
             if reach[bisect_left(starts, end)] <= start
         ]
-        for kind, start, end in sorted(ruled + free, key=lambda span: span[1]):
+        for kind, start, end, match_start in sorted(ruled + free, key=lambda span: span[1]):
             before = text[max(start - char_cnn.BEFORE, 0) : start]
-            yield row, kind, start, end, before, text[start:end], text[end : end + char_cnn.AFTER]
+            after = text[end : end + char_cnn.AFTER]
+            yield row, kind, start, end, match_start, before, text[start:end], after
 
 
-def _spans(pattern: _Pattern, text: str) -> Iterator[tuple[str, int, int]]:
+def _spans(pattern: _Pattern, text: str) -> Iterator[tuple[str, int, int, int]]:
     for match in pattern.regex.finditer(text):
         start, end = match.span(match.lastindex or 0)
         if end - start >= pattern.least_length:
-            yield pattern.kind, start, end
+            yield pattern.kind, start, end, match.start()
 
 
 def _calibrated(network: char_cnn.Network, findings: DataFrame, min_recall: float) -> SecretModel:
