@@ -109,7 +109,9 @@ def skip_consumed(messages: DataFrame, positions: DataFrame) -> DataFrame:
             offset = min(offset, least)
         ranges.append((topic, partition, first, offset))
 
-    unread = F.lit(True)
+    # Fused with the scan, dozens of ranges make a method too long for the JVM to compile. A lambda,
+    # here one that is always true, keeps the filter apart, where Spark cuts it into short methods.
+    unread = F.exists(F.array("offset"), lambda _: F.lit(True))
     for topic, last, first, offset in nlargest(2 * _SEEK_RANGES, ranges, lambda r: r[1] - r[2]):
         elsewhere = F.expr(f"partition < {first} OR partition > {last} OR offset >= {offset}")
         unread &= elsewhere | (F.col("topic") != topic)

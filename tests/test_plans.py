@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from epitally.operators import offsets
 from epitally.operators.joins import broadcast_if_small
 from epitally.plans.catalog import named_queries
+from tests.support import message
 
 QUERIES = named_queries()
 
@@ -52,6 +54,22 @@ def test_stored_offsets_are_pushed_into_the_scan_of_the_log(spark, messy_capture
     assert any("GreaterThanOrEqual(offset,150)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("partitions", [60, 900])
+def test_seeking_in_many_partitions_leaves_the_scan_compilable(spark, inbox, capsys, partitions):
+    longest_compiled_method = 8000
+    numbers = range(0, 2 * partitions, 2)
+    inbox.deliver([message(None, offset, number) for number in numbers for offset in (6, 7)])
+    positions = offsets.from_dict(spark, {("supplies", number): 7 for number in numbers})
+    resumed = offsets.resume(inbox.log.read(), positions).select("partition", "offset")
+    assert sorted(resumed.collect()) == [(number, 7) for number in numbers]
+
+    resumed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= longest_compiled_method
+    resumed.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(offset,7\)", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("name", ["imported_top_provinces", "city_hotspots"])
 def test_top_lists_are_cut_before_their_shuffle(spark, messy_capture, name):
     assert re.search("WindowGroupLimit.*Partial", final_plan(QUERIES[name](spark, messy_capture)))
