@@ -10,10 +10,10 @@ from epitally.operators import decode, offsets, repairs, targets
 from epitally.operators.ledger import totals
 from epitally.plans.consumers import REWIND_TO
 from epitally.plans.workspace import Workspace
-from epitally.schemas import LEDGER_GROUP, LEDGER_TOTALS
+from epitally.schemas import ENVELOPE, LEDGER_GROUP, LEDGER_TOTALS
 from epitally.sinks.installation import Installation
 from epitally.sources.capture import Capture
-from epitally.storage import cached, checkpoint
+from epitally.storage import checkpoint, written
 from epitally.streaming import supply_upkeep
 from epitally.streaming.report_service import start_report_service
 from epitally.streaming.runtime import DRAIN
@@ -92,9 +92,12 @@ def movement_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Installation(spark, work.folder)
     ledger, rejects, redriven = map(site.table, ("ledger", "supply_rejects", "redriven"))
     messages = Capture(spark, data_dir).supplies.read()
-    with cached(decode.inspect_names(decode.inspect_movements(messages))) as inspected:
-        ledger.upsert(totals(decode.valid(inspected)))
-        rejects.upsert(decode.rejects(inspected))
+    inspected = decode.inspect_names(decode.inspect_movements(messages))
+    # Decoded once for both tables, into files that Spark can split. Only rejects need their bytes.
+    of_rejects = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ENVELOPE}
+    staged = written(inspected.withColumns(of_rejects), work.path("inspected"))
+    ledger.upsert(totals(decode.valid(staged)))
+    rejects.upsert(decode.rejects(staged))
 
     supply_upkeep.redrive(rejects, ledger, redriven, work.restart_dir)
     verdicts = repairs.inspect_repaired(rejects.read().withColumnRenamed("reason", "old_reason"))
